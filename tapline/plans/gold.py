@@ -8,6 +8,8 @@ per task, not a hot reducer.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from tapline.functions.coords import valid_latitude, valid_longitude
 from tapline.functions.text import clean_text
 from tapline.operators.basic import count_by
 from tapline.operators.quality import require_non_empty
-from tapline.plans.silver import landing_table, silver_rows
+from tapline.plans.silver import landing_table, refine, silver_rows
 from tapline.schemas import GOLD_KEYS, GOLD_SCHEMA, PARTITION_KEY
 from tapline.session import work_dir
-from tapline.sources.tables import publish, read_published
+from tapline.sources.tables import publish, publish_partitions, read_published
 
 ROLLUP_LEVELS = GOLD_KEYS
 
@@ -64,6 +66,23 @@ def cube_counts(silver: DataFrame, dims: tuple[str, ...] = ("country", "state",
     )
 
 
+def refresh_gold_partitions(spark: SparkSession, gold_path: str, batch: DataFrame, silver: DataFrame) -> DataFrame:
+    """Recompute gold only for the countries a new silver `batch` touches and replace just
+    those partitions; `silver` holds all silver rows, the batch included.
+
+    The touched countries are one row each, so the semi join that selects their rows is a
+    broadcast when adaptive execution measures them small, and a shuffle join otherwise.
+    """
+    touched = batch.select(F.col(PARTITION_KEY).alias("touched")).distinct()
+    rows = silver.join(touched, F.col(PARTITION_KEY).eqNullSafe(F.col("touched")), "left_semi")
+    publish_partitions(gold_counts(rows), gold_path, (PARTITION_KEY,))
+    return read_gold(spark, gold_path)
+
+
+# Where the example refresh splits the landing on landed_at into existing rows and a new batch.
+REFRESH_CUT = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+
+
 # Queries over the landing table in `data_dir` -------------------------------------------
 
 
@@ -72,6 +91,15 @@ def gold_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_gold(spark, silver_rows(spark, data_dir), work_dir(spark, "gold") + "/gold")
 
 
+def gold_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from rows landed before REFRESH_CUT, then refresh it with the later rows."""
+    landing = landing_table(spark, data_dir)
+    new = F.col("landed_at") >= F.lit(REFRESH_CUT)
+    path = work_dir(spark, "gold-refresh") + "/gold"
+    write_gold(spark, refine(landing.filter(~new)), path)
+    return refresh_gold_partitions(spark, path, refine(landing.filter(new)), refine(landing))
+
+
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = rollup_levels(gold_counts(silver_rows(spark, data_dir)))
     return out.select(*GOLD_KEYS, "level", "count")

@@ -335,3 +335,48 @@ def stale_dags(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXTRACT_
     )
     out = dags.join(queued, "dag_id", "left").filter(F.coalesce("recent", F.lit(0)) == 0)
     return out.select("dag_id", "schedule_interval", "last_queued_at", "last_parsed_time")
+
+
+# Interval lengths of the schedule presets and hour-step cron lines the scheduler uses.
+PRESET_SECONDS = {"@hourly": 3600, "@daily": 86400, "@weekly": 7 * 86400}
+_HOUR_STEP_CRON = r"^0 \*/([0-9]+) \* \* \*$"
+
+
+def schedule_seconds(schedule_interval: Column) -> Column:
+    """Seconds between scheduled runs for a JSON-encoded schedule, or null when the
+    schedule is manual ('null') or not a fixed step."""
+    text = F.get_json_object(F.concat(F.lit('{"s":'), schedule_interval, F.lit("}")), "$.s")
+    preset = F.create_map(*[x for k, v in PRESET_SECONDS.items() for x in (F.lit(k), F.lit(v))])[text]
+    hours = F.regexp_extract(text, _HOUR_STEP_CRON, 1)
+    return F.coalesce(preset, F.when(hours != "", hours.cast("long") * 3600))
+
+
+def missing_scheduled_runs(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXTRACT_TIME) -> DataFrame:
+    """Scheduled intervals without any run.
+
+    Each pipeline with a fixed-step schedule is expected to run at every step from its first
+    scheduled run up to the last interval that ended by `as_of`. An interval counts as
+    covered by a run of any type (scheduled, backfill or manual) with that execution date.
+    """
+    runs = runs_table(spark, data_dir)
+    first = runs.filter(F.col("run_type") == "scheduled").groupBy("dag_id").agg(F.min("execution_date").alias("first_run"))
+    dags = dags_table(spark, data_dir).select(
+        "dag_id", "schedule_interval", "is_paused", "is_active", schedule_seconds(F.col("schedule_interval")).alias("step_s")
+    ).filter(F.col("step_s").isNotNull())
+    step = F.make_dt_interval(secs=F.col("step_s"))
+    last_start = F.timestamp_seconds(F.unix_seconds(_ts(as_of)) - F.col("step_s"))
+    expected = (
+        dags.join(first, "dag_id")
+        .filter(F.col("first_run") <= last_start)
+        .select(
+            "dag_id", "schedule_interval", "is_paused", "is_active", "step_s",
+            F.explode(F.sequence("first_run", last_start, step)).alias("interval_start"),
+        )
+    )
+    seen = runs.select("dag_id", F.col("execution_date").alias("interval_start"))
+    missing = expected.join(seen, ["dag_id", "interval_start"], "left_anti")
+    return missing.select(
+        "dag_id", "schedule_interval", "interval_start",
+        F.timestamp_seconds(F.unix_seconds("interval_start") + F.col("step_s")).alias("interval_end"),
+        "is_paused", "is_active",
+    )

@@ -121,14 +121,18 @@ def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
 
 
 def _snapshot_partitions(spark: SparkSession, path: str, snapshot: str, partition_by: Sequence[str], fmt: str) -> DataFrame:
-    schema = StructType([StructField(p, StringType(), True) for p in partition_by])
+    """The partitions a snapshot wrote, read from its folder names (an empty write creates
+    no folder and so has none)."""
+    schema = StructType([StructField(p, StringType(), True) for p in partition_by] + [StructField(SNAPSHOT_COL, StringType(), True)])
     data_path = f"{path}/data"
-    written = (
-        spark.read.schema(StructType(schema.fields + [StructField(SNAPSHOT_COL, StringType(), True)]))
-        .option("basePath", data_path)
-        .format(fmt)
-        .load(f"{data_path}/{SNAPSHOT_COL}={snapshot}")
-    )
+    try:
+        written = spark.read.schema(schema).option("basePath", data_path).format(fmt).load(f"{data_path}/{SNAPSHOT_COL}={snapshot}")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    if not partition_by:
+        return spark.createDataFrame([(snapshot,)], schema)
     return written.select(*partition_by).distinct().withColumn(SNAPSHOT_COL, F.lit(snapshot))
 
 
@@ -145,11 +149,7 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str
     """Replace the whole table with `df`: partitions absent from `df` disappear."""
     spark = df.sparkSession
     snapshot = _write_snapshot(df, path, partition_by, fmt)
-    if partition_by:
-        mapping = _snapshot_partitions(spark, path, snapshot, partition_by, fmt)
-    else:
-        mapping = spark.createDataFrame([(snapshot,)], f"{SNAPSHOT_COL} string")
-    _commit(mapping, path, partition_by)
+    _commit(_snapshot_partitions(spark, path, snapshot, partition_by, fmt), path, partition_by)
 
 
 def publish_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
