@@ -180,3 +180,27 @@ def country_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("rows") / F.sum("rows").over(everything)).alias("share"),
         F.rank().over(everything.orderBy(F.col("rows").desc())).cast("int").alias("rank"),
     )
+
+
+# Analyst access -------------------------------------------------------------------------------
+
+# An example of the ad hoc questions analysts ask of gold: breweries per country and type,
+# largest first. `{gold}` stands for the gold table.
+EXAMPLE_GOLD_SQL = """
+SELECT country, brewery_type, SUM(`count`) AS breweries, COUNT(*) AS locations
+FROM {gold}
+GROUP BY country, brewery_type
+"""
+
+
+def query_gold(spark: SparkSession, gold: DataFrame, sql: str) -> DataFrame:
+    """Run analyst SQL against `gold`, referenced as `{gold}` in the statement. The
+    statement is planned by Catalyst together with the gold scan, so its filters and
+    projections reach the Parquet reader."""
+    return spark.sql(sql, gold=gold)
+
+
+def gold_sql_access(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_GOLD_SQL) -> DataFrame:
+    """Publish gold, then answer an analyst's SQL over the published table."""
+    gold = gold_by_location(spark, data_dir)
+    return query_gold(spark, gold, sql)
