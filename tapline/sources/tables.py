@@ -6,7 +6,9 @@ next to the old ones and then appends a commit record naming, per partition, the
 holds its current rows:
 
     <table>/data/snapshot=<id>/<key>=<value>/part-*      data, written once, never rewritten
-    <table>/_log/commit=<id>/part-*.parquet              (snapshot, <key>) rows of that commit
+    <table>/_log/commit=<id>/part-*.parquet              (snapshot, <key>) rows of that commit,
+                                                         plus one header row, so that a commit of
+                                                         an empty table is still seen
 
 A reader takes the newest commit. A write that fails or a gate that rejects the data before
 the commit leaves the previous contents in place, and a partition refresh keeps the files of
@@ -23,10 +25,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 SNAPSHOT_COL = "snapshot"
 COMMIT_COL = "commit"
+HEADER_COL = "header"
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,7 +51,7 @@ def _log_schema(partition_by: Sequence[str]) -> StructType:
     return StructType(
         [StructField(SNAPSHOT_COL, StringType(), True)]
         + [StructField(p, StringType(), True) for p in partition_by]
-        + [StructField(COMMIT_COL, StringType(), True)]
+        + [StructField(HEADER_COL, BooleanType(), True), StructField(COMMIT_COL, StringType(), True)]
     )
 
 
@@ -68,7 +71,7 @@ def latest_commit(spark: SparkSession, path: str, partition_by: Sequence[str]) -
         raise
     if newest is None:
         return None
-    return log.filter(F.col(COMMIT_COL) == newest).drop(COMMIT_COL)
+    return log.filter((F.col(COMMIT_COL) == newest) & ~F.col(HEADER_COL)).drop(COMMIT_COL, HEADER_COL)
 
 
 def read_published(
@@ -137,12 +140,11 @@ def _snapshot_partitions(spark: SparkSession, path: str, snapshot: str, partitio
 
 
 def _commit(mapping: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    (
-        mapping.select(SNAPSHOT_COL, *partition_by)
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(f"{path}/_log/{COMMIT_COL}={_new_id()}")
-    )
+    spark = mapping.sparkSession
+    rows = mapping.select(SNAPSHOT_COL, *partition_by, F.lit(False).alias(HEADER_COL))
+    nullable = StructType([StructField(f.name, f.dataType, True) for f in rows.schema.fields])
+    header = spark.createDataFrame([(None, *[None] * len(partition_by), True)], nullable)
+    rows.unionByName(header).coalesce(1).write.mode("append").parquet(f"{path}/_log/{COMMIT_COL}={_new_id()}")
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
