@@ -36,15 +36,23 @@ def range_predicates(column: str, lowest: int, highest: int, parts: int) -> list
 
 
 def read_jdbc_ranges(
-    spark: SparkSession, url: str, table: str, column: str, parts: int, properties: dict[str, str] | None = None
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    parts: int,
+    properties: dict[str, str] | None = None,
+    quote: str = '"',
 ) -> DataFrame:
     """Read `table` over JDBC with one partition per key range; the bounds come from one
-    min/max query pushed to the database."""
+    min/max query pushed to the database. The key column is quoted with `quote` (standard
+    SQL double quotes by default), so its case is kept."""
     props = dict(properties or {})
-    bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b", properties=props).first()
+    key = f"{quote}{column}{quote}"
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=props).first()
     if bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, predicates=range_predicates(column, int(bounds[0]), int(bounds[1]), parts), properties=props)
+    return spark.read.jdbc(url, table, predicates=range_predicates(key, int(bounds[0]), int(bounds[1]), parts), properties=props)
 
 
 def read_ranges(read_range: Callable[[str], DataFrame], column: str, lowest: int, highest: int, parts: int) -> DataFrame:
