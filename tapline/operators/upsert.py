@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tapline.sources.tables import latest_commit, publish, publish_partitions, read_published
+from tapline.sources.tables import is_published, publish, publish_partitions, read_published
 
 BUCKET = "key_bucket"
 
@@ -53,7 +53,7 @@ def upsert(
 ) -> None:
     """Merge `batch` into the keyed table at `path` (created on first use)."""
     incoming = batch.filter(F.col(key).isNotNull()).withColumn(BUCKET, key_bucket(key, buckets))
-    if latest_commit(spark, path, (BUCKET,)) is None:
+    if not is_published(spark, path):
         publish(newest_per_key(incoming, key, order), path, (BUCKET,))
         return
     existing = read_published(spark, path, bucketed_schema(batch.schema), (BUCKET,))

@@ -27,7 +27,7 @@ from tapline.plans.silver import landing_table, refine
 from tapline.schemas import LANDING_STAMPS, RAW_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
 from tapline.session import work_dir
 from tapline.operators.upsert import newest_per_key, read_keyed, upsert
-from tapline.sources.tables import latest_commit, publish, read_published
+from tapline.sources.tables import is_published, publish, read_published
 
 ID_BUCKETS = 16
 NEWEST_FIRST = ("fetched_at", "landed_at")
@@ -57,7 +57,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, path: str, buckets: int
 
 def merged_batches(spark: SparkSession, path: str) -> set[str]:
     """Names of the batches already merged into the table at `path`."""
-    if latest_commit(spark, f"{path}/_batches", ()) is None:
+    if not is_published(spark, f"{path}/_batches"):
         return set()
     done = read_published(spark, f"{path}/_batches", StructType([StructField("batch", StringType(), True)]))
     return {r[0] for r in done.collect()}

@@ -18,7 +18,7 @@ from tapline.operators.upsert import read_keyed, upsert
 from tapline.schemas import DAG_RUN_SCHEMA
 from tapline.session import work_dir
 from tapline.sources.jdbc import read_ranges
-from tapline.sources.tables import latest_commit, publish, read_input, read_published
+from tapline.sources.tables import is_published, publish, read_input, read_published
 
 RUN_BUCKETS = 16
 EXTRACT_SEQ = "extract_seq"
@@ -37,7 +37,7 @@ def _copy_schema() -> StructType:
 
 def high_water(spark: SparkSession, copy_path: str) -> dt.datetime | None:
     """Greatest updated_at merged so far: where the next extract should start."""
-    if latest_commit(spark, f"{copy_path}/_watermark", ()) is None:
+    if not is_published(spark, f"{copy_path}/_watermark"):
         return None
     marks = read_published(spark, f"{copy_path}/_watermark", WATERMARK_SCHEMA)
     row = marks.agg(F.unix_micros(F.max("high_water")).alias("us")).first()
@@ -52,7 +52,7 @@ def merge_extract(spark: SparkSession, extract: DataFrame, copy_path: str, name:
     """
     marks = (
         read_published(spark, f"{copy_path}/_watermark", WATERMARK_SCHEMA)
-        if latest_commit(spark, f"{copy_path}/_watermark", ())
+        if is_published(spark, f"{copy_path}/_watermark")
         else spark.createDataFrame([], WATERMARK_SCHEMA)
     )
     previous = marks.filter(F.col("extract") == name).select("seq").first()

@@ -2,18 +2,20 @@
 
 Layer tables (landing, silver, gold, quarantine, copies of the run history) are folders that
 readers must never see half written. Every publish therefore writes a complete new snapshot
-next to the old ones and then appends a commit record naming, per partition, the snapshot that
-holds its current rows:
+next to the old ones and then adds a commit record listing the partition folders that make
+up the table from then on:
 
     <table>/data/snapshot=<id>/<key>=<value>/part-*      data, written once, never rewritten
-    <table>/_log/commit=<id>/part-*.parquet              (snapshot, <key>) rows of that commit,
-                                                         plus one header row, so that a commit of
-                                                         an empty table is still seen
-
-A reader takes the newest commit. A write that fails or a gate that rejects the data before
-the commit leaves the previous contents in place, and a partition refresh keeps the files of
-untouched partitions byte for byte because the new commit simply points at them again.
-Nothing is deleted; retention of old snapshots is a matter for the operator.
+    <table>/_log/commit=<id>/part-*.parquet              one row per partition folder in use
+
+A reader takes the newest commit and reads exactly its folders. A write that fails, or a gate
+that rejects the data before the commit, leaves the previous contents in place; a partition
+refresh keeps the files of untouched partitions byte for byte because the new commit simply
+lists their folders again. Nothing is deleted; retention of old snapshots is a matter for the
+operator. Commit ids sort by time, and one writer per table is assumed.
+
+The folder lists come from Spark's own file listing (`DataFrame.inputFiles`) and hold one
+entry per partition, so they stay small however large the table grows.
 """
 
 from __future__ import annotations
@@ -21,15 +23,17 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 SNAPSHOT_COL = "snapshot"
 COMMIT_COL = "commit"
-HEADER_COL = "header"
+_LOG_SCHEMA = StructType([StructField("folder", StringType(), True), StructField(COMMIT_COL, StringType(), True)])
+# A commit of an empty table still needs a row to be seen.
+_NO_FOLDERS = ""
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,31 +51,34 @@ def _new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _log_schema(partition_by: Sequence[str]) -> StructType:
-    return StructType(
-        [StructField(SNAPSHOT_COL, StringType(), True)]
-        + [StructField(p, StringType(), True) for p in partition_by]
-        + [StructField(HEADER_COL, BooleanType(), True), StructField(COMMIT_COL, StringType(), True)]
-    )
-
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
-def _same_key(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols], F.lit(True))
 
-
-def latest_commit(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame | None:
-    """The partition-to-snapshot rows of the newest commit, or None for an unpublished table."""
-    log_path = f"{path}/_log"
+def _files(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
+    """Data files under `path` as Spark lists them (hidden and marker files excluded), as
+    paths: listing gives URIs, whose percent escapes are undone once."""
     try:
-        log = spark.read.schema(_log_schema(partition_by)).parquet(log_path)
-        newest = log.agg(F.max(COMMIT_COL)).first()[0]
-    except Exception as exc:  # a table that was never published has no log folder
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+        return [unquote(f) for f in spark.read.format(fmt).schema("x string").load(path).inputFiles()]
+    except Exception as exc:
+        if _missing(exc):
+            return []
         raise
-    if newest is None:
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str] | None:
+    """Partition folders of the newest commit, relative to `<table>/data`; None if the
+    table was never published."""
+    marker = f"/{COMMIT_COL}="
+    commits = {f.split(marker, 1)[1].split("/", 1)[0] for f in _files(spark, f"{path}/_log") if marker in f}
+    if not commits:
         return None
-    return log.filter((F.col(COMMIT_COL) == newest) & ~F.col(HEADER_COL)).drop(COMMIT_COL, HEADER_COL)
+    rows = spark.read.schema(_LOG_SCHEMA).parquet(f"{path}/_log/{COMMIT_COL}={max(commits)}").collect()
+    return sorted(r.folder for r in rows if r.folder != _NO_FOLDERS)
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    return current_folders(spark, path) is not None
 
 
 def read_published(
@@ -84,35 +91,27 @@ def read_published(
     """Read the current contents of a published table with a declared schema.
 
     `schema` lists the table's columns in their order, partition keys included; keys come
-    back as text, so a value such as '001' is not turned into a number.
+    back as text and are then cast to their declared type, so a value such as '001' is not
+    taken for a number.
     """
-    mapping = latest_commit(spark, path, partition_by)
-    if mapping is None:
+    folders = current_folders(spark, path)
+    if folders is None:
         raise FileNotFoundError(f"no published snapshot in {path}")
-    # One row per partition: small and bounded by the table layout, so it may be collected.
-    snapshots = sorted({r[0] for r in mapping.select(SNAPSHOT_COL).distinct().collect()})
-    if not snapshots:
+    if not folders:
         return spark.createDataFrame([], schema)
     data_path = f"{path}/data"
-    data_fields = [f for f in schema.fields if f.name not in partition_by]
     read_schema = StructType(
-        data_fields
+        [f for f in schema.fields if f.name not in partition_by]
         + [StructField(SNAPSHOT_COL, StringType(), True)]
         + [StructField(p, StringType(), True) for p in partition_by]
     )
-    rows = (
-        spark.read.schema(read_schema)
-        .option("basePath", data_path)
-        .format(fmt)
-        .load([f"{data_path}/{SNAPSHOT_COL}={s}" for s in snapshots])
-    )
-    if partition_by and len(snapshots) > 1:
-        keys = [SNAPSHOT_COL, *partition_by]
-        rows = rows.join(F.broadcast(mapping), _same_key(rows, mapping, keys), "left_semi")
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = spark.read.schema(read_schema).option("basePath", data_path).format(fmt).load([f"{data_path}/{f}" for f in folders])
+    return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str) -> str:
+def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str) -> list[str]:
+    """Write `df` as a new snapshot; return its partition folders relative to `data`."""
+    spark = df.sparkSession
     snapshot = _new_id()
     out = df.withColumn(SNAPSHOT_COL, F.lit(snapshot))
     if partition_by:
@@ -120,47 +119,31 @@ def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
         # and files instead of sending all of it to one task, as repartition(key) would.
         out = out.hint("rebalance", *partition_by)
     out.write.mode("append").partitionBy(SNAPSHOT_COL, *partition_by).format(fmt).save(f"{path}/data")
-    return snapshot
+    marker = f"/{SNAPSHOT_COL}={snapshot}"
+    written = _files(spark, f"{path}/data{marker}", fmt)
+    return sorted({f[f.index(marker) + 1: f.rindex("/")] for f in written if marker in f})
 
 
-def _snapshot_partitions(spark: SparkSession, path: str, snapshot: str, partition_by: Sequence[str], fmt: str) -> DataFrame:
-    """The partitions a snapshot wrote, read from its folder names (an empty write creates
-    no folder and so has none)."""
-    schema = StructType([StructField(p, StringType(), True) for p in partition_by] + [StructField(SNAPSHOT_COL, StringType(), True)])
-    data_path = f"{path}/data"
-    try:
-        written = spark.read.schema(schema).option("basePath", data_path).format(fmt).load(f"{data_path}/{SNAPSHOT_COL}={snapshot}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    if not partition_by:
-        return spark.createDataFrame([(snapshot,)], schema)
-    return written.select(*partition_by).distinct().withColumn(SNAPSHOT_COL, F.lit(snapshot))
+def _commit(spark: SparkSession, path: str, folders: Sequence[str]) -> None:
+    rows = [(f,) for f in folders] or [(_NO_FOLDERS,)]
+    spark.createDataFrame(rows, "folder string").coalesce(1).write.parquet(f"{path}/_log/{COMMIT_COL}={_new_id()}")
 
 
-def _commit(mapping: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    spark = mapping.sparkSession
-    rows = mapping.select(SNAPSHOT_COL, *partition_by, F.lit(False).alias(HEADER_COL))
-    nullable = StructType([StructField(f.name, f.dataType, True) for f in rows.schema.fields])
-    header = spark.createDataFrame([(None, *[None] * len(partition_by), True)], nullable)
-    rows.unionByName(header).coalesce(1).write.mode("append").parquet(f"{path}/_log/{COMMIT_COL}={_new_id()}")
+def _partition_of(folder: str) -> str:
+    """The partition part of a folder, without its snapshot level."""
+    return folder.split("/", 1)[1] if "/" in folder else ""
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Replace the whole table with `df`: partitions absent from `df` disappear."""
-    spark = df.sparkSession
-    snapshot = _write_snapshot(df, path, partition_by, fmt)
-    _commit(_snapshot_partitions(spark, path, snapshot, partition_by, fmt), path, partition_by)
+    _commit(df.sparkSession, path, _write_snapshot(df, path, partition_by, fmt))
 
 
 def publish_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in `df`; all other partitions keep their files."""
     spark = df.sparkSession
-    previous = latest_commit(spark, path, partition_by)
-    snapshot = _write_snapshot(df, path, partition_by, fmt)
-    fresh = _snapshot_partitions(spark, path, snapshot, partition_by, fmt)
-    if previous is not None:
-        kept = previous.join(fresh, _same_key(previous, fresh, partition_by), "left_anti")
-        fresh = kept.unionByName(fresh)
-    _commit(fresh, path, partition_by)
+    previous = current_folders(spark, path) or []
+    fresh = _write_snapshot(df, path, partition_by, fmt)
+    replaced = {_partition_of(f) for f in fresh}
+    kept = [f for f in previous if _partition_of(f) not in replaced]
+    _commit(spark, path, sorted(kept + fresh))
