@@ -2,14 +2,13 @@
 arrive, repeat and change.
 
 The landing is the largest table, so each report is a single aggregation pass (several
-figures per scan) or a window over one brewery id, whose versions are few.
+figures per scan) or grouped minima joined back to the rows, never a window over a key that
+might hold a large share of the rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.coords import is_finite, parse_coordinate
@@ -26,11 +25,6 @@ def _stack(cols: tuple[str, ...], names: tuple[str, str] = ("field", "value")) -
     return f"stack({len(cols)}, {pairs}) as ({names[0]}, {names[1]})"
 
 
-def same_fields(left: str, right: str, fields: tuple[str, ...] = RAW_FIELDS) -> Column:
-    """Null-safe equality of `fields` between two struct columns."""
-    return reduce(lambda a, b: a & b, [F.col(f"{left}.{f}").eqNullSafe(F.col(f"{right}.{f}")) for f in fields])
-
-
 def blank_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required values that pass the null gate but are blank ('empty') or carry white
     space at an end ('padded'), per field and exact value."""
@@ -148,23 +142,27 @@ def daily_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: rows, rows without id, and rows whose id was new, came back with
     the same fields as an earlier landing ('unchanged'), or came back different.
 
-    A row sees only rows of its id landed strictly earlier. The first landing of an id and
-    the first landing of each exact version are window minima over the id, whose versions
-    are few, so no row is compared with every other row of its id.
+    A row sees only rows of its id landed strictly earlier, so it is new when it carries its
+    id's first landing time and unchanged when its exact version landed before. Both first
+    landing times are grouped minima (combined map-side), joined back to the rows on id and
+    on (id, version). The version key is the JSON text of the 16 fields, which tells null
+    from empty text. Joins against one row per key let adaptive execution split a hot id.
     """
-    rows = landing_table(spark, data_dir).withColumn("version", F.struct(*RAW_FIELDS))
-    by_id = Window.partitionBy("id")
-    by_version = Window.partitionBy("id", "version")
-    keyed = rows.filter(F.col("id").isNotNull()).select(
-        "landed_at",
-        (F.col("landed_at") == F.min("landed_at").over(by_id)).alias("is_new"),
-        (F.min("landed_at").over(by_version) < F.col("landed_at")).alias("seen_before"),
+    rows = landing_table(spark, data_dir).select(
+        "id", "landed_at", F.to_json(F.struct(*RAW_FIELDS)).alias("version")
+    )
+    keyed = rows.filter(F.col("id").isNotNull())
+    first_of_id = keyed.groupBy("id").agg(F.min("landed_at").alias("id_first"))
+    first_of_version = keyed.groupBy("id", "version").agg(F.min("landed_at").alias("version_first"))
+    judged = keyed.join(first_of_id, "id").join(first_of_version, ["id", "version"])
+    kind = (
+        F.when(F.col("landed_at") == F.col("id_first"), "new")
+        .when(F.col("version_first") < F.col("landed_at"), "unchanged")
+        .otherwise("changed")
     )
-    kind = F.when(F.col("is_new"), "new").when(F.col("seen_before"), "unchanged").otherwise("changed")
-    keyed = keyed.select(F.to_date("landed_at").alias("land_day"), kind.alias("kind"))
+    keyed_kinds = judged.select(F.to_date("landed_at").alias("land_day"), kind.alias("kind"))
     nulls = rows.filter(F.col("id").isNull()).select(F.to_date("landed_at").alias("land_day"), F.lit("null_id").alias("kind"))
-    everything = keyed.unionByName(nulls)
-    return everything.groupBy("land_day").agg(
+    return keyed_kinds.unionByName(nulls).groupBy("land_day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("kind") == "null_id", 1)).alias("null_ids"),
         F.count(F.when(F.col("kind") == "new", 1)).alias("new_ids"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from tapline.functions.coords import parse_coordinate, valid_latitude, valid_longitude
 from tapline.functions.text import clean_text, is_blank, is_padded

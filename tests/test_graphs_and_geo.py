@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from tapline.functions.geo import EARTH_RADIUS_KM
 from tapline.operators.components import connected_components, star_edges

@@ -56,3 +56,25 @@ def test_rollup_and_cube_sum_to_rows(spark):
     cube = cube_counts(silver)
     assert cube.select("grouping").distinct().count() == 8
     assert {r.total for r in cube.groupBy("grouping").agg(F.sum("count").alias("total")).collect()} == {4}
+
+
+def test_projection_operators(spark):
+    from tapline.operators.basic import cast_columns, count_rows, drop_columns, select_columns, sort_rows
+
+    df = spark.createDataFrame([("1", " 35.5 ", "x", "x"), ("2", "n/a", "y", "z")], "id string, latitude string, street string, address_1 string")
+    typed = drop_columns(cast_columns(df, {"latitude": "double", "id": "int"}), ["street"])
+    assert typed.columns == ["id", "latitude", "address_1"]
+    assert [tuple(r) for r in sort_rows(typed, "id").collect()] == [(2, None, "z"), (1, 35.5, "x")]
+    assert select_columns(typed, ["id"], ["run"]).columns == ["run"]
+    assert count_rows(typed, "n").first()["n"] == 2
+
+
+def test_raw_json_scan(spark, tmp_path):
+    from tapline.schemas import RAW_SCHEMA
+    from tapline.sources.tables import read_raw_json
+
+    # Made-up landing lines: a number in a text field, a key spelled ID, an unknown key.
+    lines = ['{"id": "a", "latitude": 35.20, "extra": 1}', '{"ID": "b", "name": "B"}']
+    (tmp_path / "landing.json").write_text("\n".join(lines) + "\n")
+    rows = read_raw_json(spark, str(tmp_path), RAW_SCHEMA).collect()
+    assert [(r.id, r.latitude, r.name) for r in rows] == [("a", "35.20", None), (None, None, "B")]
