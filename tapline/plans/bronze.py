@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from tapline.schemas import RAW_FIELDS
 from tapline.session import work_dir
-from tapline.sources.http import Transport, fetch_pages
+from tapline.sources.http import Transport, fetch_with_retry
 from tapline.sources.responses import accepted_attempts, explode_records, parsed_bodies, stage_bodies
 from tapline.sources.tables import publish, read_input, read_published
 
@@ -41,6 +41,12 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return read_published(spark, path, LANDED_SCHEMA, fmt="json")
 
 
+def land_raw(records: DataFrame, path: str) -> None:
+    """Publish raw records as line-delimited JSON, one object per line, every field kept;
+    the previous landing stays readable until the new one is complete."""
+    publish(records, path, fmt="json")
+
+
 def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str, scratch: str) -> BronzeResult:
     """Parse the accepted response of every page and replace the landing at `landing_path`.
 
@@ -60,7 +66,7 @@ def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str,
         .select("url", "page", F.when(F.col("usable").isNull(), "no_status_200").otherwise("unusable_body").alias("reason"))
     )
     publish(problems, f"{scratch}/problem_pages")
-    publish(records.select(*LANDED_SCHEMA.fieldNames()), landing_path, fmt="json")
+    land_raw(records.select(*LANDED_SCHEMA.fieldNames()), landing_path)
     return BronzeResult(read_landing(spark, landing_path), read_published(spark, f"{scratch}/problem_pages", problems.schema))
 
 
@@ -78,7 +84,7 @@ def fetch_and_land(
     The attempt log is written before anything reads it, so a lost executor later in the
     job re-reads the recorded answers instead of requesting the pages again.
     """
-    log = fetch_pages(pages, transport, attempts, delay_s)
+    log = fetch_with_retry(pages, transport, attempts, delay_s)
     publish(log, f"{scratch}/responses")
     recorded = read_published(spark, f"{scratch}/responses", log.schema)
     return land_responses(spark, recorded, landing_path, scratch)

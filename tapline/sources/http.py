@@ -55,7 +55,7 @@ def _retryable(status: int | None) -> bool:
     return status is None or status >= 400
 
 
-def fetch_with_retry(
+def request_with_retry(
     url: str, transport: Transport, attempts: int = 3, delay_s: float = 2.0, timeout_s: float = 5.0
 ) -> list[dict]:
     """Request `url` until it answers 200 with a JSON body, at most `attempts` times with
@@ -91,16 +91,18 @@ def fetch_with_retry(
     return rows
 
 
-def fetch_pages(
+def fetch_with_retry(
     pages: DataFrame,
     transport: Transport | None = None,
     attempts: int = 3,
     delay_s: float = 2.0,
     timeout_s: float = 5.0,
 ) -> DataFrame:
-    """Fetch every page of `pages` (columns url, page, per_page) on executors.
+    """Fetch every page of `pages` (columns url, page, per_page) on executors, retrying
+    each failed request up to `attempts` attempts in total.
 
-    Returns one row per attempt with a request_id unique within the result.
+    Returns one row per attempt with a request_id unique within the result. The result
+    depends on the remote side, so write it out before using it more than once.
     """
     send = transport or urllib_transport
 
@@ -108,7 +110,7 @@ def fetch_pages(
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
-                for attempt in fetch_with_retry(row.url, send, attempts, delay_s, timeout_s):
+                for attempt in request_with_retry(row.url, send, attempts, delay_s, timeout_s):
                     out.append({"url": row.url, "page": row.page, "per_page": row.per_page, **attempt})
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
             frame["request_id"] = 0
@@ -119,6 +121,11 @@ def fetch_pages(
     return fetched.withColumn("request_id", F.monotonically_increasing_id())
 
 
+def fetch_json(pages: DataFrame, transport: Transport | None = None, timeout_s: float = 5.0) -> DataFrame:
+    """One request per page, without retries: `fetch_with_retry` with a single attempt."""
+    return fetch_with_retry(pages, transport, attempts=1, timeout_s=timeout_s)
+
+
 def page_urls(spark: SparkSession, base_url: str, pages: int, per_page: int = 50, partitions: int | None = None) -> DataFrame:
     """The URL table of pages 1..pages of a paged endpoint."""
     ids = spark.range(1, pages + 1, numPartitions=partitions)

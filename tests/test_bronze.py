@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapline.operators.quality import QualityGateError
 from tapline.plans.bronze import fetch_and_land, land_responses, read_landing
-from tapline.sources.http import fetch_with_retry, page_urls
+from tapline.sources.http import fetch_json, page_urls, request_with_retry
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = (
@@ -96,19 +96,19 @@ class Flaky:
 
 
 def test_retry_then_success():
-    attempts = fetch_with_retry("u", Flaky(2), attempts=3, delay_s=0)
+    attempts = request_with_retry("u", Flaky(2), attempts=3, delay_s=0)
     assert [a["status"] for a in attempts] == [503, 503, 200]
 
 
 def test_retry_exhausted_and_timeouts():
-    attempts = fetch_with_retry("u", Flaky(5, status=None), attempts=3, delay_s=0)
+    attempts = request_with_retry("u", Flaky(5, status=None), attempts=3, delay_s=0)
     assert len(attempts) == 3 and all(a["status"] is None and a["error"] for a in attempts)
 
 
 @pytest.mark.parametrize("final", [(204, None, ""), (200, "text/html", "<html>ok</html>")])
 def test_no_retry_on_final_answers(final):
     transport = Flaky(0, final=final)
-    attempts = fetch_with_retry("u", transport, attempts=3, delay_s=0)
+    attempts = request_with_retry("u", transport, attempts=3, delay_s=0)
     assert transport.calls == 1 and attempts[0]["error"]
 
 
@@ -136,6 +136,8 @@ def test_fetch_pages_on_executors(spark, tmp_path):
     ids = sorted(r.id for r in result.landed.collect())
     assert ids == ["1-0", "2-0", "2-1", "3-0", "3-1", "3-2"]
     assert result.problems.count() == 0
+    single = fetch_json(pages, transport=transport).collect()
+    assert len(single) == 3 and all(r.attempt == 1 for r in single)
 
 
 def test_empty_landing_fails_silver(spark):
