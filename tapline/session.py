@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every tapline job relies on. Timestamps are read and bucketed in UTC; adaptive
-# execution re-plans shuffles and joins from runtime sizes and splits skewed partitions.
+# execution re-plans shuffles and joins from runtime sizes and splits skewed partitions;
+# streaming state (the de-duplication keys grow with every distinct row) lives in RocksDB on
+# local disk rather than in executor memory.
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -60,6 +60,7 @@ def _read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFram
         .option("lineSep", RECORD_SEPARATOR)
         .option("mode", "PERMISSIVE")
         .option("allowNonNumericNumbers", "true")
+        .option("allowSingleQuotes", "false")
         .json(path)
     )
     tag = F.regexp_extract("_corrupt_record", _TAG, 1)
