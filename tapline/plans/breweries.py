@@ -5,7 +5,8 @@ fields. These jobs derive:
 
 * the current version of each id (newest fetch wins, then newest landing), merged batch by
   batch into a table bucketed by id so a merge rewrites only the buckets it touches;
-* a versioned history with validity periods, and the type transitions it implies;
+* a versioned history with validity periods, and the type transitions it implies, both
+  numbered along a range-partitioned global order rather than a window per id;
 * per-country contact completeness, likely duplicate listings (shared name and city,
   phone or website, linked transitively), and listings within 100 metres of each other.
 """
@@ -15,13 +16,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tapline.functions.coords import valid_latitude, valid_longitude
 from tapline.functions.text import clean_text, has_text
 from tapline.operators.components import connected_components, star_edges
+from tapline.operators.ordered import POSITION, global_positions, with_previous
 from tapline.operators.proximity import pairs_within
 from tapline.plans.silver import landing_table, refine
 from tapline.schemas import LANDING_STAMPS, RAW_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
@@ -89,34 +91,38 @@ def merge_in_batches(spark: SparkSession, landing: DataFrame, path: str, cuts: l
 # Version history ----------------------------------------------------------------------------
 
 
-def _same_as_previous(prev: str, cur: str) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(f"{prev}.{f}").eqNullSafe(F.col(f"{cur}.{f}")) for f in RAW_FIELDS])
-
-
 def version_history(landing: DataFrame) -> DataFrame:
     """One row per version of each id: consecutive fetches with identical raw fields form
     one version; a version that returns after another starts a new one.
 
     valid_from is the first fetch of the version, valid_to the start of the next version
     (null for the current one). The fields are those of the version's first row, typed as
-    in silver. The windows run over one id, whose fetches are few.
+    in silver.
+
+    Rows are numbered along (id, fetched_at, landed_at) by a range-partitioned numbering, so
+    an id with very many fetches is still spread over many tasks. A row starts a version when
+    the row one position earlier belongs to another id or has other fields (compared as the
+    JSON text of the 16 fields, which tells null from empty text); the starts are numbered
+    the same way, and a version's number is its start's rank within the id.
     """
     rows = landing.filter(F.col("id").isNotNull()).select(
-        "id", *NEWEST_FIRST, F.struct(*RAW_FIELDS).alias("cur")
+        "id", *NEWEST_FIRST, *[F.col(f).alias(f"raw_{f}") for f in RAW_FIELDS if f != "id"],
+        F.to_json(F.struct(*RAW_FIELDS)).alias("fields"),
     )
-    order = Window.partitionBy("id").orderBy(*NEWEST_FIRST)
-    marked = rows.withColumn("prev", F.lag("cur").over(order))
-    starts = F.when(F.col("prev").isNull() | ~_same_as_previous("prev", "cur"), 1).otherwise(0)
-    numbered = marked.withColumn("version", F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = numbered.groupBy("id", "version").agg(
-        F.min_by("cur", F.struct(*NEWEST_FIRST)).alias("first"), F.min("fetched_at").alias("valid_from")
+    positioned = with_previous(global_positions(rows, ("id", *NEWEST_FIRST)), ("id", "fields"))
+    is_start = F.col("prev_id").isNull() | (F.col("prev_id") != F.col("id")) | (F.col("prev_fields") != F.col("fields"))
+    starts = positioned.filter(is_start).drop(POSITION, "prev_id", "prev_fields", "fields")
+    numbered = global_positions(starts, ("id", *NEWEST_FIRST))
+    first = numbered.groupBy("id").agg(F.min(POSITION).alias("first_pos"))
+    numbered = numbered.join(first, "id").withColumn("version", (F.col(POSITION) - F.col("first_pos") + 1).cast("int"))
+    following = numbered.select(
+        "id", (F.col(POSITION) - 1).alias(POSITION), F.col("fetched_at").alias("valid_to")
     )
-    by_id = Window.partitionBy("id").orderBy("version")
-    versions = versions.withColumn("valid_to", F.lead("valid_from").over(by_id))
+    versions = numbered.join(following, ["id", POSITION], "left")
     flat = versions.select(
-        "id", F.col("version").cast("int").alias("version"), "valid_from", "valid_to",
+        "id", "version", F.col("fetched_at").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
-        *[F.col(f"first.{f}").alias(f) for f in RAW_FIELDS if f != "id"],
+        *[F.col(f"raw_{f}").alias(f) for f in RAW_FIELDS if f != "id"],
     )
     typed = refine(flat, ("version", "valid_from", "valid_to", "is_current"))
     return typed.select("id", "version", "valid_from", "valid_to", "is_current", *[c for c in SILVER_FIELDS if c != "id"])
@@ -152,10 +158,11 @@ def brewery_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brewery_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive-version type changes, such as planning to micro."""
-    history = version_history(landing_table(spark, data_dir))
-    prev = F.lag("brewery_type").over(Window.partitionBy("id").orderBy("version"))
-    steps = history.select("id", "version", prev.alias("from_type"), F.col("brewery_type").alias("to_type"))
-    steps = steps.filter((F.col("version") > 1) & ~F.col("from_type").eqNullSafe(F.col("to_type")))
+    history = version_history(landing_table(spark, data_dir)).select("id", "version", "brewery_type")
+    # The previous version of an id is one version number lower: an equi-join, not a window.
+    previous = history.select("id", (F.col("version") + 1).alias("version"), F.col("brewery_type").alias("from_type"))
+    steps = history.join(previous, ["id", "version"]).select("id", "from_type", F.col("brewery_type").alias("to_type"))
+    steps = steps.filter(~F.col("from_type").eqNullSafe(F.col("to_type")))
     return steps.groupBy("from_type", "to_type").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("breweries")
     )

@@ -15,9 +15,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.operators.ordered import POSITION, global_positions, with_previous
 from tapline.plans.run_history import FINISHED, runs_table, seconds_between
 from tapline.plans.tasks import tasks_table
 
@@ -32,25 +33,36 @@ NUMERIC_FEATURES = (
 def run_features(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Features of every finished run from its pipeline's earlier runs.
 
-    The history features are running sums over each pipeline's runs in execution order,
-    ending at the previous run, so no run sees its own outcome or a later one.
+    Runs are numbered along (pipeline, execution date, id) by a range-partitioned numbering
+    with a running count of failures, so a run's history is a difference of running totals
+    and its predecessor is the row one position earlier: no window over a pipeline, however
+    many runs it has, and no run sees its own outcome or a later one.
     """
     failed_tasks = tasks.groupBy("dag_id", "run_id").agg(F.count(F.when(F.col("state") == "failed", 1)).alias("failed_tasks"))
-    finished = runs.filter(F.col("state").isin(*FINISHED)).join(failed_tasks, ["dag_id", "run_id"], "left")
-    order = Window.partitionBy("dag_id").orderBy("execution_date", "id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    is_failed = (F.col("state") == "failed").cast("double")
-    return finished.select(
+    finished = (
+        runs.filter(F.col("state").isin(*FINISHED))
+        .join(failed_tasks, ["dag_id", "run_id"], "left")
+        .withColumn("is_failed", (F.col("state") == "failed").cast("long"))
+    )
+    positioned = global_positions(finished, ("dag_id", "execution_date", "id"), {"failures_so_far": F.col("is_failed")})
+    start = positioned.groupBy("dag_id").agg(
+        F.min(POSITION).alias("first_pos"), F.min(F.col("failures_so_far") - F.col("is_failed")).alias("failures_before_dag")
+    )
+    history = with_previous(positioned.join(start, "dag_id"), ("dag_id", "is_failed", "failed_tasks"))
+    prior_runs = (F.col(POSITION) - F.col("first_pos")).cast("double")
+    prior_failures = (F.col("failures_so_far") - F.col("is_failed") - F.col("failures_before_dag")).cast("double")
+    same_dag = F.col("prev_dag_id") == F.col("dag_id")
+    return history.select(
         "id", "dag_id", "execution_date", "run_type",
-        is_failed.alias("label"),
+        F.col("is_failed").cast("double").alias("label"),
         F.hour("execution_date").cast("double").alias("hour"),
         F.weekday("execution_date").cast("double").alias("weekday"),
         F.coalesce(seconds_between("execution_date", "queued_at") / 3600.0, F.lit(0.0)).alias("queue_lag_h"),
         F.col("external_trigger").cast("double").alias("external"),
-        F.count(F.lit(1)).over(before).cast("double").alias("prior_runs"),
-        F.coalesce(F.avg(is_failed).over(before), F.lit(0.0)).alias("prior_failure_rate"),
-        F.coalesce(F.lag(is_failed).over(order), F.lit(0.0)).alias("prev_failed"),
-        F.coalesce(F.lag(F.col("failed_tasks")).over(order), F.lit(0)).cast("double").alias("prev_failed_tasks"),
+        prior_runs.alias("prior_runs"),
+        F.when(prior_runs > 0, prior_failures / prior_runs).otherwise(0.0).alias("prior_failure_rate"),
+        F.when(same_dag, F.col("prev_is_failed")).otherwise(0).cast("double").alias("prev_failed"),
+        F.when(same_dag, F.col("prev_failed_tasks")).otherwise(0).cast("double").alias("prev_failed_tasks"),
     ).na.fill(0.0, list(NUMERIC_FEATURES))
 
 

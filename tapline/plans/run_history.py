@@ -5,7 +5,8 @@ operator asks next: which pipelines fail, stall, wait, run late or skip interval
 
 Per-pipeline figures are grouped aggregates: Spark combines them map-side, so a pipeline
 that runs every hour and owns most rows costs one partial row per task. Reports that must
-follow runs in order (failure streaks) use a window per pipeline.
+follow runs in order (failure streaks) number the runs along a range-partitioned global
+order instead of using a window per pipeline.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapline.operators.basic import count_non_null_by, filter_equals, latest_per_key, limit_rows
+from tapline.operators.ordered import POSITION, global_positions
 from tapline.sources.tables import read_input
 
 UTC = dt.timezone.utc
@@ -222,16 +224,18 @@ def consecutive_failure_streaks(spark: SparkSession, data_dir: str, min_length:
     """Maximal runs of consecutive failures (successes and failures only, ordered by
     execution date then id) of at least `min_length`, and whether a success followed.
 
-    Gaps and islands: the difference between a run's position among all its pipeline's
-    runs and its position among runs of the same outcome is constant within a streak.
+    Gaps and islands on global positions: along the order (pipeline, execution date, id),
+    a run's position minus the number of failures up to it stays constant within a streak
+    and changes whenever a success intervenes. Positions come from a range-partitioned
+    numbering, so a pipeline with most of the runs is still spread over many tasks.
     """
-    runs = runs_table(spark, data_dir).filter(F.col("state").isin(*FINISHED))
+    runs = runs_table(spark, data_dir).filter(F.col("state").isin(*FINISHED)).select("dag_id", "execution_date", "id", "state")
     order = ("execution_date", "id")
-    by_dag = Window.partitionBy("dag_id").orderBy(*order)
-    by_outcome = Window.partitionBy("dag_id", "state").orderBy(*order)
-    islands = runs.withColumn("island", F.row_number().over(by_dag) - F.row_number().over(by_outcome))
+    failed = (F.col("state") == "failed").cast("long")
+    positioned = global_positions(runs, ("dag_id", *order), {"failures_so_far": failed})
     streaks = (
-        islands.filter(F.col("state") == "failed")
+        positioned.filter(F.col("state") == "failed")
+        .withColumn("island", F.col(POSITION) - F.col("failures_so_far"))
         .groupBy("dag_id", "island")
         .agg(
             F.min("execution_date").alias("streak_start"),

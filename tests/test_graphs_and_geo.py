@@ -73,3 +73,23 @@ def test_pairs_within_match_brute_force(spark):
     }
     want = {(min(a, b), max(a, b)) for a, b in want}
     assert got == want and len(want) > 50
+
+
+def test_global_positions_with_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from tapline.operators.ordered import POSITION, global_positions, with_previous
+
+    rng = random.Random(11)
+    # One key holds most rows; ties on the value are broken by the row id.
+    rows = [("hot" if rng.random() < 0.7 else f"k{rng.randint(0, 20)}", rng.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, v int, rid int")
+    out = global_positions(df, ("key", "v", "rid"), {"big": (F.col("v") > 25).cast("long")}, partitions=8)
+    got = sorted((r[POSITION], r.key, r.v, r.rid, r.big) for r in out.collect())
+    ordered = sorted(rows)
+    running = 0
+    for i, (row, (key, v, rid)) in enumerate(zip(got, ordered)):
+        running += v > 25
+        assert row == (i, key, v, rid, running)
+    prev = {r[POSITION]: r.prev_rid for r in with_previous(out, ("rid",)).collect()}
+    assert prev[0] is None and all(prev[i] == ordered[i - 1][2] for i in range(1, len(ordered)))
