@@ -158,14 +158,34 @@ def run_duration_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
+def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of `value` per `key` (mean of the two middle values for an even count),
+    with the count, found by position instead of by holding each group's values.
+
+    Values are numbered along (key, value) by a range-partitioned numbering; a group's
+    middle rows sit at fixed offsets from its first position, so they are picked by a join
+    against one row per group and averaged.
+    """
+    positioned = global_positions(values.select(key, value), (key, value))
+    groups = positioned.groupBy(key).agg(F.min(POSITION).alias("first_pos"), F.count(F.lit(1)).alias("n"))
+    offset = F.col(POSITION) - F.col("first_pos")
+    middle = (offset == F.floor((F.col("n") - 1) / 2)) | (offset == F.ceil((F.col("n") - 1) / 2))
+    return (
+        positioned.join(groups, key)
+        .filter(middle)
+        .groupBy(key)
+        .agg(F.avg(value).alias("median"), F.first("n").alias("n"))
+    )
+
+
 def run_duration_anomalies(spark: SparkSession, data_dir: str, min_runs: int = 5, factor: float = 3.0) -> DataFrame:
-    """Runs lasting more than `factor` times their pipeline's median duration."""
+    """Runs lasting more than `factor` times their pipeline's median duration, for pipelines
+    with at least `min_runs` finished runs."""
     runs = finished_runs(runs_table(spark, data_dir))
     medians = (
-        runs.groupBy("dag_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.median("duration_s").alias("median_s"))
+        exact_medians(runs, "dag_id", "duration_s")
         .filter(F.col("n") >= min_runs)
-        .drop("n")
+        .select("dag_id", F.col("median").alias("median_s"))
     )
     out = runs.join(medians, "dag_id").filter(F.col("duration_s") > factor * F.col("median_s"))
     return out.select(
