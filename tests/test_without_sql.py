@@ -163,3 +163,42 @@ def test_classifier_beats_base_rate(spark, sf_small, odd_dir):
         # Held-out ranking quality: the chance a failed run scores above a successful one.
         wins = sum((p > neg.fail_probability).mean() for p in pos.fail_probability)
         assert wins / len(pos) > 0.6
+
+
+def test_missing_runs_match_brute_force(spark, odd_dir):
+    import datetime as dt
+    import json as js
+
+    as_of = dt.datetime(2025, 7, 1, 6, 0)
+    steps = {"@hourly": 3600, "@daily": 86400, "@weekly": 7 * 86400}
+    dags = pd.read_parquet(f"{odd_dir}/dag.parquet")
+    runs = pd.read_parquet(f"{odd_dir}/dag_run.parquet")
+    runs["execution_date"] = runs.execution_date.dt.tz_convert("UTC").dt.tz_localize(None)
+    seen = set(zip(runs.dag_id, runs.execution_date))
+    want = set()
+    for d in dags.itertuples():
+        text = js.loads(d.schedule_interval) if d.schedule_interval else None
+        step = steps.get(text)
+        if step is None and isinstance(text, str) and text.startswith("0 */") and text.endswith(" * * *"):
+            step = int(text[4:].split(" ")[0]) * 3600
+        scheduled = runs[(runs.dag_id == d.dag_id) & (runs.run_type == "scheduled")]
+        if step is None or scheduled.empty:
+            continue
+        t = scheduled.execution_date.min().to_pydatetime()
+        while t + dt.timedelta(seconds=step) <= as_of:
+            if (d.dag_id, pd.Timestamp(t)) not in seen:
+                want.add((d.dag_id, t))
+            t += dt.timedelta(seconds=step)
+    got = {(r.dag_id, r.interval_start) for r in run_history.missing_scheduled_runs(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_gold_sql_access_answers_over_gold(spark, sf_small):
+    answer = gold.gold_sql_access(spark, sf_small).toPandas()
+    direct = duck_views(sf_small).execute(
+        "SELECT country, brewery_type, count(*) AS breweries, count(DISTINCT {'s': state, 'c': city}) AS locations "
+        "FROM brewery_landing GROUP BY ALL"
+    ).fetchdf()
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(answer, direct, "gold_sql_access")
