@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tapline.functions.coords import valid_latitude, valid_longitude
 from tapline.functions.text import clean_text, has_text
 from tapline.operators.components import connected_components, star_edges
-from tapline.operators.ordered import POSITION, global_positions, with_previous
+from tapline.operators.ordered import POSITION, global_positions
 from tapline.operators.proximity import pairs_within
 from tapline.plans.silver import landing_table, refine
 from tapline.schemas import LANDING_STAMPS, RAW_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
@@ -109,7 +109,7 @@ def version_history(landing: DataFrame) -> DataFrame:
         "id", *NEWEST_FIRST, *[F.col(f).alias(f"raw_{f}") for f in RAW_FIELDS if f != "id"],
         F.to_json(F.struct(*RAW_FIELDS)).alias("fields"),
     )
-    positioned = with_previous(global_positions(rows, ("id", *NEWEST_FIRST)), ("id", "fields"))
+    positioned = global_positions(rows, ("id", *NEWEST_FIRST), previous=("id", "fields"))
     is_start = F.col("prev_id").isNull() | (F.col("prev_id") != F.col("id")) | (F.col("prev_fields") != F.col("fields"))
     starts = positioned.filter(is_start).drop(POSITION, "prev_id", "prev_fields", "fields")
     numbered = global_positions(starts, ("id", *NEWEST_FIRST))

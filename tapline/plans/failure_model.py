@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.operators.ordered import POSITION, global_positions, with_previous
+from tapline.operators.ordered import POSITION, global_positions
 from tapline.plans.run_history import FINISHED, runs_table, seconds_between
 from tapline.plans.tasks import tasks_table
 
@@ -44,11 +44,14 @@ def run_features(runs: DataFrame, tasks: DataFrame) -> DataFrame:
         .join(failed_tasks, ["dag_id", "run_id"], "left")
         .withColumn("is_failed", (F.col("state") == "failed").cast("long"))
     )
-    positioned = global_positions(finished, ("dag_id", "execution_date", "id"), {"failures_so_far": F.col("is_failed")})
+    positioned = global_positions(
+        finished, ("dag_id", "execution_date", "id"), {"failures_so_far": F.col("is_failed")},
+        previous=("dag_id", "is_failed", "failed_tasks"),
+    )
     start = positioned.groupBy("dag_id").agg(
         F.min(POSITION).alias("first_pos"), F.min(F.col("failures_so_far") - F.col("is_failed")).alias("failures_before_dag")
     )
-    history = with_previous(positioned.join(start, "dag_id"), ("dag_id", "is_failed", "failed_tasks"))
+    history = positioned.join(start, "dag_id")
     prior_runs = (F.col(POSITION) - F.col("first_pos")).cast("double")
     prior_failures = (F.col("failures_so_far") - F.col("is_failed") - F.col("failures_before_dag")).cast("double")
     same_dag = F.col("prev_dag_id") == F.col("dag_id")

@@ -93,3 +93,7 @@ def test_global_positions_with_a_hot_key(spark):
         assert row == (i, key, v, rid, running)
     prev = {r[POSITION]: r.prev_rid for r in with_previous(out, ("rid",)).collect()}
     assert prev[0] is None and all(prev[i] == ordered[i - 1][2] for i in range(1, len(ordered)))
+    inline = global_positions(df, ("key", "v", "rid"), partitions=8, previous=("rid", "key"))
+    same = {r[POSITION]: (r.prev_rid, r.prev_key) for r in inline.collect()}
+    assert same[0] == (None, None)
+    assert all(same[i] == (ordered[i - 1][2], ordered[i - 1][0]) for i in range(1, len(ordered)))
