@@ -17,6 +17,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +98,12 @@ def fetch_with_retry(
     attempts: int = 3,
     delay_s: float = 2.0,
     timeout_s: float = 5.0,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Fetch every page of `pages` (columns url, page, per_page) on executors, retrying
-    each failed request up to `attempts` attempts in total.
+    each failed request up to `attempts` attempts in total. Each task keeps up to
+    `concurrency` requests in flight, so the number of partitions times `concurrency`
+    bounds the load on the API.
 
     Returns one row per attempt with a request_id unique within the result. The result
     depends on the remote side, so write it out before using it more than once.
@@ -108,9 +112,12 @@ def fetch_with_retry(
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = list(batch.itertuples(index=False))
+            with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+                results = list(pool.map(lambda r: request_with_retry(r.url, send, attempts, delay_s, timeout_s), rows))
             out = []
-            for row in batch.itertuples(index=False):
-                for attempt in request_with_retry(row.url, send, attempts, delay_s, timeout_s):
+            for row, tries in zip(rows, results):
+                for attempt in tries:
                     out.append({"url": row.url, "page": row.page, "per_page": row.per_page, **attempt})
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
             frame["request_id"] = 0
