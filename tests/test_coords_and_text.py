@@ -51,7 +51,7 @@ def test_valid_ranges(spark):
 
 
 def test_clean_text_merges_forms(spark):
-    # Composed and decomposed forms of the same name, with stray blanks and case.
+    # A made-up name in composed and decomposed form, with stray blanks and case.
     values = ["Café  Brewing", " café brewing ", "CAFÉ BREWING", "   ", None]
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(clean_text("t")).collect()]
