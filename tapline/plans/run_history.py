@@ -326,6 +326,13 @@ def orphan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dag_owners(dags: DataFrame) -> DataFrame:
+    """(dag_id, owner) for every distinct owner name listed on a pipeline: owners split on
+    commas, trimmed of white space, empty names dropped; null owners give no row."""
+    names = F.filter(F.transform(F.split("owners", ","), lambda o: F.regexp_replace(o, r"(?U)^\s+|\s+$", "")), lambda o: o != "")
+    return dags.select("dag_id", F.explode(F.array_distinct(names)).alias("owner"))
+
+
 def runs_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and outcomes credited to every owner listed on a pipeline."""
     per_dag = runs_table(spark, data_dir).groupBy("dag_id").agg(
@@ -333,9 +340,7 @@ def runs_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("state") == "failed", 1)).alias("failed"),
         F.count(F.when(F.col("state") == "success", 1)).alias("success"),
     )
-    names = F.filter(F.transform(F.split("owners", ","), lambda o: F.regexp_replace(o, r"(?U)^\s+|\s+$", "")), lambda o: o != "")
-    owners = dags_table(spark, data_dir).select("dag_id", F.explode(F.array_distinct(names)).alias("owner"))
-    credited = owners.join(per_dag, "dag_id")
+    credited = dag_owners(dags_table(spark, data_dir)).join(per_dag, "dag_id")
     return credited.groupBy("owner").agg(
         F.count_distinct("dag_id").alias("dags"),
         F.sum("runs").alias("runs"),
@@ -404,3 +409,44 @@ def missing_scheduled_runs(spark: SparkSession, data_dir: str, as_of: dt.datetim
         F.timestamp_seconds(F.unix_seconds("interval_start") + F.col("step_s")).alias("interval_end"),
         "is_paused", "is_active",
     )
+
+
+def schedule_delay_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late scheduled runs start after the interval they cover has ended, per pipeline
+    and ISO week of the interval end: runs, mean and longest delay to queueing and to start.
+
+    A scheduled run may only start once its data interval is over, so a growing delay points
+    at a saturated scheduler or pool rather than at the pipeline itself.
+    """
+    runs = runs_table(spark, data_dir).filter(
+        (F.col("run_type") == "scheduled") & F.col("data_interval_end").isNotNull() & F.col("queued_at").isNotNull()
+    )
+    queue_delay = seconds_between("data_interval_end", "queued_at")
+    start_delay = seconds_between("data_interval_end", "start_date")
+    return (
+        runs.withColumn("week", F.date_trunc("week", "data_interval_end").cast("date"))
+        .groupBy("dag_id", "week")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.avg(queue_delay).alias("mean_queue_delay_s"),
+            F.max(queue_delay).alias("max_queue_delay_s"),
+            F.avg(start_delay).alias("mean_start_delay_s"),
+            F.max(start_delay).alias("max_start_delay_s"),
+        )
+    )
+
+
+def owner_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly failure rate per owner (ISO week of the execution date), crediting every owner
+    listed on a pipeline, as in runs_per_owner; finished runs only."""
+    per_dag_week = (
+        runs_table(spark, data_dir)
+        .filter(F.col("state").isin(*FINISHED))
+        .withColumn("week", F.date_trunc("week", "execution_date").cast("date"))
+        .groupBy("dag_id", "week")
+        .agg(F.count(F.lit(1)).alias("finished"), F.count(F.when(F.col("state") == "failed", 1)).alias("failed"))
+    )
+    weekly = dag_owners(dags_table(spark, data_dir)).join(per_dag_week, "dag_id").groupBy("owner", "week").agg(
+        F.sum("finished").alias("finished"), F.sum("failed").alias("failed")
+    )
+    return weekly.withColumn("failure_rate", F.col("failed") / F.col("finished"))
