@@ -59,9 +59,9 @@ def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str,
     )
     records = explode_records(bodies, keep=("url", "page", "fetched_at"))
     pages = responses.select("url", "page").distinct()
-    verdict = bodies.select("url", "usable")
+    page_usable = bodies.select("url", "usable")
     problems = (
-        pages.join(verdict, "url", "left")
+        pages.join(page_usable, "url", "left")
         .filter(~F.coalesce(F.col("usable"), F.lit(False)))
         .select("url", "page", F.when(F.col("usable").isNull(), "no_status_200").otherwise("unusable_body").alias("reason"))
     )

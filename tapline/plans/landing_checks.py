@@ -154,13 +154,13 @@ def daily_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = rows.filter(F.col("id").isNotNull())
     first_of_id = keyed.groupBy("id").agg(F.min("landed_at").alias("id_first"))
     first_of_version = keyed.groupBy("id", "version").agg(F.min("landed_at").alias("version_first"))
-    judged = keyed.join(first_of_id, "id").join(first_of_version, ["id", "version"])
+    classified = keyed.join(first_of_id, "id").join(first_of_version, ["id", "version"])
     kind = (
         F.when(F.col("landed_at") == F.col("id_first"), "new")
         .when(F.col("version_first") < F.col("landed_at"), "unchanged")
         .otherwise("changed")
     )
-    keyed_kinds = judged.select(F.to_date("landed_at").alias("land_day"), kind.alias("kind"))
+    keyed_kinds = classified.select(F.to_date("landed_at").alias("land_day"), kind.alias("kind"))
     nulls = rows.filter(F.col("id").isNull()).select(F.to_date("landed_at").alias("land_day"), F.lit("null_id").alias("kind"))
     return keyed_kinds.unionByName(nulls).groupBy("land_day").agg(
         F.count(F.lit(1)).alias("rows"),

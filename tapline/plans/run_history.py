@@ -220,8 +220,8 @@ def stuck_running_runs(
 def backfill_lateness(spark: SparkSession, data_dir: str, min_lag_hours: float = 24.0) -> DataFrame:
     """Runs queued more than `min_lag_hours` after the end of the interval they cover."""
     runs = runs_table(spark, data_dir).filter(F.col("queued_at").isNotNull())
-    reference = F.coalesce("data_interval_end", "execution_date")
-    lag = seconds_between(reference, "queued_at") / 3600.0
+    interval_end = F.coalesce("data_interval_end", "execution_date")
+    lag = seconds_between(interval_end, "queued_at") / 3600.0
     return (
         runs.withColumn("lag_hours", lag)
         .filter(F.col("lag_hours") > min_lag_hours)
