@@ -19,8 +19,9 @@ _INNER_SPACE = r"(?U)\s+"
 @pandas_udf(StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC (composed) form. Spark has no built-in normalizer, so this one step runs
-    as an Arrow-batched pandas function; everything around it stays in the JVM."""
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+    as an Arrow-batched pandas function; everything around it stays in the JVM. ASCII text
+    is already in NFC form and is passed through unchanged."""
+    return text.map(lambda s: s if not isinstance(s, str) or s.isascii() else unicodedata.normalize("NFC", s))
 
 
 def squash_space(text: Column) -> Column:
