@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.functions.time import utc_date
 from tapline.schemas import RAW_FIELDS
 from tapline.session import work_dir
 from tapline.sources.responses import (
@@ -83,7 +84,7 @@ def fetch_outcome_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = responses_table(spark, data_dir).withColumn("day", F.to_date("requested_at"))
+    responses = responses_table(spark, data_dir).withColumn("day", utc_date("requested_at"))
     return responses.groupBy("day", "status").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_distinct("url").alias("pages"),
@@ -94,7 +95,7 @@ def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_latency_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of elapsed_ms per day and outcome (status 200 or not)."""
     responses = responses_table(spark, data_dir).select(
-        F.to_date("requested_at").alias("day"), F.coalesce(F.col("status") == OK, F.lit(False)).alias("ok"), "elapsed_ms"
+        utc_date("requested_at").alias("day"), F.coalesce(F.col("status") == OK, F.lit(False)).alias("ok"), "elapsed_ms"
     )
     q = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], accuracy)
     out = responses.groupBy("day", "ok").agg(F.count(F.lit(1)).alias("attempts"), q.alias("q"))

@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.functions.time import utc_hour_of_day, utc_iso_weekday
 from tapline.operators.ordered import POSITION, global_positions
 from tapline.plans.run_history import FINISHED, runs_table, seconds_between
 from tapline.plans.tasks import tasks_table
@@ -58,8 +59,8 @@ def run_features(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     return history.select(
         "id", "dag_id", "execution_date", "run_type",
         F.col("is_failed").cast("double").alias("label"),
-        F.hour("execution_date").cast("double").alias("hour"),
-        F.weekday("execution_date").cast("double").alias("weekday"),
+        utc_hour_of_day("execution_date").cast("double").alias("hour"),
+        utc_iso_weekday("execution_date").cast("double").alias("weekday"),
         F.coalesce(seconds_between("execution_date", "queued_at") / 3600.0, F.lit(0.0)).alias("queue_lag_h"),
         F.col("external_trigger").cast("double").alias("external"),
         prior_runs.alias("prior_runs"),

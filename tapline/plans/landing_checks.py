@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.coords import is_finite, parse_coordinate
 from tapline.functions.text import is_blank, is_padded
+from tapline.functions.time import utc_date
 from tapline.plans.run_history import seconds_between
 from tapline.plans.silver import landing_table
 from tapline.schemas import KNOWN_BREWERY_TYPES, LANDING_STAMPS, RAW_FIELDS, REQUIRED_FIELDS
@@ -126,8 +127,8 @@ def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay from fetch to landing per fetch day: late rows (over a day), the longest
     delay, and rows landed on a later date than fetched."""
     rows = landing_table(spark, data_dir).select(
-        F.to_date("fetched_at").alias("fetch_day"),
-        F.to_date("landed_at").alias("land_day"),
+        utc_date("fetched_at").alias("fetch_day"),
+        utc_date("landed_at").alias("land_day"),
         seconds_between("fetched_at", "landed_at").alias("delay"),
     )
     return rows.groupBy("fetch_day").agg(
@@ -160,8 +161,8 @@ def daily_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("version_first") < F.col("landed_at"), "unchanged")
         .otherwise("changed")
     )
-    keyed_kinds = classified.select(F.to_date("landed_at").alias("land_day"), kind.alias("kind"))
-    nulls = rows.filter(F.col("id").isNull()).select(F.to_date("landed_at").alias("land_day"), F.lit("null_id").alias("kind"))
+    keyed_kinds = classified.select(utc_date("landed_at").alias("land_day"), kind.alias("kind"))
+    nulls = rows.filter(F.col("id").isNull()).select(utc_date("landed_at").alias("land_day"), F.lit("null_id").alias("kind"))
     return keyed_kinds.unionByName(nulls).groupBy("land_day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("kind") == "null_id", 1)).alias("null_ids"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
+from tapline.functions.time import utc_date
 from tapline.operators.upsert import read_keyed, upsert
 from tapline.schemas import DAG_RUN_SCHEMA
 from tapline.session import work_dir
@@ -82,7 +83,7 @@ def run_history_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
 
 def snapshot_run_history(spark: SparkSession, runs: DataFrame, dags: DataFrame, root: str) -> DataFrame:
     """Write the run table partitioned by run date and copy the pipeline table."""
-    publish(runs.withColumn("run_date", F.to_date("execution_date").cast("string")), f"{root}/dag_run", ("run_date",))
+    publish(runs.withColumn("run_date", utc_date("execution_date").cast("string")), f"{root}/dag_run", ("run_date",))
     publish(dags, f"{root}/dag")
     return read_published(spark, f"{root}/dag_run", SNAPSHOT_SCHEMA, ("run_date",))
 

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapline.functions.time import utc_date, utc_hour_of_day, utc_iso_weekday, utc_week_start
 from tapline.operators.basic import count_non_null_by, filter_equals, latest_per_key, limit_rows
 from tapline.operators.ordered import POSITION, global_positions
 from tapline.sources.tables import read_input
@@ -126,14 +127,14 @@ def failed_run_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runs_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs = runs_table(spark, data_dir).withColumn("run_day", F.to_date("execution_date"))
+    runs = runs_table(spark, data_dir).withColumn("run_day", utc_date("execution_date"))
     return runs.groupBy("run_day", "state").agg(
         F.count(F.lit(1)).alias("runs"), F.count_distinct("dag_id").alias("pipelines")
     )
 
 
 def daily_success_rate_per_dag(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs = runs_table(spark, data_dir).withColumn("run_day", F.to_date("execution_date"))
+    runs = runs_table(spark, data_dir).withColumn("run_day", utc_date("execution_date"))
     out = runs.groupBy("dag_id", "run_day").agg(
         F.count(F.when(F.col("state") == "success", 1)).alias("success"),
         F.count(F.when(F.col("state") == "failed", 1)).alias("failed"),
@@ -233,8 +234,8 @@ def hourly_run_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run starts by ISO weekday (Monday 1 to Sunday 7) and UTC hour."""
     runs = runs_table(spark, data_dir).filter(F.col("start_date").isNotNull())
     return (
-        runs.withColumn("weekday", (F.weekday("start_date") + 1).cast("int"))
-        .withColumn("hour", F.hour("start_date").cast("int"))
+        runs.withColumn("weekday", utc_iso_weekday("start_date"))
+        .withColumn("hour", utc_hour_of_day("start_date"))
         .groupBy("weekday", "hour")
         .agg(F.count(F.lit(1)).alias("runs"), F.count(F.when(F.col("state") == "failed", 1)).alias("failed"))
     )
@@ -279,7 +280,7 @@ def failure_anomaly_days(spark: SparkSession, data_dir: str, history_days: int =
     The per-day counts are aggregated first; the calendar and the rolling window then run
     over one row per day, which is small however many runs there are.
     """
-    runs = runs_table(spark, data_dir).withColumn("day", F.to_date("execution_date"))
+    runs = runs_table(spark, data_dir).withColumn("day", utc_date("execution_date"))
     failed = runs.filter(F.col("state") == "failed").groupBy("day").agg(F.count(F.lit(1)).alias("failed"))
     span = runs.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"), F.col("lo"))
@@ -424,7 +425,7 @@ def schedule_delay_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     queue_delay = seconds_between("data_interval_end", "queued_at")
     start_delay = seconds_between("data_interval_end", "start_date")
     return (
-        runs.withColumn("week", F.date_trunc("week", "data_interval_end").cast("date"))
+        runs.withColumn("week", utc_week_start("data_interval_end"))
         .groupBy("dag_id", "week")
         .agg(
             F.count(F.lit(1)).alias("runs"),
@@ -442,7 +443,7 @@ def owner_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     per_dag_week = (
         runs_table(spark, data_dir)
         .filter(F.col("state").isin(*FINISHED))
-        .withColumn("week", F.date_trunc("week", "execution_date").cast("date"))
+        .withColumn("week", utc_week_start("execution_date"))
         .groupBy("dag_id", "week")
         .agg(F.count(F.lit(1)).alias("finished"), F.count(F.when(F.col("state") == "failed", 1)).alias("failed"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapline.functions.time import utc_hour_start
 from tapline.plans.run_history import FINISHED, runs_table, seconds_between
 from tapline.sources.tables import read_input
 
@@ -80,7 +81,7 @@ def worker_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks started, busy seconds (credited to the start hour) and failures per host-hour."""
     tasks = tasks_table(spark, data_dir).filter(F.col("hostname").isNotNull() & F.col("start_date").isNotNull())
     return (
-        tasks.withColumn("hour", F.date_trunc("hour", "start_date"))
+        tasks.withColumn("hour", utc_hour_start("start_date"))
         .groupBy("hostname", "hour")
         .agg(
             F.count(F.lit(1)).alias("tasks"),

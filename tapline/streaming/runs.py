@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapline.functions.time import utc_hour_start
 from tapline.schemas import DAG_RUN_SCHEMA
 from tapline.streaming.landing import append_updates, start_query, current_counts
 
@@ -29,7 +30,7 @@ def stream_run_state_counts(
     spark: SparkSession, source: str, updates_path: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     runs = read_run_stream(spark, source, files_per_batch)
-    counts = runs.groupBy(F.date_trunc("hour", "execution_date").alias("window_start"), "state").agg(
+    counts = runs.groupBy(utc_hour_start("execution_date").alias("window_start"), "state").agg(
         F.count(F.lit(1)).alias("runs")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(append_updates(updates_path))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 
+from pyspark.sql import functions as F
+
 from tapline.functions.coords import parse_coordinate, valid_latitude, valid_longitude
 from tapline.functions.text import clean_text, is_blank, is_padded
 
@@ -63,3 +65,24 @@ def test_blank_and_padded(spark):
     df = spark.createDataFrame([("",), ("  ",), (" x",), ("x ",), ("x",), (None,)], "t string")
     got = [(r[0], r[1]) for r in df.select(is_blank("t"), is_padded("t")).collect()]
     assert got == [(True, False), (True, True), (False, True), (False, True), (False, False), (None, None)]
+
+
+def test_utc_calendar_fields_ignore_session_zone(spark):
+    import datetime as dt
+
+    from tapline.functions.time import utc_date, utc_hour_of_day, utc_hour_start, utc_iso_weekday, utc_week_start
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        # 2025-03-02 23:45 UTC is a Sunday; in Kolkata it is already Monday 05:15.
+        instant = dt.datetime(2025, 3, 2, 23, 45, 10, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([(instant,)], "ts timestamp")
+        row = df.select(
+            utc_date("ts").alias("d"), utc_hour_of_day("ts").alias("h"), utc_iso_weekday("ts").alias("w"),
+            utc_week_start("ts").alias("week"), F.unix_seconds(utc_hour_start("ts")).alias("hs"),
+        ).first()
+        assert (row.d, row.h, row.w, row.week) == (dt.date(2025, 3, 2), 23, 7, dt.date(2025, 2, 24))
+        assert row.hs == int(dt.datetime(2025, 3, 2, 23, 0, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
