@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tapline.functions.coords import valid_latitude, valid_longitude
 from tapline.functions.text import clean_text, has_text
+from tapline.functions.time import utc_date
 from tapline.operators.components import connected_components, star_edges
 from tapline.operators.ordered import POSITION, global_positions
 from tapline.operators.proximity import pairs_within
@@ -217,3 +218,21 @@ def brewery_neighbors_100m(spark: SparkSession, data_dir: str, radius_km: float
             F.coalesce(F.col("a.city") == F.col("b.city"), F.lit(False)).alias("same_city"),
         )
     )
+
+
+def brewery_churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and UTC month: breweries first seen (the month of an id's first fetch,
+    under the country of its first version) and breweries closing (a version whose type
+    becomes exactly 'closed' after a version that was not, under that version's country)."""
+    history = version_history(landing_table(spark, data_dir)).select("id", "version", "valid_from", "country", "brewery_type")
+    month = F.trunc(utc_date("valid_from"), "month")
+    opened = history.filter(F.col("version") == 1).select("country", month.alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    previous = history.select("id", (F.col("version") + 1).alias("version"), F.col("brewery_type").alias("before"))
+    closing = (
+        history.join(previous, ["id", "version"])
+        .filter((F.col("brewery_type") == "closed") & ~F.col("before").eqNullSafe(F.lit("closed")))
+        .select("country", month.alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    )
+    return opened.unionByName(closing).groupBy("country", "month").agg(
+        F.sum("opened").cast("long").alias("opened"), F.sum("closed").cast("long").alias("closed")
+    )

@@ -31,10 +31,14 @@ LANDED_COLUMNS = ("url", "page", "position", *RAW_FIELDS)
 
 @dataclass
 class BronzeResult:
+    """What a bronze run produced.
+
+    landed: the published landing (url, page, position, the 16 raw fields, fetched_at).
+    problems: pages that landed nothing, with reason 'no_status_200' or 'unusable_body'.
+    """
+
     landed: DataFrame
-    """The published landing: url, page, position, the 16 raw fields and fetched_at."""
     problems: DataFrame
-    """Pages that landed nothing: url, page and reason ('no_status_200' or 'unusable_body')."""
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:

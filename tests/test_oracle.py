@@ -28,6 +28,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 # Per-id results whose newest version is open when two fetches of an id carry the same stamps.
 PER_VERSION = {
     "brewery_change_history",
+    "brewery_churn_by_country",
     "brewery_type_transitions",
     "brewery_contact_completeness",
     "brewery_neighbors_100m",
