@@ -32,6 +32,7 @@ def find_report(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the command and return its exit code."""
     parser = argparse.ArgumentParser(prog="tapline")
     commands = parser.add_subparsers(dest="command", required=True)
     daily = commands.add_parser("daily-run", help="bronze, silver, validation and gold in one application")

@@ -23,6 +23,7 @@ def parse_coordinate(text: Column | str) -> Column:
 
 
 def is_finite(value: Column) -> Column:
+    """Neither NaN nor an infinity."""
     return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 

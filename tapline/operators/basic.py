@@ -26,10 +26,12 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Remove columns; names that are absent are ignored."""
     return df.drop(*cols)
 
 
 def any_null(cols: Sequence[str]) -> Column:
+    """True when any of `cols` is null."""
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
@@ -44,6 +46,7 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
 
 
 def select_columns(df: DataFrame, cols: Sequence[str], aliases: Sequence[str] | None = None) -> DataFrame:
+    """Pick `cols`, renamed to `aliases` when given."""
     aliases = aliases or cols
     return df.select(*[F.col(c).alias(a) for c, a in zip(cols, aliases)])
 
@@ -73,14 +76,17 @@ def count_by(df: DataFrame, keys: Sequence[str], alias: str = "count") -> DataFr
 
 
 def count_rows(df: DataFrame, alias: str = "count") -> DataFrame:
+    """One row with the number of rows of `df`."""
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
 def count_non_null_by(df: DataFrame, keys: Sequence[str], column: str, alias: str) -> DataFrame:
+    """Number of non-null `column` values per key."""
     return df.groupBy(*keys).agg(F.count(column).alias(alias))
 
 
 def sort_rows(df: DataFrame, column: str, descending: bool = True) -> DataFrame:
+    """Global order by one column, descending by default."""
     return df.orderBy(F.col(column).desc() if descending else F.col(column).asc())
 
 

@@ -21,6 +21,7 @@ BUCKET = "key_bucket"
 
 
 def key_bucket(key: str, buckets: int) -> Column:
+    """The hash bucket of a key, as partition text."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
 
 
@@ -35,6 +36,7 @@ def newest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 
 def bucketed_schema(schema: StructType) -> StructType:
+    """`schema` plus the bucket partition column."""
     return StructType(schema.fields + [StructField(BUCKET, StringType(), True)])
 
 

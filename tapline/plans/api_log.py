@@ -22,6 +22,7 @@ MAX_ATTEMPTS = 3
 
 
 def responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded API attempts in `data_dir`."""
     return read_input(spark, data_dir, "api_responses")
 
 
@@ -84,6 +85,7 @@ def fetch_outcome_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, pages and mean response time per UTC day and HTTP status (null for a timeout)."""
     responses = responses_table(spark, data_dir).withColumn("day", utc_date("requested_at"))
     return responses.groupBy("day", "status").agg(
         F.count(F.lit(1)).alias("attempts"),

@@ -49,6 +49,7 @@ def current_breweries(landing: DataFrame) -> DataFrame:
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current-state table at `path`."""
     return read_keyed(spark, path, CURRENT_SCHEMA)
 
 
@@ -154,6 +155,7 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brewery_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned history of every brewery id in the landing."""
     return version_history(landing_table(spark, data_dir))
 
 
@@ -170,6 +172,7 @@ def brewery_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brewery_contact_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, current breweries with a phone, a website and valid coordinates."""
     current = current_breweries(landing_table(spark, data_dir))
     coords = valid_latitude("latitude") & valid_longitude("longitude")
     return current.groupBy("country").agg(

@@ -42,6 +42,7 @@ class BronzeResult:
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The published landing at `path`."""
     return read_published(spark, path, LANDED_SCHEMA, fmt="json")
 
 

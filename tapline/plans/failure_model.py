@@ -71,6 +71,7 @@ def run_features(runs: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def failure_model() -> Pipeline:
+    """The feature encoding and logistic regression, as one ML pipeline."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="run_type", outputCol="run_type_ix", handleInvalid="keep"),

@@ -26,10 +26,12 @@ ROLLUP_LEVELS = GOLD_KEYS
 
 
 def gold_counts(silver: DataFrame) -> DataFrame:
+    """Silver rows per country, state, city and type."""
     return count_by(silver, GOLD_KEYS, "count")
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The published gold table at `path`."""
     return read_published(spark, path, GOLD_SCHEMA, (PARTITION_KEY,))
 
 
@@ -101,19 +103,23 @@ def gold_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold counts at every level of the location hierarchy, with the level."""
     out = rollup_levels(gold_counts(silver_rows(spark, data_dir)))
     return out.select(*GOLD_KEYS, "level", "count")
 
 
 def location_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for every subset of country, state and type, with the grouping mask."""
     return cube_counts(silver_rows(spark, data_dir)).select("country", "state", "brewery_type", "grouping", "count")
 
 
 def gold_by_country_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per country and brewery type."""
     return count_by(silver_rows(spark, data_dir), ("country", "brewery_type"), "count")
 
 
 def type_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's share of its country's silver rows."""
     counts = count_by(silver_rows(spark, data_dir), ("country", "brewery_type"), "count")
     # The window runs over the aggregated (country, type) rows, a few per country.
     total = F.sum("count").over(Window.partitionBy("country")).cast("long")
@@ -129,6 +135,7 @@ def top_cities_by_count(spark: SparkSession, data_dir: str, top: int = 10) -> Da
 
 
 def distinct_cities_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct cities, states and ids per country."""
     silver = silver_rows(spark, data_dir)
     city = F.when(F.col("city").isNotNull(), F.struct("state", "city"))
     return silver.groupBy("country").agg(
@@ -148,6 +155,7 @@ def approx_distinct_breweries_by_country(spark: SparkSession, data_dir: str, rsd
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breweries, ids and countries per one-degree cell of valid coordinates."""
     silver = silver_rows(spark, data_dir).filter(valid_latitude("latitude") & valid_longitude("longitude"))
     return (
         silver.withColumn("lat_cell", F.floor("latitude").cast("int"))

@@ -51,6 +51,7 @@ def coordinate_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinate_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows whose coordinates parse but are not finite or lie out of range."""
     rows = landing_table(spark, data_dir).select(
         "id", "country", parse_coordinate("latitude").alias("latitude"), parse_coordinate("longitude").alias("longitude")
     )
@@ -116,6 +117,7 @@ def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names found under more than one state of a country."""
     rows = landing_table(spark, data_dir).filter(
         F.col("country").isNotNull() & F.col("state").isNotNull() & F.col("city").isNotNull()
     )

@@ -67,6 +67,7 @@ def merge_extract(spark: SparkSession, extract: DataFrame, copy_path: str, name:
 
 
 def read_copy(spark: SparkSession, copy_path: str) -> DataFrame:
+    """The current rows of the run-table copy at `copy_path`."""
     return read_keyed(spark, copy_path, _copy_schema()).drop(EXTRACT_SEQ)
 
 

@@ -32,10 +32,12 @@ FINISHED = ("success", "failed")
 
 
 def runs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler's run table in `data_dir`."""
     return read_input(spark, data_dir, "dag_run")
 
 
 def dags_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler's pipeline table in `data_dir`."""
     return read_input(spark, data_dir, "dag")
 
 
@@ -114,6 +116,7 @@ def run_history_window(
 
 
 def last_run_per_dag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest execution date and run count of every pipeline with a dated run."""
     runs = runs_table(spark, data_dir).filter(F.col("dag_id").isNotNull())
     out = runs.groupBy("dag_id").agg(
         F.max("execution_date").alias("last_execution_date"), F.count(F.lit(1)).alias("runs")
@@ -122,11 +125,13 @@ def last_run_per_dag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_run_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed run with its timing, for triage."""
     failed = filter_equals(runs_table(spark, data_dir), "state", "failed")
     return failed.select("id", "dag_id", "run_id", "execution_date", "start_date", "end_date")
 
 
 def runs_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and distinct pipelines per UTC day and state (null state is a group)."""
     runs = runs_table(spark, data_dir).withColumn("run_day", utc_date("execution_date"))
     return runs.groupBy("run_day", "state").agg(
         F.count(F.lit(1)).alias("runs"), F.count_distinct("dag_id").alias("pipelines")
@@ -134,6 +139,7 @@ def runs_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_success_rate_per_dag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successes, failures, other runs and success rate per pipeline and UTC day."""
     runs = runs_table(spark, data_dir).withColumn("run_day", utc_date("execution_date"))
     out = runs.groupBy("dag_id", "run_day").agg(
         F.count(F.when(F.col("state") == "success", 1)).alias("success"),
@@ -195,6 +201,7 @@ def run_duration_anomalies(spark: SparkSession, data_dir: str, min_runs: int = 5
 
 
 def queue_wait_stats(spark: SparkSession, data_dir: str, long_wait_s: float = 60.0) -> DataFrame:
+    """How long each pipeline's runs waited between queueing and starting."""
     runs = runs_table(spark, data_dir).filter(F.col("queued_at").isNotNull() & F.col("start_date").isNotNull())
     wait = seconds_between("queued_at", "start_date")
     return runs.withColumn("wait_s", wait).groupBy("dag_id").agg(

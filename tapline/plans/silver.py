@@ -26,6 +26,7 @@ def refine(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed raw records in `data_dir`."""
     return read_input(spark, data_dir, "brewery_landing")
 
 

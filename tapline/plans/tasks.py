@@ -17,10 +17,12 @@ RUN_KEY = ("dag_id", "run_id")
 
 
 def tasks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler's task-instance table in `data_dir`."""
     return read_input(spark, data_dir, "task_instance")
 
 
 def task_failure_rate_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instances, finished instances, failures and failure rate per operator kind."""
     tasks = tasks_table(spark, data_dir)
     out = tasks.groupBy("operator").agg(
         F.count(F.lit(1)).alias("instances"),
@@ -46,6 +48,7 @@ def task_duration_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline step: instances, retried ones, the most tries, and failures before and after retrying."""
     tasks = tasks_table(spark, data_dir)
     failed = F.col("state") == "failed"
     retried = F.col("try_number") > 1

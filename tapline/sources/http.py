@@ -42,6 +42,7 @@ def urllib_transport(url: str, timeout_s: float) -> tuple:
 
 
 def is_json(body: str | None) -> bool:
+    """Whether `body` is a complete JSON document."""
     if body is None:
         return False
     try:

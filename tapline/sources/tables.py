@@ -78,6 +78,7 @@ def current_folders(spark: SparkSession, path: str) -> list[str] | None:
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether the table at `path` has a commit."""
     return current_folders(spark, path) is not None
 
 

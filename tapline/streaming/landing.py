@@ -38,6 +38,7 @@ def read_landing_stream(spark: SparkSession, source: str, files_per_batch: int |
 
 
 def start_query(writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a streaming write with its checkpoint; `once` processes what is available and stops."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -63,6 +64,7 @@ def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 
 def append_updates(path: str):
+    """A micro-batch writer that appends the batch's rows, tagged with the batch id, to `path`."""
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch writes the same rows again under the same batch id; readers take
         # one row per key from the newest batch, so a replay changes nothing.

@@ -20,6 +20,7 @@ WINDOW_KEYS = ("window_start", "state")
 
 
 def read_run_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Run-table files under `source` as a stream."""
     reader = spark.readStream.schema(DAG_RUN_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -29,6 +30,7 @@ def read_run_stream(spark: SparkSession, source: str, files_per_batch: int | Non
 def stream_run_state_counts(
     spark: SparkSession, source: str, updates_path: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
+    """Keep run counts per UTC execution hour and state; each batch appends its changed counts."""
     runs = read_run_stream(spark, source, files_per_batch)
     counts = runs.groupBy(utc_hour_start("execution_date").alias("window_start"), "state").agg(
         F.count(F.lit(1)).alias("runs")
@@ -38,4 +40,5 @@ def stream_run_state_counts(
 
 
 def current_run_counts(spark: SparkSession, updates_path: str) -> DataFrame:
+    """The newest count of every (hour, state) in the table of updates."""
     return current_counts(spark, updates_path, WINDOW_KEYS, "runs")
