@@ -76,3 +76,21 @@ def test_gold_refresh_equals_full_gold(spark, odd_dir):
     refreshed = gold.gold_partition_refresh(spark, odd_dir)
     full = gold.gold_counts(silver.refine(landing))
     assert canonical(refreshed.toPandas()) == canonical(full.select(*refreshed.columns).toPandas())
+
+
+def test_gold_refresh_rewrites_only_touched_countries(spark, odd_dir):
+    from tapline.sources.tables import current_folders
+
+    landing = silver.landing_table(spark, odd_dir)
+    new = F.col("landed_at") >= F.lit(gold.REFRESH_CUT)
+    path = scratch() + "/gold"
+    gold.write_gold(spark, silver.refine(landing.filter(~new)), path)
+    before = set(current_folders(spark, path))
+    gold.refresh_gold_partitions(spark, path, silver.refine(landing.filter(new)), silver.refine(landing))
+    after = set(current_folders(spark, path))
+    touched = {r[0] for r in landing.filter(new).select("country").distinct().collect()}
+    existing = {r[0] for r in landing.filter(~new).select("country").distinct().collect()}
+    kept = before & after
+    # Untouched countries keep their folders; touched ones get new folders.
+    assert len(kept) == len(existing - touched) > 0
+    assert len(after - before) == len(touched)
