@@ -29,6 +29,10 @@ LANDED_SCHEMA = StructType(
 LANDED_COLUMNS = ("url", "page", "position", *RAW_FIELDS)
 
 
+class FetchError(RuntimeError):
+    """No page of the directory was fetched; the previous landing stays in place."""
+
+
 @dataclass
 class BronzeResult:
     """What a bronze run produced.
@@ -55,9 +59,13 @@ def land_raw(records: DataFrame, path: str) -> None:
 def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str, scratch: str) -> BronzeResult:
     """Parse the accepted response of every page and replace the landing at `landing_path`.
 
-    `scratch` is a new folder for this run's staged bodies and page report.
+    `scratch` is a new folder for this run's staged bodies and page report. Pages that
+    failed are reported and land nothing; when no page at all was accepted the fetch as a
+    whole failed, and FetchError is raised before anything is published.
     """
     accepted = accepted_attempts(responses).select("request_id", "url", "page", "requested_at", "body")
+    if accepted.isEmpty():
+        raise FetchError("no page answered with status 200; the landing was not replaced")
     stage_bodies(accepted, f"{scratch}/bodies")
     bodies = parsed_bodies(spark, f"{scratch}/bodies").join(
         accepted.select("request_id", "url", "page", F.col("requested_at").alias("fetched_at")), "request_id"

@@ -80,6 +80,18 @@ def test_failed_landing_keeps_previous(spark):
     assert [r.id for r in read_landing(spark, f"{work}/landing").collect()] == ["kept"]
 
 
+def test_fetch_with_no_page_keeps_previous(spark):
+    from tapline.plans.bronze import FetchError
+
+    work = scratch()
+    land_responses(spark, responses(spark, [("u1", 1, 200, '[{"id": "kept"}]')]), f"{work}/landing", work)
+    # Made-up outage: every attempt at the page failed.
+    outage = responses(spark, [("u1", 1, 503, "busy"), ("u1", 1, 429, "slow down")])
+    with pytest.raises(FetchError):
+        land_responses(spark, outage, f"{work}/landing", scratch())
+    assert [r.id for r in read_landing(spark, f"{work}/landing").collect()] == ["kept"]
+
+
 class Flaky:
     """A made-up transport that fails a given number of times, then answers."""
 

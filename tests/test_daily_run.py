@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tapline.plans.daily_run import LayerPaths, run_chain
 from tapline.plans.gold import read_gold
 from tapline.plans.silver import read_silver
@@ -47,3 +49,11 @@ def test_empty_page_stops_at_silver(spark):
     root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     report = run_chain(spark, page(spark, []), LayerPaths(f"{root}/layers"), f"{root}/s")
     assert report == [("bronze", "ok", 0), ("silver", "failed", None)]
+
+
+def test_outage_stops_at_bronze(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
+    # Made-up outage: the only attempt was throttled.
+    failed = page(spark, []).withColumn("status", F.lit(429))
+    report = run_chain(spark, failed, LayerPaths(f"{root}/layers"), f"{root}/s")
+    assert report == [("bronze", "failed", None)]
