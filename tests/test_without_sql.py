@@ -31,11 +31,11 @@ def test_approx_distinct_within_bounds(spark, odd_dir):
     assert ((ok.loc[~small, "approx_ids"] - ok.loc[~small, "ids"]).abs() <= 0.05 * ok.loc[~small, "ids"]).all()
 
 
-def _rank_ok(values, p, got):
+def _rank_ok(values, p, got, at_least_one=True):
     values = sorted(values)
     n = len(values)
     target = max(1, math.ceil(p * n))
-    slack = max(1, math.ceil(0.01 * n))
+    slack = max(1, math.ceil(0.01 * n)) if at_least_one else 0.01 * n
     ranks = [i + 1 for i, v in enumerate(values) if v == got]
     return any(abs(r - target) <= slack for r in ranks)
 
@@ -202,3 +202,16 @@ def test_gold_sql_access_answers_over_gold(spark, sf_small):
     from tests.compare import assert_same_rows
 
     assert_same_rows(answer, direct, "gold_sql_access")
+
+
+def test_latency_percentiles_within_rank_error(spark, odd_dir):
+    got = api_log.fetch_latency_percentiles(spark, odd_dir).toPandas()
+    attempts = pd.read_parquet(f"{odd_dir}/api_responses.parquet")
+    attempts["day"] = attempts.requested_at.dt.tz_convert("UTC").dt.date
+    attempts["ok"] = attempts.status.eq(200).fillna(False).astype(bool)
+    assert len(got) == attempts.groupby(["day", "ok"]).ngroups
+    for row in got.itertuples():
+        values = list(attempts[(attempts.day == row.day) & (attempts.ok == row.ok)].elapsed_ms)
+        assert row.attempts == len(values)
+        for p, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert _rank_ok(values, p, v, at_least_one=False), (row.day, row.ok, p, v)
