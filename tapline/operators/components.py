@@ -1,10 +1,10 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as the vertex ids and every round each vertex takes the smallest label among
-itself and its neighbours, then jumps to the label of its label (pointer jumping), which
-shortens long chains geometrically. The loop ends when no label changes; each round is
-checkpointed to the shared checkpoint folder, so lineage stays short and a lost executor
-recomputes at most one round.
+Labels start as the vertex ids. Every round each edge offers the smaller of its two labels to
+both its ends and to the vertex that is the larger label, so whole groups merge at once, and
+then each vertex takes the label of its label. Long chains therefore need about as many rounds
+as their length has digits in base two. The loop ends when no label changes; each round is
+checkpointed to the shared checkpoint folder, so a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapline.operators.skew import join_one_per_key
 from tapline.session import ensure_checkpoint_dir
 
 
@@ -19,39 +20,32 @@ def star_edges(members: DataFrame, key: str, vertex: str = "id") -> DataFrame:
     """Link every member of a key group to the group's smallest member.
 
     This gives n - 1 edges per group of n instead of all n * (n - 1) / 2 pairs, with the
-    same components. The grouped minimum is combined map-side, and joining it back is a
-    join against one row per key, which adaptive execution splits when a key is hot.
+    same components. The grouped minimum is combined map-side and joined back with the
+    members of a hot key spread over several tasks.
     """
     present = members.filter(F.col(key).isNotNull()).select(key, vertex)
     centre = present.groupBy(key).agg(F.min(vertex).alias("dst"))
     return (
-        present.join(centre, key)
+        join_one_per_key(present, centre, key)
         .select(F.col(vertex).alias("src"), "dst")
         .filter(F.col("src") != F.col("dst"))
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex on an edge of `edges` (columns src, dst). The
     component label is the smallest vertex of the component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "vertex")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(F.col("dst").alias("vertex"), "label")
-        merged = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
-        jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.vertex"), "left")
-            .select(F.col("m.vertex").alias("vertex"), F.least("m.label", F.coalesce("p.label", "m.label")).alias("label"))
-        ).checkpoint()
-        stable = jumped.join(labels.withColumnRenamed("label", "old"), "vertex").filter(F.col("label") != F.col("old")).isEmpty()
-        labels = jumped
-        if stable:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
+    labels = vertices.distinct().withColumn("label", F.col("vertex")).checkpoint()
+    while True:
+        ends = join_one_per_key(edges, labels.toDF("src", "a"), "src")
+        ends = join_one_per_key(ends, labels.toDF("dst", "b"), "dst").filter(F.col("a") != F.col("b"))
+        if ends.isEmpty():
+            return labels.withColumnRenamed("label", "component")
+        takers = F.explode(F.array("src", "dst", F.greatest("a", "b"))).alias("vertex")
+        offers = ends.select(takers, F.least("a", "b").alias("label"))
+        merged = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label")).checkpoint()
+        parents = merged.toDF("label", "next")
+        labels = join_one_per_key(merged, parents, "label").select("vertex", F.col("next").alias("label")).checkpoint()
