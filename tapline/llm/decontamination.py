@@ -83,7 +83,10 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str =
     hashed = split.select("doc_id", "text_hash", F.size("words").alias("n_words"), F.concat(*[shingles("words", w) for w in (SHINGLE, *short)]).alias("hashes"))
 
     def occurrences(wanted: DataFrame) -> DataFrame:
-        return hashed.select("doc_id", "text_hash", "n_words", F.posexplode("hashes").alias("at", "shingle")).join(if_small(wanted), "shingle")
+        # A plain posexplode would make the optimiser filter on the array's size first, which
+        # splits the text again for every word. The join drops the rows of empty texts.
+        each = hashed.select("doc_id", "text_hash", "n_words", F.posexplode_outer("hashes").alias("at", "shingle"))
+        return each.join(if_small(wanted), "shingle")
 
     chosen = stored(prefixes(windows, occurrences), "prefixes")
     met = occurrences(stored(chosen.select("shingle").distinct(), "prefix-hashes"))
@@ -113,6 +116,15 @@ def verified(checked: DataFrame) -> DataFrame:
     )
 
 
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of `docs` (doc_id, text and any other columns) that hold no window of an item."""
+    hit = find_items(docs, items).filter("n_hit > 0").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    hit = stored(hit, "contaminated")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & F.xxhash64("row.text").eqNullSafe(F.col("hash"))
+    return rows.join(hit, same, "left_anti").select("row.*")
+
+
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents hold passages of which benchmark items."""
     found = find_items(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

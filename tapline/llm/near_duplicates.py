@@ -219,6 +219,20 @@ def label_rows(sketches: DataFrame, classes: DataFrame, groups: DataFrame) -> Da
     return rows.select("doc_id", "text_hash", "n_shingles", own.alias("component_id"), "component")
 
 
+def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows of `docs`, one for each group of near duplicates: that with the smallest id.
+    Of repeated rows one stays. Texts without words are in no group, and all of them stay."""
+    groups = near_duplicate_groups(docs, text, key).filter(F.col("component").isNotNull())
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    chosen = groups.groupBy("component").agg(F.min(first).alias("first")).select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    text_of, id_of = F.col(f"row.`{text}`"), F.col(f"row.`{key}`")
+    worded = F.coalesce(text_of, F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
+    kept = rows.filter(worded).join(chosen, id_of.eqNullSafe(F.col("id")) & (F.xxhash64(text_of) == F.col("hash")))
+    kept = kept.groupBy("id", "hash").agg(F.first("row").alias("row")).select("row")
+    return kept.unionByName(rows.filter(~worded)).select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
     groups = near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
