@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.session import work_dir
+from tapline.llm.staging import stored
 
 WINDOW = 10
 SHINGLE = 3
@@ -34,14 +34,6 @@ def shingles(of: str, width: int) -> Column:
     return F.transform(of, lambda w, i: F.xxhash64(w, *following(i)))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a small table to the shared folder and read it back, so that joins are planned by
-    its true size and later jobs do not compute it again."""
-    path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def if_small(hashes: DataFrame) -> DataFrame:
     """Ask for a broadcast of one-column hashes if their number allows it."""
     return F.broadcast(hashes) if hashes.count() <= BROADCAST_ROWS else hashes

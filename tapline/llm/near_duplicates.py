@@ -4,8 +4,8 @@ One hash function turns a text into a set of numbers, one for each distinct pair
 words; the smallest of them are its sketch. Texts with equal sets are one class from the start.
 Inverted lists over keys made of retained values bring similar classes together, the similarity
 estimated from the union of two sketches discards chance meetings, and the full texts confirm
-what is left. A list is first compared with its smallest member only; just the members that
-this leaves outside its largest group are then compared with the rest.
+what is left. A list is first compared with its best connected member only. Just the members
+that this leaves outside its largest group are compared with more, and in the end all, others.
 """
 
 from __future__ import annotations
@@ -17,17 +17,20 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapline.llm.staging import stored
 from tapline.operators.components import connected_components
 from tapline.operators.skew import join_one_per_key
-from tapline.session import ensure_checkpoint_dir
 
-RUN_VALUES = 48  # smallest values from which keys of adjacent values are made
+RUN_VALUES = 40  # smallest values from which keys of adjacent values are made
 RUN = 3  # values per key
-SKETCH = 60  # values kept: a set of up to 60 can be as similar as 0.8 to one of 48
+SKETCH = 50  # values kept: a set of up to 50 can be as similar as 0.8 to one of 40
 SIMILAR = 80  # per cent
+BINS = 32  # of the range of hashes; a fingerprint holds 4 bits of the smallest value in each
+EQUAL_BINS = 13  # similar sets agree in fewer bins once in 100 million pairs
+CENTRES = (1, 16, None)  # members that a list is compared with, one step after the other
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -51,30 +54,52 @@ def shingle_set(text: str, width: int = 2) -> np.ndarray:
     return np.unique(mix(sums + np.uint64(width)))
 
 
+def fingerprint(values: np.ndarray) -> np.ndarray:
+    """Four bits of the smallest value in each bin of a sorted set, as two 64-bit numbers."""
+    edges = np.arange(BINS, dtype=np.uint64) << np.uint64(59)
+    at = np.searchsorted(values, edges)
+    held = np.append(at[1:], len(values)) > at
+    nibbles = np.where(held, np.append(values, np.uint64(0))[at] & np.uint64(15), np.uint64(0)).reshape(2, 16)
+    return np.bitwise_or.reduce(nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4)), 1).view(np.int64)
+
+
+def alike(a: str, b: str) -> Column:
+    """Whether two members (structs of n, f0 and f1) may be similar, by size and fingerprint."""
+    equal = F.lit(0)
+    for part in ("f0", "f1"):
+        x = F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        equal += 16 - F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    sizes = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * SIMILAR
+    return sizes & (equal >= EQUAL_BINS)
+
+
 def sketch_texts(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Per row: doc_id, text_hash, the size of its set (n_shingles), a 128-bit id of the set and
-    the sketch. Without words the size is 0 and the id null."""
+    """Per row: doc_id, text_hash, the size of its set (n_shingles), a 128-bit id of the set, the
+    sketch and the fingerprint (f0, f1). Without words the size is 0 and the id null."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py() or "") for t in batch.column(2)]
             ids = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             sizes, low = [len(s) for s in sets], [s[:SKETCH].tobytes() for s in sets]
+            prints = np.array([fingerprint(s) for s in sets], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(low, pa.binary())],
-                names=["doc_id", "text_hash", "n_shingles", "set_id", "sketch"],
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(low, pa.binary()), pa.array(prints[:, 0]), pa.array(prints[:, 1])],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "sketch", "f0", "f1"],
             )
 
     source = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(sketch, f"doc_id {kind}, text_hash long, n_shingles long, set_id binary, sketch binary")
+    return source.mapInArrow(sketch, f"doc_id {kind}, text_hash long, n_shingles long, set_id binary, sketch binary, f0 long, f1 long")
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """key, set_id and n_shingles: texts that are similar share a key.
+    """key and set_id: texts that are similar share a key.
 
     Large sets use each run of three adjacent sketch values. With four of five values shared,
-    no run survives in both sketches once in 30 million. Small sets have too few runs; they use
+    no run survives in both sketches once in a million. Small sets have too few runs; they use
     single values, the rarest first, as many as leave no room for a similar set without them.
     """
 
@@ -90,7 +115,7 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
                     keys.append(mix(key))
                     owners.append(np.full(len(key), i))
             at = pa.array(np.concatenate(owners))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), batch.column(0).take(at), batch.column(1).take(at)], names=["key", "set_id", "n_shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), batch.column(0).take(at)], names=["key", "set_id"])
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,22 +123,15 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
             at = pa.array(np.repeat(np.arange(len(found)), [len(v) for v in found]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), batch.column(0).take(at), batch.column(1).take(at)], names=["key", "set_id", "n_shingles"])
 
-    schema = "key long, set_id binary, n_shingles long"
     columns = classes.select("set_id", "n_shingles", "sketch")
-    small = columns.filter(F.col("n_shingles") <= SKETCH).mapInArrow(values, schema)
+    small = columns.filter(F.col("n_shingles") <= SKETCH).mapInArrow(values, "key long, set_id binary, n_shingles long")
     counts = small.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     # A value that only one set holds links nothing, yet it takes its place in the order.
     ranked = join_one_per_key(small, counts, "key", "left").withColumn("n", F.coalesce("n", F.lit(1)))
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("n", "key"))
     needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILAR / 100) + 1
-    rare = ranked.withColumn("place", place).filter((F.col("place") <= needed) & (F.col("n") > 1)).select("key", "set_id", "n_shingles")
-    return columns.filter(F.col("n_shingles") >= RUN_VALUES).mapInArrow(runs, schema).unionByName(rare)
-
-
-def ordered_pairs(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of the columns x, y whose sizes nx, ny allow them to be similar."""
-    sizes = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * SIMILAR
-    return pairs.filter(sizes & (F.col("x") != F.col("y"))).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    rare = ranked.withColumn("place", place).filter((F.col("place") <= needed) & (F.col("n") > 1)).select("key", "set_id")
+    return columns.filter(F.col("n_shingles") >= RUN_VALUES).mapInArrow(runs, "key long, set_id binary").unionByName(rare)
 
 
 def likely(a: np.ndarray, b: np.ndarray) -> bool:
@@ -152,12 +170,13 @@ def keep_pairs(pairs: DataFrame, values: DataFrame, value: str, holds) -> DataFr
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of classes whose full shingle sets are similar."""
     as_sketch = lambda x: np.frombuffer(x, np.uint64)
-    close = keep_pairs(pairs, classes, "sketch", lambda x, y: likely(as_sketch(x), as_sketch(y))).checkpoint()
+    close = keep_pairs(pairs, classes, "sketch", lambda x, y: likely(as_sketch(x), as_sketch(y)))
+    close = stored(close, "close")
     wanted = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = classes.join(wanted, "set_id").select("set_id", F.col("first.*"))
     # Copies of a row have the same id and text; one of them is enough.
     texts = docs.join(wanted, (docs["doc_id"].eqNullSafe(wanted["doc_id"])) & (F.xxhash64(docs["text"]) == wanted["text_hash"]))
-    texts = texts.groupBy("set_id").agg(F.first(docs["text"]).alias("text")).checkpoint()
+    texts = stored(texts.groupBy("set_id").agg(F.first(docs["text"]).alias("text")), "texts")
     return keep_pairs(close, texts, "text", similar)
 
 
@@ -169,43 +188,57 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     linked with nothing. A null doc_id counts as larger than any other, so component_id is null
     only where a whole group has none. Repeated rows belong to the same group.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    sketches = sketch_texts(docs, "text", "doc_id").checkpoint()
+    sketches = stored(sketch_texts(docs, "text", "doc_id"), "sketches")
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    classes = sketches.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min(first).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
-    ).checkpoint()
-
-    lists = inverted_lists(classes)
-    centres = lists.groupBy("key").agg(F.min(F.struct("set_id", "n_shingles")).alias("c"), F.count("*").alias("n")).filter("n > 1")
-    shared = join_one_per_key(lists, centres.select("key", "c"), "key").checkpoint()
-    pairs = ordered_pairs(shared.select(F.col("set_id").alias("x"), F.col("c.set_id").alias("y"), F.col("n_shingles").alias("nx"), F.col("c.n_shingles").alias("ny")))
-    links = confirmed(pairs, classes, docs).toDF("src", "dst").checkpoint()
-
-    groups = connected_components(links)
-    rest = open_pairs(shared, groups)
-    more = confirmed(rest, classes, docs).toDF("src", "dst").checkpoint()
-    if not more.isEmpty():
-        # A group stands for its members from here on.
-        groups = connected_components(links.unionByName(more))
+    classes = sketches.filter("n_shingles > 0").groupBy("set_id")
+    classes = stored(classes.agg(
+        F.min(first).alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "f0", "f1")]
+    ), "classes")
+
+    members = stored(shared_lists(classes), "lists")
+    links, groups = None, None
+    for centres in CENTRES:
+        pairs = open_pairs(members, groups, centres)
+        found = stored(confirmed(pairs, classes, docs).toDF("src", "dst"), "links")
+        links = found if links is None else links.unionByName(found)
+        groups = stored(connected_components(links), "groups")
     return label_rows(sketches, classes, groups)
 
 
-def open_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs still to compare: in each list whose members lie in several groups, those outside
-    its largest group with all members of other groups."""
-    members = join_one_per_key(shared.select("key", "set_id", "n_shingles"), groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
-    members = members.withColumn("group", F.coalesce("component", "set_id")).drop("component")
-    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups"), F.sum("n").alias("size"))
-    # A list of two has been compared in full.
-    still = largest.filter("groups > 1 and size > 2").select("key", F.col("top.group").alias("main"))
-    members = join_one_per_key(members, still, "key").checkpoint()
-    outside = members.filter(F.col("group") != F.col("main")).select("key", F.col("set_id").alias("x"), F.col("n_shingles").alias("nx"), F.col("group").alias("gx"))
-    others = members.select("key", F.col("set_id").alias("y"), F.col("n_shingles").alias("ny"), F.col("group").alias("gy"))
-    fits = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * SIMILAR
-    return ordered_pairs(outside.join(others, "key").filter((F.col("gx") != F.col("gy")) & fits))
+def shared_lists(classes: DataFrame) -> DataFrame:
+    """The inverted lists with more than one member: key, set_id, the member's size and
+    fingerprint (m), and in how many such lists it is (lists)."""
+    lists = inverted_lists(classes)
+    counts = lists.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
+    shared = stored(join_one_per_key(lists, counts, "key"), "shared")
+    often = shared.groupBy("set_id").agg(F.count("*").alias("lists"))
+    known = classes.select("set_id", F.struct(F.col("n_shingles").alias("n"), "f0", "f1").alias("m")).join(often, "set_id")
+    return shared.join(known, "set_id")
+
+
+def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int | None) -> DataFrame:
+    """Pairs a < b still to compare: in each list whose members lie in several groups, those
+    outside its largest group with the `centres` members that are in most lists, or with all."""
+    if groups is None:
+        members = members.withColumn("group", F.col("set_id"))
+    else:
+        members = join_one_per_key(members, groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
+        members = members.withColumn("group", F.coalesce("component", "set_id")).drop("component")
+        sizes = members.groupBy("key", "group").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("key").agg(F.max_by("group", "n").alias("main"), F.count("*").alias("groups"), F.sum("n").alias("size"))
+        # A list of two was compared in full at the first step.
+        members = join_one_per_key(members, largest.filter("groups > 1 and size > 2").select("key", "main"), "key")
+        members = stored(members, "open")
+    outside = members if groups is None else members.filter(F.col("group") != F.col("main"))
+    others = members
+    if centres is not None:
+        best = Window.partitionBy("key").orderBy(F.desc("lists"), "set_id")
+        others = members.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= centres)
+    x = outside.select("key", F.col("set_id").alias("x"), F.col("m").alias("mx"), F.col("group").alias("gx"))
+    y = others.select("key", F.col("set_id").alias("y"), F.col("m").alias("my"), F.col("group").alias("gy"))
+    pairs = x.join(y, "key").filter((F.col("gx") != F.col("gy")) & alike("mx", "my"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def label_rows(sketches: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
