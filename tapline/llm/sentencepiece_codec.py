@@ -188,21 +188,25 @@ class Codec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids that the library gives for each text, without begin or end marks."""
         split = [pre_tokens(t) for t in texts]
+        wanted = {w for words in split for w in words}
         if len(self.known) > CACHE_WORDS:
-            self.known = {}
+            self.known = {w: self.known[w] for w in wanted if w in self.known and len(w) <= LONG_WORD}
         new: dict[int, list[str]] = {}
-        for word in {w for words in split for w in words} - self.known.keys():
+        for word in wanted - self.known.keys():
             new.setdefault(len(word), []).append(word)
-        encoded = dict(self.known)
+        encoded = self.known
         for length, words in new.items():
-            rows = max(1, 2_000_000 // (length * self.table.longest))
+            rows = max(1, 1_000_000 // (length * self.table.longest))
             for i in range(0, len(words), rows):
                 part = words[i : i + rows]
-                ids = self.table.encode_equal([w.replace(" ", SPACE) for w in part])
-                encoded.update(zip(part, ids))
-        self.known.update((w, encoded[w]) for length, words in new.items() if length <= LONG_WORD for w in words)
+                encoded.update(zip(part, self.table.encode_equal([w.replace(" ", SPACE) for w in part])))
         empty = np.zeros(0, np.int32)
-        return [np.concatenate([encoded[w] for w in words]) if words else empty for words in split]
+        ids = [np.concatenate([encoded[w] for w in words]) if words else empty for words in split]
+        for length, words in new.items():
+            if length > LONG_WORD:
+                for word in words:
+                    del encoded[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; byte pieces that form no valid character become U+FFFD."""
@@ -230,8 +234,8 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", columns: tup
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
+            for start in range(0, whole.num_rows, 2000):
+                batch = whole.slice(start, 2000)
                 texts = batch.column(batch.num_columns - 1).to_pylist()
                 ids = own.encode(texts)
                 sizes = np.array([len(x) for x in ids], np.int64)
