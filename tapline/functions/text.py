@@ -29,10 +29,15 @@ def squash_space(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _EDGE_SPACE, ""), _INNER_SPACE, " ")
 
 
-def clean_text(text: Column | str) -> Column:
-    """NFC, trimmed, inner white space squashed, lower-cased; empty results become null."""
+def normal_text(text: Column | str) -> Column:
+    """NFC, trimmed, inner white space squashed, lower-cased."""
     text = F.col(text) if isinstance(text, str) else text
-    cleaned = F.lower(squash_space(nfc(text)))
+    return F.lower(squash_space(nfc(text)))
+
+
+def clean_text(text: Column | str) -> Column:
+    """`normal_text` with empty results as null."""
+    cleaned = normal_text(text)
     return F.when(cleaned != "", cleaned)
 
 

@@ -113,7 +113,9 @@ def schema_drift_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = work_dir(spark, "drift")
     stage_bodies(ok, staged)
     elements = body_objects_text(spark, staged).select("request_id", F.explode("texts").alias("text"))
-    objects = elements.select("request_id", F.array_distinct(F.json_object_keys("text")).alias("keys")).filter(
+    # Unlike json_object_keys, this reads objects that hold NaN or Infinity.
+    fields = F.from_json("text", "map<string,string>", {"allowNonNumericNumbers": "true"})
+    objects = elements.select("request_id", F.array_distinct(F.map_keys(fields)).alias("keys")).filter(
         F.col("keys").isNotNull()
     )
     declared = F.array(*[F.lit(f) for f in RAW_FIELDS])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tapline.functions.coords import valid_latitude, valid_longitude
-from tapline.functions.text import clean_text, has_text
+from tapline.functions.text import clean_text, has_text, normal_text
 from tapline.functions.time import utc_date
 from tapline.operators.components import connected_components, star_edges
 from tapline.operators.ordered import POSITION, global_positions
@@ -184,10 +184,10 @@ def brewery_contact_completeness(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def brewery_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids linked, directly or through others, by equal cleaned (name, city, country), equal
-    phone digits or equal cleaned website; one row per id in a cluster of two or more."""
+    """Ids linked, directly or through others, by equal normalised (name, city, country), which
+    may be empty but not null, equal phone digits or equal cleaned website; one row per id in a cluster of two or more."""
     current = current_breweries(landing_table(spark, data_dir))
-    name, city, country = clean_text("name"), clean_text("city"), clean_text("country")
+    name, city, country = normal_text("name"), normal_text("city"), normal_text("country")
     digits = F.regexp_replace("phone", r"[^0-9]", "")
     site = clean_text("website_url")
     keys = current.select(

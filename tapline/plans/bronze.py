@@ -60,8 +60,9 @@ def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str,
     """Parse the accepted response of every page and replace the landing at `landing_path`.
 
     `scratch` is a new folder for this run's staged bodies and page report. Pages that
-    failed are reported and land nothing; when no page at all was accepted the fetch as a
-    whole failed, and FetchError is raised before anything is published.
+    failed are reported and land nothing; when no page at all gave a usable body, be it an
+    empty array, the fetch as a whole failed, and FetchError is raised before anything is
+    published.
     """
     accepted = accepted_attempts(responses).select("request_id", "url", "page", "requested_at", "body")
     if accepted.isEmpty():
@@ -70,6 +71,8 @@ def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str,
     bodies = parsed_bodies(spark, f"{scratch}/bodies").join(
         accepted.select("request_id", "url", "page", F.col("requested_at").alias("fetched_at")), "request_id"
     )
+    if bodies.filter("usable").isEmpty():
+        raise FetchError("no page holds a JSON array of objects; the landing was not replaced")
     records = explode_records(bodies, keep=("url", "page", "fetched_at"))
     pages = responses.select("url", "page").distinct()
     page_usable = bodies.select("url", "usable")

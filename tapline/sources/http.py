@@ -62,8 +62,8 @@ def request_with_retry(
 ) -> list[dict]:
     """Request `url` until it answers 200 with a JSON body, at most `attempts` times with
     `delay_s` seconds between attempts. Every attempt is returned; the caller decides from
-    the last one whether the page was fetched. A 2xx other than 200, or a 200 whose body is
-    not JSON, ends the loop at once: repeating the request would not change the answer."""
+    the last one whether the page was fetched. A 2xx or 3xx other than 200, or a 200 whose
+    body is not JSON, ends the loop at once: repeating the request would not change the answer."""
     rows = []
     for attempt in range(1, attempts + 1):
         started = time.time()
@@ -85,7 +85,7 @@ def request_with_retry(
         )
         if status == 200 and is_json(body):
             break
-        if status is not None and 200 <= status < 300:
+        if status is not None and 200 <= status < 400:
             rows[-1]["error"] = "status 200 without a JSON body" if status == 200 else f"status {status}"
             break
         if attempt < attempts and _retryable(status):

@@ -2,7 +2,7 @@
 
 A table in the scheduler's database is read as one Spark partition per range of its
 numeric key. The ranges cover [lowest, highest] exactly once: each is half-open except the
-last, which includes the highest key, so no row is read twice or missed.
+last, which includes the highest key and rows without a key, so no row is read twice or missed.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def id_ranges(lowest: int, highest: int, parts: int) -> list[tuple[int, int, boo
 def range_predicates(column: str, lowest: int, highest: int, parts: int) -> list[str]:
     """SQL predicates of the ranges of `id_ranges`, one per partition."""
     return [
-        f"{column} >= {lo} AND {column} {'<=' if closed else '<'} {hi}"
+        f"({column} >= {lo} AND {column} <= {hi}) OR {column} IS NULL" if closed else f"{column} >= {lo} AND {column} < {hi}"
         for lo, hi, closed in id_ranges(lowest, highest, parts)
     ]
 
@@ -52,7 +52,7 @@ def read_jdbc_ranges(
     bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=props).first()
     if bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, predicates=range_predicates(key, int(bounds[0]), int(bounds[1]), parts), properties=props)
+    return spark.read.jdbc(url, table, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1, numPartitions=parts, properties=props)
 
 
 def read_ranges(read_range: Callable[[str], DataFrame], column: str, lowest: int, highest: int, parts: int) -> DataFrame:

@@ -7,6 +7,8 @@ the text of a JSON number given for a string field exactly as written ("35.20",
 of a text file, tagged with its request id, and read back with the declared schema. The
 staging file separates records with the ASCII record separator (U+001E), which valid JSON
 can never contain unescaped, so pretty-printed bodies stay one record and keep their text.
+The body stands inside an array and is followed by an end mark, so text after the end of its
+own array spoils the record instead of closing it early.
 """
 
 from __future__ import annotations
@@ -23,14 +25,16 @@ OK = 200
 _STAGED_SCHEMA = StructType(
     [
         StructField("request_id", LongType(), True),
-        StructField("records", ArrayType(RAW_SCHEMA, True), True),
+        StructField("bodies", ArrayType(ArrayType(RAW_SCHEMA, True), True), True),
+        StructField("end", LongType(), True),
         StructField("_corrupt_record", StringType(), True),
     ]
 )
 _KEYS_SCHEMA = StructType(
     [
         StructField("request_id", LongType(), True),
-        StructField("records", ArrayType(StringType(), True), True),
+        StructField("bodies", ArrayType(ArrayType(StringType(), True), True), True),
+        StructField("end", LongType(), True),
         StructField("_corrupt_record", StringType(), True),
     ]
 )
@@ -48,8 +52,8 @@ def accepted_attempts(responses: DataFrame) -> DataFrame:
 def stage_bodies(responses: DataFrame, path: str) -> None:
     """Write each response body as one staging record tagged with its request id."""
     record = F.concat(
-        F.lit('{"request_id":'), F.col("request_id").cast("string"), F.lit(',"records":'),
-        F.coalesce(F.col("body"), F.lit("")), F.lit("}"),
+        F.lit('{"request_id":'), F.col("request_id").cast("string"), F.lit(',"bodies":['),
+        F.coalesce(F.col("body"), F.lit("")), F.lit('],"end":1}'),
     )
     responses.select(record.alias("value")).write.option("lineSep", RECORD_SEPARATOR).text(path)
 
@@ -67,27 +71,28 @@ def _read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFram
     request_id = F.coalesce(F.col("request_id"), F.when(tag != "", tag.cast("long")))
     # A fragment without a tag can only come from a separator inside a broken body; that
     # body's own record is already marked corrupt.
-    return staged.withColumn("request_id", request_id).filter(F.col("request_id").isNotNull())
+    staged = staged.withColumn("request_id", request_id).filter(F.col("request_id").isNotNull())
+    whole = F.col("_corrupt_record").isNull() & F.col("end").isNotNull() & (F.size("bodies") == 1)
+    return staged.select("request_id", F.when(whole, F.get("bodies", F.lit(0))).alias("records"))
 
 
-def is_array_of_objects(records: Column, corrupt: Column) -> Column:
+def is_array_of_objects(records: Column) -> Column:
     """The body parsed as a JSON array whose every element is an object."""
-    return corrupt.isNull() & records.isNotNull() & ~F.exists(records, lambda r: r.isNull())
+    return records.isNotNull() & ~F.exists(records, lambda r: r.isNull())
 
 
 def parsed_bodies(spark: SparkSession, path: str) -> DataFrame:
     """Staged bodies as (request_id, usable, records): records is the array of raw structs
     when usable, null otherwise."""
     staged = _read_staged(spark, path, _STAGED_SCHEMA)
-    usable = is_array_of_objects(F.col("records"), F.col("_corrupt_record"))
+    usable = is_array_of_objects(F.col("records"))
     return staged.select("request_id", usable.alias("usable"), F.when(usable, F.col("records")).alias("records"))
 
 
 def body_objects_text(spark: SparkSession, path: str) -> DataFrame:
     """Staged bodies as (request_id, texts): the exact JSON text of every element of a body
     that parses as an array; null for other bodies."""
-    staged = _read_staged(spark, path, _KEYS_SCHEMA)
-    return staged.select("request_id", F.when(F.col("_corrupt_record").isNull(), F.col("records")).alias("texts"))
+    return _read_staged(spark, path, _KEYS_SCHEMA).withColumnRenamed("records", "texts")
 
 
 def explode_records(bodies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

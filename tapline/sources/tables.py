@@ -110,6 +110,10 @@ def read_published(
     return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# JSON would otherwise keep milliseconds only.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str) -> list[str]:
     """Write `df` as a new snapshot; return its partition folders relative to `data`."""
     spark = df.sparkSession
@@ -119,6 +123,8 @@ def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
         # Rebalance lets adaptive execution split a large partition value over several tasks
         # and files instead of sending all of it to one task, as repartition(key) would.
         out = out.hint("rebalance", *partition_by)
+    if fmt == "json":
+        out = out.withColumns({c: F.date_format(c, MICROSECONDS) for c, kind in df.dtypes if kind == "timestamp"})
     out.write.mode("append").partitionBy(SNAPSHOT_COL, *partition_by).format(fmt).save(f"{path}/data")
     marker = f"/{SNAPSHOT_COL}={snapshot}"
     written = _files(spark, f"{path}/data{marker}", fmt)

@@ -159,3 +159,18 @@ def test_empty_landing_fails_silver(spark):
     land_responses(spark, responses(spark, [("u1", 1, 200, "[]")]), f"{work}/landing", work)
     with pytest.raises(QualityGateError):
         write_silver(spark, read_landing(spark, f"{work}/landing"), f"{work}/silver")
+
+
+def test_text_after_the_array_makes_a_body_unusable(spark, tmp_path):
+    from tapline.sources.responses import parsed_bodies, stage_bodies
+
+    bodies = [(1, '[{"id":"z"}]}'), (2, '[{"id":"a"}]'), (3, "[]"), (4, None), (5, '[{"id":"a"}],[]')]
+    stage_bodies(spark.createDataFrame(bodies, "request_id long, body string"), f"{tmp_path}/bodies")
+    usable = {r.request_id: r.usable for r in parsed_bodies(spark, f"{tmp_path}/bodies").collect()}
+    assert usable == {1: False, 2: True, 3: True, 4: False, 5: False}
+
+
+def test_redirects_are_requested_once():
+    from tapline.sources.http import request_with_retry
+
+    assert len(request_with_retry("http://api.example", lambda url, timeout: (304, None, None), delay_s=0)) == 1

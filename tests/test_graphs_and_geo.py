@@ -97,3 +97,10 @@ def test_global_positions_with_a_hot_key(spark):
     same = {r[POSITION]: (r.prev_rid, r.prev_key) for r in inline.collect()}
     assert same[0] == (None, None)
     assert all(same[i] == (ordered[i - 1][2], ordered[i - 1][0]) for i in range(1, len(ordered)))
+
+
+def test_long_descending_chain_is_one_component(spark):
+    from tapline.operators.components import connected_components
+
+    edges = spark.range(1, 1000).selectExpr("1000 - id AS src", "999 - id AS dst")
+    assert {r.component for r in connected_components(edges).collect()} == {0}

@@ -55,7 +55,7 @@ def _clean(s):
     if s is None:
         return None
     s = " ".join(unicodedata.normalize("NFC", s).split()).lower()
-    return s or None
+    return s
 
 
 def test_duplicate_clusters_match_union_find(spark, unambiguous_dirs):
@@ -67,7 +67,7 @@ def test_duplicate_clusters_match_union_find(spark, unambiguous_dirs):
     groups = defaultdict(list)
     for r in current.itertuples():
         name, city, country = _clean(r.name), _clean(r.city), _clean(r.country)
-        if name and city and country:
+        if None not in (name, city, country):
             groups[("place", name, city, country)].append(r.id)
         digits = "".join(ch for ch in (r.phone or "") if ch.isdigit())
         if digits:
