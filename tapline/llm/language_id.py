@@ -135,7 +135,7 @@ def model_of(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_TEXTS) -> tuple[tuple[str, str], ...]:
     """Sample text per language from rows of id, label and text, each distinct text once."""
-    sample, _ = labelled_sample(labelled, per_language)
+    sample, _ = labelled_sample(labelled, labelled, per_language)
     return tuple((name, "\n".join(dict.fromkeys(rows.text))[: 2 * SAMPLE_CHARS]) for name, rows in sample.groupby("label"))
 
 

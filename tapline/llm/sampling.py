@@ -12,16 +12,21 @@ def fold(doc_id: str, parts: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % parts
 
 
-def labelled_sample(rows: DataFrame, per_label: int) -> tuple[pd.DataFrame, dict]:
-    """At most `per_label` rows of each label, drawn by a hash of the id, and the number of rows
-    of every label. `rows` has id, label and text; rows that lack one of them are left out.
+def labelled_sample(texts: DataFrame, labels: DataFrame, per_label: int) -> tuple[pd.DataFrame, dict]:
+    """At most `per_label` texts of each label, drawn by a hash of the id, and the number of ids
+    with every label. `texts` has id and text, `labels` id and label; rows that lack one of them
+    are left out.
 
-    Only ids are hashed over the whole input; texts are moved for about the drawn rows alone.
+    The draw looks at ids and labels alone. The drawn ids, `per_label` for each label at most,
+    are then broadcast to where the texts lie, so no other text is moved.
     """
-    rows = rows.select("id", "label", "text").dropna()
-    counts = rows.groupBy("label").agg(F.count("*").alias("n"))
+    labels = labels.select("id", "label").dropna()
+    counts = labels.groupBy("label").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6
-    drawn = rows.withColumn("draw", draw).join(counts, "label").filter(F.col("draw") <= 1.3 * per_label / F.col("n"))
+    near = labels.withColumn("draw", draw).join(F.broadcast(counts), "label").filter(F.col("draw") <= 1.3 * per_label / F.col("n"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id"))
+    drawn = near.withColumn("place", place).filter(F.col("place") <= per_label).select("id", "label", "draw").distinct()
+    found = texts.select("id", "text").dropna().join(F.broadcast(drawn), "id")
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id", "text"))
-    sample = drawn.withColumn("place", place).filter(F.col("place") <= per_label).select("label", "text").toPandas()
+    sample = found.withColumn("place", place).filter(F.col("place") <= per_label).select("label", "text").toPandas()
     return sample, {r["label"]: r["n"] for r in counts.collect()}

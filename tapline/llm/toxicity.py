@@ -131,10 +131,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_TEXTS) -> ToxicityModel:
     """A model from at most `per_class` texts of each class. `docs` has doc_id and text, `labels`
     doc_id and toxic; rows without a label or text teach nothing."""
-    marks = labels.select("doc_id", F.col("toxic").alias("label")).filter(F.col("label").isin(0, 1))
-    marks = marks.groupBy("doc_id").agg(F.max("label").alias("label"))
-    rows = docs.select("doc_id", "text").join(marks, "doc_id").select(F.col("doc_id").alias("id"), "label", "text")
-    sample, counts = labelled_sample(rows, per_class)
+    marks = labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")).filter(F.col("label").isin(0, 1))
+    marks = marks.groupBy("id").agg(F.max("label").alias("label"))
+    sample, counts = labelled_sample(docs.select(F.col("doc_id").alias("id"), "text"), marks, per_class)
     texts = {c: list(dict.fromkeys(sample.text[sample.label == c])) for c in (0, 1)}
     return ToxicityModel(texts[1], texts[0], counts.get(1, 0) / max(1, sum(counts.values())))
 
