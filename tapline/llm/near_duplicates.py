@@ -4,8 +4,10 @@ One hash function turns a text into a set of numbers, one for each distinct pair
 words; the smallest of them are its sketch. Texts with equal sets are one class from the start.
 Inverted lists over keys made of retained values bring similar classes together, the similarity
 estimated from the union of two sketches discards chance meetings, and the full texts confirm
-what is left. A list is first compared with its best connected member only. Just the members
-that this leaves outside its largest group are compared with more, and in the end all, others.
+what is left. A list is first compared with its best connected members only: its centres.
+Members that this leaves outside the groups of their lists are then compared with all others by
+their differences from the first centre. Differences are small sets of mostly rare values, and
+similar texts have many of them in common, so a prefix-filtered join finds the pairs exactly.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ SKETCH = 50  # values kept: a set of up to 50 can be as similar as 0.8 to one of
 SIMILAR = 80  # per cent
 BINS = 32  # of the range of hashes; a fingerprint holds 4 bits of the smallest value in each
 EQUAL_BINS = 13  # similar sets agree in fewer bins once in 100 million pairs
-CENTRES = (1, 16, None)  # members that a list is compared with, one step after the other
+CENTRES = (1, 16)  # members that a list is compared with, one step after the other
+NEAR, FAR = 0.4, 0.6  # similarity to the centre from, and up to, which a set is described by it, and by itself
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -172,12 +175,16 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     as_sketch = lambda x: np.frombuffer(x, np.uint64)
     close = keep_pairs(pairs, classes, "sketch", lambda x, y: likely(as_sketch(x), as_sketch(y)))
     close = stored(close, "close")
-    wanted = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    return keep_pairs(close, class_texts(close, classes, docs), "text", similar)
+
+
+def class_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """set_id and a text of each class that occurs in `pairs` (a, b)."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = classes.join(wanted, "set_id").select("set_id", F.col("first.*"))
     # Copies of a row have the same id and text; one of them is enough.
     texts = docs.join(wanted, (docs["doc_id"].eqNullSafe(wanted["doc_id"])) & (F.xxhash64(docs["text"]) == wanted["text_hash"]))
-    texts = stored(texts.groupBy("set_id").agg(F.first(docs["text"]).alias("text")), "texts")
-    return keep_pairs(close, texts, "text", similar)
+    return stored(texts.groupBy("set_id").agg(F.first(docs["text"]).alias("text")), "texts")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -203,6 +210,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         found = stored(confirmed(pairs, classes, docs).toDF("src", "dst"), "links")
         links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links), "groups")
+    rest = stored(links_by_difference(members, groups, classes, docs), "links")
+    if not rest.isEmpty():
+        groups = stored(connected_components(links.unionByName(rest)), "groups")
     return label_rows(sketches, classes, groups)
 
 
@@ -217,30 +227,109 @@ def shared_lists(classes: DataFrame) -> DataFrame:
     return shared.join(known, "set_id")
 
 
-def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int | None) -> DataFrame:
+def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The list members with their group so far; an unlinked set is a group of its own."""
+    members = join_one_per_key(members, groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
+    return members.withColumn("group", F.coalesce("component", "set_id")).drop("component")
+
+
+def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int) -> DataFrame:
     """Pairs a < b still to compare: in each list whose members lie in several groups, those
-    outside its largest group with the `centres` members that are in most lists, or with all."""
+    outside its largest group with the `centres` members that are in most lists."""
     if groups is None:
         members = members.withColumn("group", F.col("set_id"))
     else:
-        members = join_one_per_key(members, groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
-        members = members.withColumn("group", F.coalesce("component", "set_id")).drop("component")
+        members = in_groups(members, groups)
         sizes = members.groupBy("key", "group").agg(F.count("*").alias("n"))
         largest = sizes.groupBy("key").agg(F.max_by("group", "n").alias("main"), F.count("*").alias("groups"), F.sum("n").alias("size"))
         # A list of two was compared in full at the first step.
         members = join_one_per_key(members, largest.filter("groups > 1 and size > 2").select("key", "main"), "key")
         members = stored(members, "open")
     outside = members if groups is None else members.filter(F.col("group") != F.col("main"))
-    others = members
-    if centres is not None:
-        best = Window.partitionBy("key").orderBy(F.desc("lists"), "set_id")
-        others = members.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= centres)
+    best = Window.partitionBy("key").orderBy(F.desc("lists"), "set_id")
+    others = members.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= centres)
     x = outside.select("key", F.col("set_id").alias("x"), F.col("m").alias("mx"), F.col("group").alias("gx"))
     y = others.select("key", F.col("set_id").alias("y"), F.col("m").alias("my"), F.col("group").alias("gy"))
     pairs = x.join(y, "key").filter((F.col("gx") != F.col("gy")) & alike("mx", "my"))
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
+def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """For pairs of a set (a) and its centre (b): a, b, far, n, base and delta.
+
+    Two similar sets differ by 0.2 at most in their similarity to a third one. So sets with a
+    similarity of NEAR or more to the centre are described by the values that only one of the two
+    holds, sets with FAR or less by their own values (far), and those between in both ways: two
+    similar sets then have a description of the same kind. n is the size of the set, base that of
+    what it is compared with.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for a, b, text, centre in zip(*(c.to_pylist() for c in batch.columns)):
+                own, other = shingle_set(text), cached_set(centre)
+                delta = np.setxor1d(own, other, assume_unique=True)
+                union = (len(own) + len(other) + len(delta)) / 2
+                share = 1 - len(delta) / union
+                if share >= NEAR:
+                    rows.append((a, b, False, len(own), len(other), delta.view(np.int64)))
+                if share <= FAR:
+                    rows.append((a, b, True, len(own), 0, own.view(np.int64)))
+            columns = zip(*rows) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    kinds = (pa.binary(), pa.binary(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+    schema = pa.schema(list(zip(("a", "b", "far", "n", "base", "delta"), kinds)))
+    both = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "centre"), "b")
+    return both.select("a", "b", "text", "centre").mapInArrow(compare, "a binary, b binary, far boolean, n long, base long, delta array<long>")
+
+
+def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """src and dst: all similar pairs that share a list and lie in different groups.
+
+    Each list has one centre, and members of all lists with the same centre are joined at once.
+    For sets x and y with differences dx and dy from the centre, the values that only one of them
+    holds number |dx| + |dy| - 2 |dx & dy|; a ninth of |x| + |y| is the most that similar sets
+    can have. One of the two is not similar to the centre, so dx and dy must overlap, by a number
+    that leaves only the rarest values of each to be joined on.
+    """
+    members = in_groups(members, groups)
+    order = F.struct(-F.col("lists"), "set_id")
+    centre = members.groupBy("key").agg(
+        F.min_by(F.struct("set_id", "group"), order).alias("centre"),
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"),
+    ).filter("low != high and size > 2")
+    open_ = join_one_per_key(members.select("key", "set_id", "group"), centre.select("key", "centre"), "key")
+    outside = F.col("group") != F.col("centre.group")
+    described = open_.groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).agg(F.first("group").alias("group"), F.first(outside).alias("outside"))
+    described = stored(described, "described")
+    found = stored(differences(described.select("a", "b"), class_texts(described, classes, docs)), "differences")
+
+    values = found.select("a", "b", "far", F.explode("delta").alias("value"))
+    times = values.groupBy("b", "far", "value").agg(F.count("*").alias("times")).filter("times > 1")
+    shared = join_one_per_key(values, times, ["b", "far", "value"]).groupBy("a", "b", "far")
+    shared = shared.agg(F.array_sort(F.collect_list(F.struct("times", "value"))).alias("shared"))
+    sets = found.select("a", "b", "far", "n", "base", F.size("delta").alias("d")).join(shared, ["a", "b", "far"]).join(described, ["a", "b"])
+    sets = stored(sets.withColumn("values", F.col("shared.value")).drop("shared"), "compared")
+
+    def side(name: str, sign: int) -> DataFrame:
+        """The sets with the values to join on. Values that no other set has come first in the
+        order; they take their places but are not in `values`."""
+        own = F.ceil(F.col("n") * SIMILAR / 100)
+        least = F.when(F.col("far"), own).otherwise(F.greatest(F.lit(1), F.ceil((9 * F.col("d") - F.col("n") - sign * F.col("base")) / 18)))
+        places = F.greatest(F.lit(0), F.size("values") - least + 1).cast("int")
+        about = F.struct(F.col("a").alias("id"), "group", "n", "d", "values").alias(name)
+        return sets.select("b", "far", "outside", about, F.explode(F.slice("values", F.lit(1), places)).alias("value"))
+
+    x, y = side("x", 1).filter("outside").drop("outside"), side("y", -1).drop("outside")
+    needed = 9 * (F.col("x.d") + F.col("y.d")) - F.col("x.n") - F.col("y.n")
+    possible = 18 * F.least(F.size("x.values"), F.size("y.values")) >= needed
+    exact = 18 * F.size(F.array_intersect("x.values", "y.values")) >= needed
+    pairs = x.join(y, ["b", "far", "value"]).filter((F.col("x.group") != F.col("y.group")) & possible & exact)
+    return pairs.select(F.least("x.id", "y.id").alias("src"), F.greatest("x.id", "y.id").alias("dst")).distinct()
+
+
 def label_rows(sketches: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """Give every row the smallest doc_id of its group."""
     grouped = classes.select("set_id", "first").join(groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")

@@ -109,23 +109,48 @@ def test_reply_trees_give_each_branch_and_its_texts_back(spark):
         chat_format.format_trees(circle)
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
-    known = [(i, t) for i, t, _ in rows if i is not None]
-    sets = [set(zip(w, w[1:])) if len(w) > 1 else set(map(tuple, [w] if w else [])) for w in ((t or "").lower().split() for _, t in known)]
-    root = {i: i for i, _ in known}
-    for _ in range(len(known)):
+def smallest_reachable(texts: dict[int, str | None]) -> dict[int, int]:
+    """The smallest id that links between similar sets of word pairs lead to, from all pairs."""
+    split = {i: (t or "").lower().split() for i, t in texts.items()}
+    sets = {i: set(zip(w, w[1:])) if len(w) > 1 else set(map(tuple, [w] if w else [])) for i, w in split.items()}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and a and 100 * len(a & b) >= 80 * len(a | b)]
+    root, before = {i: i for i in texts}, None
+    while root != before:
         before = dict(root)
-        for (i, _), a in zip(known, sets):
-            for (j, _), b in zip(known, sets):
-                if a and 100 * len(a & b) >= 80 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
-        if root == before:
-            break
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    return root
+
+
+def test_near_duplicates_equal_all_pairs(docs, rows):
+    root = smallest_reachable({i: t for i, t, _ in rows if i is not None})
     groups = near_duplicates.near_duplicate_groups(docs)
     assert {(r.doc_id, r.component_id) for r in groups.filter("doc_id is not null").collect()} == set(root.items())
     kept = near_duplicates.keep_one_per_group(docs)
-    wordless = sum(not s for s in sets)
-    assert kept.columns == docs.columns and kept.count() == len({root[i] for (i, _), s in zip(known, sets) if s}) + wordless
+    texts = {i: t for i, t, _ in rows}
+    assert kept.columns == docs.columns
+    assert kept.count() == len({r for i, r in root.items() if (texts[i] or "").split()}) + sum(not (t or "").split() for _, t, _ in rows)
+
+
+@pytest.mark.parametrize("size", [40, 150])
+def test_copies_far_from_the_common_text_are_linked_with_each_other(spark, size):
+    rng = random.Random(size)
+
+    def changed(text: str, times: int) -> str:
+        words = text.split()
+        for at in rng.sample(range(size), times):
+            words[at] = f"new{rng.randrange(10**6)}"
+        return " ".join(words)
+
+    common = made_up_text(rng, size)
+    texts = [changed(common, rng.randrange(size // 30 + 1)) for _ in range(60)]
+    far = [changed(common, rng.randrange(size // 12, size // 4)) for _ in range(40)]
+    texts += far + [changed(t, size // 50 + 1) for t in far[:25]]
+    root = smallest_reachable(dict(enumerate(texts)))
+    assert 20 < len(set(root.values())) < 60
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(table)
+    assert {r.doc_id: r.component_id for r in found.collect()} == root
 
 
 def test_contamination_equals_a_plain_search(spark, docs, rows):
