@@ -11,7 +11,12 @@ from tapline.operators.basic import any_null
 
 
 class QualityGateError(ValueError):
-    """Raised when a table fails a gate; later layers must not be written."""
+    """Raised when a table fails a gate; later layers must not be written. `rows` is the number
+    of rows at fault."""
+
+    def __init__(self, message: str, rows: int = 0):
+        super().__init__(message)
+        self.rows = rows
 
 
 def require_non_empty(df: DataFrame, label: str) -> DataFrame:
@@ -42,5 +47,5 @@ def require_not_null(df: DataFrame, cols: Sequence[str], label: str) -> DataFram
     neither repaired nor filtered."""
     invalid = null_counts(df, cols).first()["invalid_rows"]
     if invalid:
-        raise QualityGateError(f"Found {invalid} rows with a null in {', '.join(cols)} in {label}")
+        raise QualityGateError(f"Found {invalid} rows with a null in {', '.join(cols)} in {label}", invalid)
     return df

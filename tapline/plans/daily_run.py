@@ -13,11 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapline.operators.quality import null_counts
+from tapline.operators.quality import QualityGateError
 from tapline.plans.bronze import land_responses, read_landing
 from tapline.plans.gold import write_gold
-from tapline.plans.silver import read_silver, write_silver
-from tapline.schemas import REQUIRED_FIELDS
+from tapline.plans.silver import read_silver, validate_silver, write_silver
 from tapline.session import work_dir
 from tapline.sources.tables import read_input
 
@@ -67,9 +66,11 @@ def run_chain(spark: SparkSession, responses: DataFrame, layers: LayerPaths, scr
         return report
     if not stage("silver", lambda: write_silver(spark, read_landing(spark, layers.landing), layers.silver).count()):
         return report
-    counts = null_counts(read_silver(spark, layers.silver), REQUIRED_FIELDS).first()
-    if counts["invalid_rows"]:
-        report.append(("validation", "failed", counts["invalid_rows"]))
+    try:
+        validate_silver(read_silver(spark, layers.silver), layers.silver)
+    except QualityGateError as exc:
+        log.error("stage validation failed: %s", exc)
+        report.append(("validation", "failed", exc.rows))
         return report
     report.append(("validation", "ok", 0))
     stage("gold", lambda: write_gold(spark, read_silver(spark, layers.silver), layers.gold).count())

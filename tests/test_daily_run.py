@@ -31,7 +31,7 @@ def record(i, city="Springfield"):
             "latitude": "1.5", "longitude": "2.5"}
 
 
-def test_validation_failure_keeps_gold(spark):
+def test_validation_failure_keeps_gold(spark, caplog):
     root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     layers = LayerPaths(f"{root}/layers")
     good = run_chain(spark, page(spark, [record(1), record(2)]), layers, f"{root}/s1")
@@ -41,6 +41,7 @@ def test_validation_failure_keeps_gold(spark):
     assert again == good
     bad = run_chain(spark, page(spark, [record(3), record(4, city=None)]), layers, f"{root}/s3")
     assert bad == [("bronze", "ok", 2), ("silver", "ok", 2), ("validation", "failed", 1)]
+    assert "Found 1 rows with a null" in caplog.text and layers.silver in caplog.text
     assert sorted(r.id for r in read_silver(spark, layers.silver).collect()) == ["id-3", "id-4"]
     assert canonical(read_gold(spark, layers.gold).toPandas()) == gold_before
 
