@@ -1,6 +1,7 @@
 """Command line for scheduled runs (for example through spark-submit).
 
     python -m tapline daily-run --responses <api log> --root <layer folder> --scratch <run folder>
+    python -m tapline daily-run --base-url <API endpoint> --pages <n> --root <layer folder> --scratch <run folder>
     python -m tapline report <name> --data <input folder> --out <output table>
 
 `daily-run` runs bronze, silver, validation and gold and exits non-zero when a stage fails.
@@ -36,7 +37,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tapline")
     commands = parser.add_subparsers(dest="command", required=True)
     daily = commands.add_parser("daily-run", help="bronze, silver, validation and gold in one application")
-    daily.add_argument("--responses", required=True, help="Parquet table of recorded API attempts")
+    source = daily.add_mutually_exclusive_group(required=True)
+    source.add_argument("--responses", help="Parquet table of recorded API attempts")
+    source.add_argument("--base-url", help="paged API endpoint to fetch from")
+    daily.add_argument("--pages", type=int, default=1, help="pages to fetch from the endpoint")
     daily.add_argument("--root", required=True, help="folder holding the landing, silver and gold tables")
     daily.add_argument("--scratch", required=True, help="a new folder for this run's intermediate files")
     report = commands.add_parser("report", help="run one report and publish its result")
@@ -47,9 +51,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("tapline-" + args.command)
     if args.command == "daily-run":
-        from tapline.plans.daily_run import LayerPaths, run_chain
+        from tapline.plans.daily_run import LayerPaths, fetch_and_run_chain, run_chain
+        from tapline.sources.http import page_urls
 
-        stages = run_chain(spark, spark.read.parquet(args.responses), LayerPaths(args.root), args.scratch)
+        layers = LayerPaths(args.root)
+        if args.base_url:
+            stages = fetch_and_run_chain(spark, page_urls(spark, args.base_url, args.pages), layers, args.scratch)
+        else:
+            stages = run_chain(spark, spark.read.parquet(args.responses), layers, args.scratch)
         for stage, status, rows in stages:
             print(f"{stage}\t{status}\t{'' if rows is None else rows}")
         return 0 if all(status == "ok" for _, status, _ in stages) and len(stages) == 4 else 1

@@ -9,15 +9,17 @@ atomically, so a rerun on the same input gives the same tables.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapline.operators.quality import QualityGateError
-from tapline.plans.bronze import land_responses, read_landing
+from tapline.plans.bronze import BronzeResult, fetch_and_land, land_responses, read_landing
 from tapline.plans.gold import write_gold
 from tapline.plans.silver import read_silver, validate_silver, write_silver
 from tapline.session import work_dir
+from tapline.sources.http import Transport
 from tapline.sources.tables import read_input
 
 STAGES = ("bronze", "silver", "validation", "gold")
@@ -45,7 +47,17 @@ class LayerPaths:
 
 
 def run_chain(spark: SparkSession, responses: DataFrame, layers: LayerPaths, scratch: str) -> list[tuple[str, str, int | None]]:
-    """Run the four stages over `responses`; return (stage, status, rows) per stage reached.
+    """Run the four stages over recorded `responses`; see `run_stages` for the report."""
+    return run_stages(spark, lambda: land_responses(spark, responses, layers.landing, scratch), layers)
+
+
+def fetch_and_run_chain(spark: SparkSession, pages: DataFrame, layers: LayerPaths, scratch: str, transport: Transport | None = None) -> list[tuple[str, str, int | None]]:
+    """Fetch `pages` (url, page, per_page), then run the four stages over the answers."""
+    return run_stages(spark, lambda: fetch_and_land(spark, pages, layers.landing, scratch, transport), layers)
+
+
+def run_stages(spark: SparkSession, land: Callable[[], BronzeResult], layers: LayerPaths) -> list[tuple[str, str, int | None]]:
+    """Land records with `land` and carry them to gold; (stage, status, rows) per stage reached.
 
     rows is the records landed, silver rows written, invalid rows found, or gold groups
     written; a stage that raised reports no row count.
@@ -62,7 +74,7 @@ def run_chain(spark: SparkSession, responses: DataFrame, layers: LayerPaths, scr
         report.append((name, "ok", rows))
         return True
 
-    if not stage("bronze", lambda: land_responses(spark, responses, layers.landing, scratch).landed.count()):
+    if not stage("bronze", lambda: land().landed.count()):
         return report
     if not stage("silver", lambda: write_silver(spark, read_landing(spark, layers.landing), layers.silver).count()):
         return report

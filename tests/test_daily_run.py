@@ -9,9 +9,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tapline.plans.daily_run import LayerPaths, run_chain
+from tapline.plans.daily_run import LayerPaths, fetch_and_run_chain, run_chain
 from tapline.plans.gold import read_gold
 from tapline.plans.silver import read_silver
+from tapline.sources.http import page_urls
 from tests.compare import canonical
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -58,3 +59,15 @@ def test_outage_stops_at_bronze(spark):
     failed = page(spark, []).withColumn("status", F.lit(429))
     report = run_chain(spark, failed, LayerPaths(f"{root}/layers"), f"{root}/s")
     assert report == [("bronze", "failed", None)]
+
+
+def test_chain_fetches_its_pages(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
+    body = json.dumps([record(1), record(2)])
+
+    def transport(url, timeout_s):
+        return 200, "application/json", body
+
+    pages = page_urls(spark, "https://directory.example/breweries", 2, partitions=1)
+    report = fetch_and_run_chain(spark, pages, LayerPaths(f"{root}/layers"), f"{root}/s", transport)
+    assert report == [("bronze", "ok", 4), ("silver", "ok", 4), ("validation", "ok", 0), ("gold", "ok", 1)]
