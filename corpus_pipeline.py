@@ -17,6 +17,8 @@ from tapline.llm import decontamination, near_duplicates, personal_data, sentenc
 from tapline.llm.token_counts import read_model
 from tapline.session import build_session, work_dir
 
+DUPLICATE_WIDTH = 5  # words in the sequences by which near duplicates are found
+
 
 def free_name(docs: DataFrame, name: str) -> str:
     """A column name that `docs` does not have yet."""
@@ -36,7 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id. Documents
     without words are in no group and all stay."""
-    return near_duplicates.keep_one_per_group(docs)
+    return near_duplicates.keep_one_per_group(docs, width=DUPLICATE_WIDTH)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Groups of near-duplicate texts, by bottom-k sketches and exact Jaccard similarity.
 
-One hash function turns a text into a set of numbers, one for each distinct pair of adjacent
+One hash function turns a text into a set of numbers, one for each distinct sequence of adjacent
 words; the smallest of them are its sketch. Texts with equal sets are one class from the start.
 Inverted lists over keys made of retained values bring similar classes together, the similarity
 estimated from the union of two sketches discards chance meetings, and the full texts confirm
@@ -43,7 +43,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(text: str, width: int = 2) -> np.ndarray:
+def shingle_set(text: str, width: int) -> np.ndarray:
     """The sorted hashes of a text's distinct word sequences of `width`. Words are runs of
     anything but ASCII white space, A to Z in lower case; a shorter text is one sequence."""
     words = text.encode("utf-8", "replace").lower().split()
@@ -78,13 +78,13 @@ def alike(a: str, b: str) -> Column:
     return sizes & (equal >= EQUAL_BINS)
 
 
-def sketch_texts(docs: DataFrame, text: str, key: str) -> DataFrame:
+def sketch_texts(docs: DataFrame, text: str, key: str, width: int) -> DataFrame:
     """Per row: doc_id, text_hash, the size of its set (n_shingles), a 128-bit id of the set, the
     sketch and the fingerprint (f0, f1). Without words the size is 0 and the id null."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py() or "") for t in batch.column(2)]
+            sets = [shingle_set(t.as_py() or "", width) for t in batch.column(2)]
             ids = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             sizes, low = [len(s) for s in sets], [s[:SKETCH].tobytes() for s in sets]
             prints = np.array([fingerprint(s) for s in sets], np.int64).reshape(-1, 2)
@@ -147,12 +147,12 @@ def likely(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 @lru_cache(256)
-def cached_set(text: str) -> np.ndarray:
-    return shingle_set(text)
+def cached_set(text: str, width: int) -> np.ndarray:
+    return shingle_set(text, width)
 
 
-def similar(a: str, b: str) -> bool:
-    x, y = cached_set(a), cached_set(b)
+def similar(a: str, b: str, width: int) -> bool:
+    x, y = cached_set(a, width), cached_set(b, width)
     shared = len(np.intersect1d(x, y, assume_unique=True))
     return 100 * shared >= SIMILAR * (len(x) + len(y) - shared)
 
@@ -170,12 +170,12 @@ def keep_pairs(pairs: DataFrame, values: DataFrame, value: str, holds) -> DataFr
     return both.mapInArrow(check, "a binary, b binary")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The pairs of classes whose full shingle sets are similar."""
     as_sketch = lambda x: np.frombuffer(x, np.uint64)
     close = keep_pairs(pairs, classes, "sketch", lambda x, y: likely(as_sketch(x), as_sketch(y)))
     close = stored(close, "close")
-    return keep_pairs(close, class_texts(close, classes, docs), "text", similar)
+    return keep_pairs(close, class_texts(close, classes, docs), "text", lambda x, y: similar(x, y, width))
 
 
 def class_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -187,16 +187,16 @@ def class_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFr
     return stored(texts.groupBy("set_id").agg(F.first(docs["text"]).alias("text")), "texts")
 
 
-def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 2) -> DataFrame:
     """doc_id, n_shingles, component_id and set_id for every row of `docs`.
 
-    Texts are linked if their sets of two-word sequences have a Jaccard similarity of 0.8 or
-    more; component_id is the smallest doc_id that links lead to. A text without words is
+    Texts are linked if their sets of sequences of `width` words have a Jaccard similarity of 0.8
+    or more; component_id is the smallest doc_id that links lead to. A text without words is
     linked with nothing. A null doc_id counts as larger than any other, so component_id is null
     only where a whole group has none. Repeated rows belong to the same group.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    sketches = stored(sketch_texts(docs, "text", "doc_id"), "sketches")
+    sketches = stored(sketch_texts(docs, "text", "doc_id", width), "sketches")
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     classes = sketches.filter("n_shingles > 0").groupBy("set_id")
     classes = stored(classes.agg(
@@ -207,10 +207,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     links, groups = None, None
     for centres in CENTRES:
         pairs = open_pairs(members, groups, centres)
-        found = stored(confirmed(pairs, classes, docs).toDF("src", "dst"), "links")
+        found = stored(confirmed(pairs, classes, docs, width).toDF("src", "dst"), "links")
         links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links), "groups")
-    rest = stored(links_by_difference(members, groups, classes, docs), "links")
+    rest = stored(links_by_difference(members, groups, classes, docs, width), "links")
     if not rest.isEmpty():
         groups = stored(connected_components(links.unionByName(rest)), "groups")
     return label_rows(sketches, classes, groups)
@@ -254,7 +254,7 @@ def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int) -> Da
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def differences(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """For pairs of a set (a) and its centre (b): a, b, far, n, base and delta.
 
     Two similar sets differ by 0.2 at most in their similarity to a third one. So sets with a
@@ -268,7 +268,7 @@ def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for a, b, text, centre in zip(*(c.to_pylist() for c in batch.columns)):
-                own, other = shingle_set(text), cached_set(centre)
+                own, other = shingle_set(text, width), cached_set(centre, width)
                 delta = np.setxor1d(own, other, assume_unique=True)
                 union = (len(own) + len(other) + len(delta)) / 2
                 share = 1 - len(delta) / union
@@ -285,7 +285,7 @@ def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text", "centre").mapInArrow(compare, "a binary, b binary, far boolean, n long, base long, delta array<long>")
 
 
-def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """src and dst: all similar pairs that share a list and lie in different groups.
 
     Each list has one centre, and members of all lists with the same centre are joined at once.
@@ -304,7 +304,7 @@ def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFram
     outside = F.col("group") != F.col("centre.group")
     described = open_.groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).agg(F.first("group").alias("group"), F.first(outside).alias("outside"))
     described = stored(described, "described")
-    found = stored(differences(described.select("a", "b"), class_texts(described, classes, docs)), "differences")
+    found = stored(differences(described.select("a", "b"), class_texts(described, classes, docs), width), "differences")
 
     values = found.select("a", "b", "far", F.explode("delta").alias("value"))
     times = values.groupBy("b", "far", "value").agg(F.count("*").alias("times")).filter("times > 1")
@@ -341,10 +341,11 @@ def label_rows(sketches: DataFrame, classes: DataFrame, groups: DataFrame) -> Da
     return rows.select("doc_id", "text_hash", "n_shingles", own.alias("component_id"), "component")
 
 
-def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows of `docs`, one for each group of near duplicates: that with the smallest id.
+def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 2) -> DataFrame:
+    """The rows of `docs`, one for each group of near duplicates: that with the smallest id. Texts
+    are compared by their sequences of `width` words; longer ones spare texts with scattered changes.
     Of repeated rows one stays. Texts without words are in no group, and all of them stay."""
-    groups = near_duplicate_groups(docs, text, key).filter(F.col("component").isNotNull())
+    groups = near_duplicate_groups(docs, text, key, width).filter(F.col("component").isNotNull())
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     chosen = groups.groupBy("component").agg(F.min(first).alias("first")).select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
@@ -357,6 +358,6 @@ def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id")
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
-    groups = near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    groups = near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=2)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))

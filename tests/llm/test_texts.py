@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tapline.llm import chat_format, decontamination, language_id, near_duplicates, personal_data, repeated_passages, toxicity, vector_search
 from tapline.llm.sentencepiece_codec import Codec, encode_texts
 from tapline.llm.token_counts import count_tokens, read_model
@@ -153,6 +154,16 @@ def test_copies_far_from_the_common_text_are_linked_with_each_other(spark, size)
     assert {r.doc_id: r.component_id for r in found.collect()} == root
 
 
+def test_corpus_keeps_texts_with_scattered_changes(spark):
+    words = [f"word{i}" for i in range(500)]
+    changed = [f"new{i}" if i % 25 == 12 else w for i, w in enumerate(words)]
+    one_changed = [*words[:250], "new", *words[251:]]
+    texts = [" ".join(t) for t in (words, changed, one_changed)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()} == {0}
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()} == {0, 1}
+
+
 def test_contamination_equals_a_plain_search(spark, docs, rows):
     items = [(1, " ".join(rows[0][1].split()[:14]).upper()), (2, rows[5][1]), (3, "one"), (4, None), (5, "!"), (None, "seven")]
     table = spark.createDataFrame(items, "item_id long, text string")
