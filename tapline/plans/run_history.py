@@ -374,49 +374,99 @@ def stale_dags(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXTRACT_
     return out.select("dag_id", "schedule_interval", "last_queued_at", "last_parsed_time")
 
 
-# Interval lengths of the schedule presets and hour-step cron lines the scheduler uses.
+# Schedule presets that count from a pipeline's first run, in seconds, and those that follow the calendar.
 PRESET_SECONDS = {"@hourly": 3600, "@daily": 86400, "@weekly": 7 * 86400}
-_HOUR_STEP_CRON = r"^0 \*/([0-9]+) \* \* \*$"
-
-
-def schedule_seconds(schedule_interval: Column) -> Column:
-    """Seconds between scheduled runs for a JSON-encoded schedule, or null when the
-    schedule is manual ('null') or not a fixed step."""
-    text = F.get_json_object(F.concat(F.lit('{"s":'), schedule_interval, F.lit("}")), "$.s")
-    preset = F.create_map(*[x for k, v in PRESET_SECONDS.items() for x in (F.lit(k), F.lit(v))])[text]
-    hours = F.regexp_extract(text, _HOUR_STEP_CRON, 1)
-    return F.coalesce(preset, F.when(hours != "", hours.cast("long") * 3600))
+CALENDAR_PRESETS = {"@monthly": "0 0 1 * *", "@quarterly": "0 0 1 1,4,7,10 *", "@yearly": "0 0 1 1 *"}
+MONTHS = {name: str(i + 1) for i, name in enumerate("jan feb mar apr may jun jul aug sep oct nov dec".split())}
+WEEKDAYS = {"-sun": "-7"} | {name: str(i) for i, name in enumerate("sun mon tue wed thu fri sat".split())}
+_CRON_ITEM = r"^(?:\*|([0-9]{1,4})(?:-([0-9]{1,4}))?)(?:/([0-9]{1,4}))?$"
+
+
+def _lookup(values: dict, key: Column) -> Column:
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[key]
+
+
+def cron_values(field: Column, lowest: int, highest: int, names: dict[str, str] | None = None) -> Column:
+    """The sorted numbers that one field of a cron line allows, or null if it cannot be read."""
+    field = F.lower(field)
+    for name, number in (names or {}).items():
+        field = F.regexp_replace(field, rf"{name}\b" if name[0] == "-" else rf"\b{name}\b", number)
+
+    def numbers(item: Column) -> Column:
+        first, last, step = (F.regexp_extract(item, _CRON_ITEM, i).try_cast("int") for i in (1, 2, 3))
+        # A single number with a step counts on to the end of the range.
+        end = F.coalesce(last, F.when(first.isNull() | step.isNotNull(), highest).otherwise(first))
+        start, step = F.coalesce(first, F.lit(lowest)), F.coalesce(step, F.lit(1))
+        valid = item.rlike(_CRON_ITEM) & (start >= lowest) & (start <= end) & (end <= highest) & (step > 0)
+        return F.when(valid, F.sequence(start, F.greatest(start, end), F.greatest(step, F.lit(1))))
+
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(F.split(field, ","), numbers))))
+
+
+def read_schedules(dags: DataFrame) -> DataFrame:
+    """`dags` with what its JSON-encoded schedules say: step_s, the seconds of a fixed step, or
+    minutes (of the day), days, months and weekdays (0 is Sunday) of a calendar schedule. All are
+    null for a schedule that cannot be read."""
+    text = F.get_json_object(F.concat(F.lit('{"s":'), F.col("schedule_interval"), F.lit("}")), "$.s")
+    fields = F.split(F.trim(F.regexp_replace(F.coalesce(_lookup(CALENDAR_PRESETS, text), text), r"\s+", " ")), " ")
+    field = lambda i: F.get("fields", F.lit(i))
+    of_day = F.flatten(F.transform("hours", lambda h: F.transform("minutes", lambda m: h * 60 + m)))
+    read = dags.withColumns({"step_s": _lookup(PRESET_SECONDS, text), "fields": F.when(F.size(fields) == 5, fields)}).withColumns({
+        "minutes": cron_values(field(0), 0, 59),
+        "hours": cron_values(field(1), 0, 23),
+        "days": cron_values(field(2), 1, 31),
+        "months": cron_values(field(3), 1, 12, MONTHS),
+        "weekdays": F.array_distinct(F.transform(cron_values(field(4), 0, 7, WEEKDAYS), lambda d: d % 7)),
+    })
+    parts = ("minutes", "hours", "days", "months", "weekdays")
+    readable = F.forall(F.array(*[F.col(c).isNotNull() for c in parts]), lambda known: known)
+    return read.withColumn("minutes", F.when(readable, of_day)).drop("fields", "hours")
+
+
+def calendar_intervals(pipelines: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The intervals between neighbouring due times of calendar schedules, from first_run on."""
+    on_day, on_weekday = (lambda d: F.array_contains("days", F.dayofmonth(d))), (lambda d: F.array_contains("weekdays", F.dayofweek(d) - 1))
+    # Days of the month and weekdays add up if both are restricted.
+    either = (F.size("days") < 31) & (F.size("weekdays") < 7)
+    due = lambda d: F.array_contains("months", F.month(d)) & F.when(either, on_day(d) | on_weekday(d)).otherwise(on_day(d) & on_weekday(d))
+    all_days = F.sequence(utc_date("first_run"), F.lit(as_of.astimezone(UTC).date()), F.expr("interval 1 day"))
+    dated = pipelines.filter("minutes is not null").filter(F.col("first_run") <= _ts(as_of)).withColumn("dates", F.filter(all_days, due))
+    at = lambda date, minute: F.timestamp_seconds(F.unix_date(date).cast("long") * 86400 + minute * 60)
+    each_day = dated.select("*", F.posexplode("dates").alias("place", "date")).withColumn("before", F.get("dates", F.col("place") - 1)).drop("dates", "place")
+    each = each_day.select("*", F.posexplode("minutes").alias("place", "minute"))
+    previous = F.when(F.col("place") > 0, at(F.col("date"), F.get("minutes", F.col("place") - 1))).otherwise(at(F.col("before"), F.element_at("minutes", -1)))
+    ends = each.select("dag_id", "schedule_interval", "first_run", previous.alias("previous"), at(F.col("date"), F.col("minute")).alias("interval_end"))
+    ends = ends.filter((F.col("interval_end") > F.col("first_run")) & (F.col("interval_end") <= _ts(as_of)))
+    return ends.select("dag_id", "schedule_interval", F.greatest("previous", "first_run").alias("interval_start"), "interval_end")
 
 
 def missing_scheduled_runs(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXTRACT_TIME) -> DataFrame:
-    """Scheduled intervals without any run.
+    """Scheduled intervals without any run, and schedules that cannot be checked.
 
-    Each pipeline with a fixed-step schedule is expected to run at every step from its first
-    scheduled run up to the last interval that ended by `as_of`. An interval counts as
-    covered by a run of any type (scheduled, backfill or manual) with that execution date.
+    A pipeline is due at its first scheduled run and from then on whenever its schedule says: at
+    fixed steps, on calendar dates or by a five-field cron line, in UTC. Each interval between
+    two due times that ended by `as_of` is covered by a run of any type with its start as
+    execution date. Any other schedule gives one row without an interval and with checked =
+    false. Pipelines without a schedule or without a scheduled run give no row.
     """
     runs = runs_table(spark, data_dir)
     first = runs.filter(F.col("run_type") == "scheduled").groupBy("dag_id").agg(F.min("execution_date").alias("first_run"))
-    dags = dags_table(spark, data_dir).select(
-        "dag_id", "schedule_interval", "is_paused", "is_active", schedule_seconds(F.col("schedule_interval")).alias("step_s")
-    ).filter(F.col("step_s").isNotNull())
+    dags = dags_table(spark, data_dir).select("dag_id", "schedule_interval").filter(F.trim("schedule_interval") != "null")
+    pipelines = read_schedules(dags).join(first.filter("first_run is not null"), "dag_id")
+
     step = F.make_dt_interval(secs=F.col("step_s"))
     last_start = F.timestamp_seconds(F.unix_seconds(_ts(as_of)) - F.col("step_s"))
-    expected = (
-        dags.join(first, "dag_id")
-        .filter(F.col("first_run") <= last_start)
-        .select(
-            "dag_id", "schedule_interval", "is_paused", "is_active", "step_s",
-            F.explode(F.sequence("first_run", last_start, step)).alias("interval_start"),
-        )
+    starts = pipelines.filter(F.col("first_run") <= last_start).select(
+        "dag_id", "schedule_interval", "step_s", F.explode(F.sequence("first_run", last_start, step)).alias("interval_start")
     )
+    fixed = starts.select("dag_id", "schedule_interval", "interval_start", (F.col("interval_start") + step).alias("interval_end"))
     seen = runs.select("dag_id", F.col("execution_date").alias("interval_start"))
-    missing = expected.join(seen, ["dag_id", "interval_start"], "left_anti")
-    return missing.select(
-        "dag_id", "schedule_interval", "interval_start",
-        F.timestamp_seconds(F.unix_seconds("interval_start") + F.col("step_s")).alias("interval_end"),
-        "is_paused", "is_active",
-    )
+    missing = fixed.unionByName(calendar_intervals(pipelines, as_of)).join(seen, ["dag_id", "interval_start"], "left_anti")
+    columns = ("dag_id", "schedule_interval", "interval_start", "interval_end")
+    unread = pipelines.filter("step_s is null and minutes is null").select("dag_id", "schedule_interval")
+    no_time = F.lit(None).cast("timestamp")
+    unread = unread.withColumns({"interval_start": no_time, "interval_end": no_time, "checked": F.lit(False)})
+    return missing.select(*columns, F.lit(True).alias("checked")).unionByName(unread)
 
 
 def schedule_delay_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,6 +193,42 @@ def test_missing_runs_match_brute_force(spark, odd_dir):
     assert got == want
 
 
+def test_missing_runs_of_calendar_and_cron_schedules(spark, tmp_path):
+    import datetime as dt
+    import json as js
+
+    start, as_of = dt.datetime(2024, 11, 30, 1, 15, 7), dt.datetime(2025, 7, 1, 6, 0)
+    day = lambda t: t.isoweekday() % 7
+    midnight = lambda t: t.hour == t.minute == 0
+    rules = {
+        "@monthly": lambda t: midnight(t) and t.day == 1,
+        "@quarterly": lambda t: midnight(t) and t.day == 1 and t.month % 3 == 1,
+        "@yearly": lambda t: midnight(t) and t.day == t.month == 1,
+        "30 2 * * *": lambda t: (t.hour, t.minute) == (2, 30),
+        "0 */6 * * *": lambda t: t.minute == 0 and t.hour % 6 == 0,
+        "5,50/5 8-10 1,15 * MON": lambda t: t.minute in (5, 50, 55) and 8 <= t.hour <= 10 and (t.day in (1, 15) or day(t) == 1),
+        " 0  12 * jan-mar 5-7 ": lambda t: (t.hour, t.minute) == (12, 0) and t.month <= 3 and day(t) in (5, 6, 0),
+        "0 0 */10 * 1-5": lambda t: midnight(t) and (t.day % 10 == 1 or 1 <= day(t) <= 5),
+        "0 0 31 2 *": lambda t: False,
+    }
+    unread = ["@once", "60 * * * *", "0 0 * *", "0 0 9-3 * *", "*/0 * * * *", "0 0 0 * *", "x * * * *", {"days": 2}]
+    stored = [js.dumps(x) for x in [*rules, *unread]] + ["@daily", "null", None]
+    dags = [(f"p{i}", text) for i, text in enumerate(stored)]
+    runs = [(name, "scheduled", start) for name, _ in dags] + [("p3", "manual", dt.datetime(2025, 1, 5, 2, 30))]
+    utc = lambda t: t.replace(tzinfo=dt.timezone.utc)
+    spark.createDataFrame(dags, "dag_id string, schedule_interval string").write.parquet(f"{tmp_path}/dag.parquet")
+    stamped = [(name, kind, utc(t)) for name, kind, t in runs]
+    spark.createDataFrame(stamped, "dag_id string, run_type string, execution_date timestamp").write.parquet(f"{tmp_path}/dag_run.parquet")
+
+    want = {(f"p{i}", None, None, False) for i in range(len(rules), len(rules) + len(unread) + 1)}
+    minutes = [dt.datetime(2024, 11, 30) + dt.timedelta(minutes=i) for i in range(214 * 1440)]
+    for i, rule in enumerate(rules.values()):
+        due = [start] + [t for t in minutes if start < t <= as_of and rule(t)]
+        want |= {(f"p{i}", a, b, True) for a, b in zip(due, due[1:]) if (f"p{i}", a) not in {(n, t) for n, _, t in runs}}
+    found = run_history.missing_scheduled_runs(spark, str(tmp_path)).collect()
+    assert len(found) == len(want) and {(r.dag_id, r.interval_start, r.interval_end, r.checked) for r in found} == want
+
+
 def test_gold_sql_access_answers_over_gold(spark, sf_small):
     answer = gold.gold_sql_access(spark, sf_small).toPandas()
     direct = duck_views(sf_small).execute(
