@@ -18,6 +18,9 @@ from tapline.llm.token_counts import read_model
 from tapline.session import build_session, work_dir
 
 DUPLICATE_WIDTH = 5  # words in the sequences by which near duplicates are found
+# Words in the shortest benchmark item that tells of a leak. Clean documents hold shorter ones too,
+# such as the answer "yes", by chance.
+SHORTEST_ITEM = 8
 
 
 def free_name(docs: DataFrame, name: str) -> str:
@@ -42,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return decontamination.without_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that hold no passage of a benchmark item of SHORTEST_ITEM words or more."""
+    return decontamination.without_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), SHORTEST_ITEM)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,9 +108,11 @@ def verified(checked: DataFrame) -> DataFrame:
     )
 
 
-def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of `docs` (doc_id, text and any other columns) that hold no window of an item."""
-    hit = find_items(docs, items).filter("n_hit > 0").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+def without_items(docs: DataFrame, items: DataFrame, shortest: int = 1) -> DataFrame:
+    """The rows of `docs` (doc_id, text and any other columns) that hold no window of an item.
+    Windows of fewer than `shortest` words, which only items as short have, do not count."""
+    telling = items.filter(F.size(words(F.col("text"))) >= shortest)
+    hit = find_items(docs, telling).filter("n_hit > 0").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
     hit = stored(hit, "contaminated")
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & F.xxhash64("row.text").eqNullSafe(F.col("hash"))

@@ -185,6 +185,14 @@ def test_contamination_equals_a_plain_search(spark, docs, rows):
     assert decontamination.find_items(docs, table.filter("false")).filter("n_hit > 0").count() == 0
 
 
+def test_corpus_keeps_documents_that_hold_only_short_items(spark, tmp_path):
+    items = [(1, "Yes"), (2, "the river"), (3, "how many stones lie on the hill today"), (4, " ".join(WORDS * 2))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["yes, the river is open", "so how many stones lie on the hill today?", "and " + " ".join(WORDS), None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, table, str(tmp_path)).collect()} == {0, 3}
+
+
 def test_repeats_equal_a_scan_in_order(docs, rows):
     seen, want = set(), []
     order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
