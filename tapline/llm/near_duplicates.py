@@ -33,6 +33,7 @@ SIMILAR = 80  # per cent
 BINS = 32  # of the range of hashes; a fingerprint holds 4 bits of the smallest value in each
 EQUAL_BINS = 13  # similar sets agree in fewer bins once in 100 million pairs
 CENTRES = (1, 16)  # members that a list is compared with, one step after the other
+TEXT_ROWS = 500  # pairs of whole texts that are sent to Python together
 NEAR, FAR = 0.4, 0.6  # similarity to the centre from, and up to, which a set is described by it, and by itself
 
 
@@ -146,7 +147,7 @@ def likely(a: np.ndarray, b: np.ndarray) -> bool:
     return shared.mean() >= SIMILAR / 100 - 5 * math.sqrt(0.16 / len(union))
 
 
-@lru_cache(256)
+@lru_cache(32)
 def cached_set(text: str, width: int) -> np.ndarray:
     return shingle_set(text, width)
 
@@ -170,11 +171,11 @@ def keep_pairs(pairs: DataFrame, values: DataFrame, value: str, holds) -> DataFr
     return both.mapInArrow(check, "a binary, b binary")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The pairs of classes whose full shingle sets are similar."""
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, close) -> DataFrame:
+    """The pairs of classes whose full shingle sets are similar. Only those that their sketches leave
+    open (`close`) are looked at in full."""
     as_sketch = lambda x: np.frombuffer(x, np.uint64)
-    close = keep_pairs(pairs, classes, "sketch", lambda x, y: likely(as_sketch(x), as_sketch(y)))
-    close = stored(close, "close")
+    close = stored(keep_pairs(pairs, classes, "sketch", lambda x, y: close(as_sketch(x), as_sketch(y))), "close")
     return keep_pairs(close, class_texts(close, classes, docs), "text", lambda x, y: similar(x, y, width))
 
 
@@ -197,29 +198,35 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     sketches = stored(sketch_texts(docs, "text", "doc_id", width), "sketches")
+    classes = set_classes(sketches, ("sketch",))
+    groups = linked_groups(inverted_lists(classes), classes, docs, width, likely)
+    return label_rows(sketches, classes, groups)
+
+
+def set_classes(sketches: DataFrame, values: tuple[str, ...]) -> DataFrame:
+    """One row per distinct set: set_id, its first text (first), its size, fingerprint and `values`."""
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     classes = sketches.filter("n_shingles > 0").groupBy("set_id")
-    classes = stored(classes.agg(
-        F.min(first).alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "f0", "f1")]
-    ), "classes")
+    return stored(classes.agg(F.min(first).alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "f0", "f1", *values)]), "classes")
+
 
-    members = stored(shared_lists(classes), "lists")
+def linked_groups(lists: DataFrame, classes: DataFrame, docs: DataFrame, width: int, close) -> DataFrame:
+    """vertex and component: the groups that links between similar sets form, if similar sets share
+    one of `lists` (key, set_id). `close` tells from two values of `sketch` whether sets may be similar."""
+    members = stored(shared_lists(lists, classes), "lists")
     links, groups = None, None
     for centres in CENTRES:
         pairs = open_pairs(members, groups, centres)
-        found = stored(confirmed(pairs, classes, docs, width).toDF("src", "dst"), "links")
+        found = stored(confirmed(pairs, classes, docs, width, close).toDF("src", "dst"), "links", TEXT_ROWS)
         links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links), "groups")
     rest = stored(links_by_difference(members, groups, classes, docs, width), "links")
-    if not rest.isEmpty():
-        groups = stored(connected_components(links.unionByName(rest)), "groups")
-    return label_rows(sketches, classes, groups)
+    return groups if rest.isEmpty() else stored(connected_components(links.unionByName(rest)), "groups")
 
 
-def shared_lists(classes: DataFrame) -> DataFrame:
-    """The inverted lists with more than one member: key, set_id, the member's size and
-    fingerprint (m), and in how many such lists it is (lists)."""
-    lists = inverted_lists(classes)
+def shared_lists(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """The lists with more than one member: key, set_id, the member's size and fingerprint (m), and
+    in how many such lists it is (lists)."""
     counts = lists.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
     shared = stored(join_one_per_key(lists, counts, "key"), "shared")
     often = shared.groupBy("set_id").agg(F.count("*").alias("lists"))
@@ -255,7 +262,7 @@ def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int) -> Da
 
 
 def differences(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """For pairs of a set (a) and its centre (b): a, b, far, n, base and delta.
+    """For pairs of a set (a) and its centre (b): a, b, group, far, n, base and delta.
 
     Two similar sets differ by 0.2 at most in their similarity to a third one. So sets with a
     similarity of NEAR or more to the centre are described by the values that only one of the two
@@ -267,22 +274,22 @@ def differences(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for a, b, text, centre in zip(*(c.to_pylist() for c in batch.columns)):
+            for a, b, group, text, centre in zip(*(c.to_pylist() for c in batch.columns)):
                 own, other = shingle_set(text, width), cached_set(centre, width)
                 delta = np.setxor1d(own, other, assume_unique=True)
                 union = (len(own) + len(other) + len(delta)) / 2
                 share = 1 - len(delta) / union
                 if share >= NEAR:
-                    rows.append((a, b, False, len(own), len(other), delta.view(np.int64)))
+                    rows.append((a, b, group, False, len(own), len(other), delta.view(np.int64)))
                 if share <= FAR:
-                    rows.append((a, b, True, len(own), 0, own.view(np.int64)))
+                    rows.append((a, b, group, True, len(own), 0, own.view(np.int64)))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    kinds = (pa.binary(), pa.binary(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
-    schema = pa.schema(list(zip(("a", "b", "far", "n", "base", "delta"), kinds)))
+    kinds = (pa.binary(), pa.binary(), pa.binary(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+    schema = pa.schema(list(zip(("a", "b", "group", "far", "n", "base", "delta"), kinds)))
     both = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "centre"), "b")
-    return both.select("a", "b", "text", "centre").mapInArrow(compare, "a binary, b binary, far boolean, n long, base long, delta array<long>")
+    return both.select("a", "b", "group", "text", "centre").mapInArrow(compare, "a binary, b binary, group binary, far boolean, n long, base long, delta array<long>")
 
 
 def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
@@ -304,29 +311,39 @@ def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFram
     outside = F.col("group") != F.col("centre.group")
     described = open_.groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).agg(F.first("group").alias("group"), F.first(outside).alias("outside"))
     described = stored(described, "described")
-    found = stored(differences(described.select("a", "b"), class_texts(described, classes, docs), width), "differences")
-
-    values = found.select("a", "b", "far", F.explode("delta").alias("value"))
-    times = values.groupBy("b", "far", "value").agg(F.count("*").alias("times")).filter("times > 1")
-    shared = join_one_per_key(values, times, ["b", "far", "value"]).groupBy("a", "b", "far")
-    shared = shared.agg(F.array_sort(F.collect_list(F.struct("times", "value"))).alias("shared"))
-    sets = found.select("a", "b", "far", "n", "base", F.size("delta").alias("d")).join(shared, ["a", "b", "far"]).join(described, ["a", "b"])
-    sets = stored(sets.withColumn("values", F.col("shared.value")).drop("shared"), "compared")
+    texts = class_texts(described, classes, docs)
+    found = stored(differences(described.select("a", "b", "group"), texts, width), "differences", TEXT_ROWS)
+
+    # A value that only one group holds links no two groups. Of the other values, `main` is the group
+    # outside the centre's that holds each most often.
+    values = found.join(described.select("a", "b", "outside"), ["a", "b"]).select("a", "b", "group", "outside", "far", F.explode("delta").alias("value"))
+    by_group = values.groupBy("b", "far", "value", "group", "outside").agg(F.count("*").alias("n"))
+    times = by_group.groupBy("b", "far", "value").agg(
+        F.sum("n").alias("times"), F.count("*").alias("groups"), F.max_by("group", F.when(F.col("outside"), F.col("n"))).alias("main")
+    ).filter("groups > 1").drop("groups")
+    shared = join_one_per_key(values, times, ["b", "far", "value"]).withColumn("in_main", F.col("group").eqNullSafe(F.col("main")))
+    shared = shared.groupBy("a", "b", "far").agg(F.array_sort(F.collect_list(F.struct("times", "value", "in_main"))).alias("shared"))
+    sets = found.select("a", "b", "group", "far", "n", "base", F.size("delta").alias("d")).join(shared, ["a", "b", "far"])
+    sets = stored(sets.join(described.select("a", "b", "outside"), ["a", "b"]), "compared")
 
     def side(name: str, sign: int) -> DataFrame:
-        """The sets with the values to join on. Values that no other set has come first in the
-        order; they take their places but are not in `values`."""
+        """The sets with the values to join on. Values that only one group has come first in the
+        order; they take their places but are not in `shared`."""
         own = F.ceil(F.col("n") * SIMILAR / 100)
         least = F.when(F.col("far"), own).otherwise(F.greatest(F.lit(1), F.ceil((9 * F.col("d") - F.col("n") - sign * F.col("base")) / 18)))
-        places = F.greatest(F.lit(0), F.size("values") - least + 1).cast("int")
-        about = F.struct(F.col("a").alias("id"), "group", "n", "d", "values").alias(name)
-        return sets.select("b", "far", "outside", about, F.explode(F.slice("values", F.lit(1), places)).alias("value"))
-
-    x, y = side("x", 1).filter("outside").drop("outside"), side("y", -1).drop("outside")
+        places = F.greatest(F.lit(0), F.size("shared") - least + 1).cast("int")
+        about = F.struct(F.col("a").alias("id"), "group", "n", "d", F.col("shared.value").alias("values")).alias(name)
+        return sets.select("b", "far", "outside", about, F.explode(F.slice("shared", F.lit(1), places)).alias("v"))
+
+    # Members of a value's main group meet those of the centre's group only; the others meet all.
+    # So the main group, which may be large, is never joined with itself.
+    meets = F.when(F.col("v.in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    x = side("x", 1).filter("outside").select("b", "far", F.col("v.value").alias("value"), "x", F.explode(meets).alias("outside"))
+    y = side("y", -1).select("b", "far", F.col("v.value").alias("value"), "y", "outside")
     needed = 9 * (F.col("x.d") + F.col("y.d")) - F.col("x.n") - F.col("y.n")
     possible = 18 * F.least(F.size("x.values"), F.size("y.values")) >= needed
     exact = 18 * F.size(F.array_intersect("x.values", "y.values")) >= needed
-    pairs = x.join(y, ["b", "far", "value"]).filter((F.col("x.group") != F.col("y.group")) & possible & exact)
+    pairs = x.join(y, ["b", "far", "value", "outside"]).filter((F.col("x.group") != F.col("y.group")) & possible & exact)
     return pairs.select(F.least("x.id", "y.id").alias("src"), F.greatest("x.id", "y.id").alias("dst")).distinct()
 
 
