@@ -295,7 +295,8 @@ def differences(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """src and dst: all similar pairs that share a list and lie in different groups.
 
-    Each list has one centre, and members of all lists with the same centre are joined at once.
+    Lists with no more members than the centres of the last step were compared in full by then. Of
+    the others, each has one centre, and members of all lists with the same centre are joined at once.
     For sets x and y with differences dx and dy from the centre, the values that only one of them
     holds number |dx| + |dy| - 2 |dx & dy|; a ninth of |x| + |y| is the most that similar sets
     can have. One of the two is not similar to the centre, so dx and dy must overlap, by a number
@@ -306,7 +307,7 @@ def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFram
     centre = members.groupBy("key").agg(
         F.min_by(F.struct("set_id", "group"), order).alias("centre"),
         F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"),
-    ).filter("low != high and size > 2")
+    ).filter(f"low != high and size > {CENTRES[-1]}")
     open_ = join_one_per_key(members.select("key", "set_id", "group"), centre.select("key", "centre"), "key")
     outside = F.col("group") != F.col("centre.group")
     described = open_.groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).agg(F.first("group").alias("group"), F.first(outside).alias("outside"))

@@ -5,7 +5,8 @@ more parts than they have members that only one of them holds, and similar sets
 So some part of similar sets is the same, and sets with an equal part are the candidates. Each band
 of set sizes has a sketch of its own, so that a part always stands for a few members.
 
-* Sets of fewer than FULL members: as many parts as hashes. Similar sets always share one.
+* Sets of fewer than FULL members: as many parts as hashes, so each member is a part. The parts with
+  the smallest hashes do, as many as leave no room for a similar set without one of them.
 * Larger sets: PARTS parts of those members whose hash falls into a share of all hashes that halves
   from band to band, so that 96 to 192 members are left on average. Two sets with a similarity of
   exactly 0.8 then differ in every part about once in 100 billion pairs.
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.near_duplicates import fingerprint, label_rows, linked_groups, mix, set_classes, shingle_set
+from tapline.llm.near_duplicates import SIMILAR, fingerprint, label_rows, linked_groups, mix, set_classes, shingle_set
 from tapline.llm.staging import stored
 
 WIDTH = 5  # words in a sequence
@@ -44,7 +45,8 @@ def part_keys(values: np.ndarray) -> np.ndarray:
     keys = []
     for band in {band_of(len(values)), band_of(0.8 * len(values))}:
         if band == 0:
-            keys.append(values)
+            needed = -(-len(values) * SIMILAR // 100)
+            keys.append(values[: len(values) - needed + 1])
             continue
         hashes = mix(values + np.uint64(band))
         hashes = hashes[hashes >> np.uint64(65 - band) == 0] if band > 1 else hashes
