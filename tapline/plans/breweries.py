@@ -18,7 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tapline.functions.coords import valid_latitude, valid_longitude
 from tapline.functions.text import clean_text, has_text, normal_text
@@ -26,13 +26,13 @@ from tapline.functions.time import utc_date
 from tapline.operators.components import connected_components, star_edges
 from tapline.operators.ordered import POSITION, global_positions
 from tapline.operators.proximity import pairs_within
-from tapline.operators.upsert import newest_per_key, read_keyed, upsert
+from tapline.operators.skew import join_one_per_key
+from tapline.operators.upsert import BUCKET_ROWS, newest_per_key, read_keyed, replace_keys, upsert
 from tapline.plans.silver import landing_table, refine
 from tapline.schemas import LANDING_STAMPS, RAW_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
-from tapline.session import work_dir
+from tapline.session import ensure_checkpoint_dir, work_dir
 from tapline.sources.tables import is_published, publish, read_published
 
-ID_BUCKETS = 16
 NEWEST_FIRST = ("fetched_at", "landed_at")
 
 CURRENT_SCHEMA = StructType(SILVER_SCHEMA.fields + [StructField(s, TimestampType(), True) for s in LANDING_STAMPS])
@@ -53,10 +53,10 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed(spark, path, CURRENT_SCHEMA)
 
 
-def merge_current(spark: SparkSession, batch: DataFrame, path: str, buckets: int = ID_BUCKETS) -> None:
+def merge_current(spark: SparkSession, batch: DataFrame, path: str, bucket_rows: int = BUCKET_ROWS) -> None:
     """Merge landing rows into the current-state table at `path`: changed ids are updated,
     new ids inserted, and only the id buckets the batch touches are rewritten."""
-    upsert(spark, refine(batch, LANDING_STAMPS), path, "id", NEWEST_FIRST, buckets)
+    upsert(spark, refine(batch, LANDING_STAMPS), path, "id", NEWEST_FIRST, bucket_rows)
 
 
 def merged_batches(spark: SparkSession, path: str) -> set[str]:
@@ -116,7 +116,7 @@ def version_history(landing: DataFrame) -> DataFrame:
     starts = positioned.filter(is_start).drop(POSITION, "prev_id", "prev_fields", "fields")
     numbered = global_positions(starts, ("id", *NEWEST_FIRST))
     first = numbered.groupBy("id").agg(F.min(POSITION).alias("first_pos"))
-    numbered = numbered.join(first, "id").withColumn("version", (F.col(POSITION) - F.col("first_pos") + 1).cast("int"))
+    numbered = join_one_per_key(numbered, first, "id", salt_by=[POSITION]).withColumn("version", (F.col(POSITION) - F.col("first_pos") + 1).cast("int"))
     following = numbered.select(
         "id", (F.col(POSITION) - 1).alias(POSITION), F.col("fetched_at").alias("valid_to")
     )
@@ -130,14 +130,37 @@ def version_history(landing: DataFrame) -> DataFrame:
     return typed.select("id", "version", "valid_from", "valid_to", "is_current", *[c for c in SILVER_FIELDS if c != "id"])
 
 
-def merge_history(history: DataFrame, landing: DataFrame, batch: DataFrame) -> DataFrame:
-    """History after a new landing batch: ids the batch touches are rebuilt from all their
-    landed rows (the batch included), which closes their previous current version and
-    places late rows correctly; other ids keep their versions unchanged."""
+HISTORY_SCHEMA = StructType(
+    [
+        StructField("id", StringType(), True),
+        StructField("version", IntegerType(), True),
+        StructField("valid_from", TimestampType(), True),
+        StructField("valid_to", TimestampType(), True),
+        StructField("is_current", BooleanType(), True),
+    ]
+    + [f for f in SILVER_SCHEMA.fields if f.name != "id"]
+)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The published version history at `path`."""
+    return read_keyed(spark, path, HISTORY_SCHEMA)
+
+
+def merge_history(spark: SparkSession, landed: DataFrame, batch: DataFrame, path: str, bucket_rows: int = BUCKET_ROWS) -> None:
+    """Merge a landing batch into the version history published at `path` (created on first use).
+
+    `landed` holds the rows landed before the batch. Only ids in the batch are built again, from all
+    their rows: this closes their current version and gives late rows their place between older
+    ones. Their buckets are rewritten; all other ids keep their versions, and most of them their files.
+    """
     touched = batch.filter(F.col("id").isNotNull()).select("id").distinct()
-    rows = landing.join(touched, "id", "left_semi").unionByName(batch.select(*landing.columns))
-    rebuilt = version_history(rows)
-    return history.join(touched, "id", "left_anti").unionByName(rebuilt)
+    rows = join_one_per_key(landed, touched, "id", salt_by=list(NEWEST_FIRST)).select(*batch.columns).unionByName(batch)
+    versions = version_history(rows).select(*HISTORY_SCHEMA.fieldNames())
+    # Written once, as merging reads it several times.
+    staged = work_dir(spark, "versions")
+    versions.write.parquet(staged)
+    replace_keys(spark, spark.read.schema(HISTORY_SCHEMA).parquet(staged), path, "id", bucket_rows)
 
 
 # Queries over the landing table in `data_dir` -------------------------------------------
@@ -155,8 +178,14 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brewery_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned history of every brewery id in the landing."""
-    return version_history(landing_table(spark, data_dir))
+    """Versioned history of every brewery id, published from the rows landed before
+    SECOND_BATCH_FROM and then merged with the later ones."""
+    landing = landing_table(spark, data_dir)
+    later = F.col("landed_at") >= F.lit(SECOND_BATCH_FROM)
+    path = work_dir(spark, "history") + "/history"
+    merge_history(spark, landing.filter("false"), landing.filter(~later), path)
+    merge_history(spark, landing.filter(~later), landing.filter(later), path)
+    return read_history(spark, path)
 
 
 def brewery_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,10 +212,10 @@ def brewery_contact_completeness(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def brewery_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids linked, directly or through others, by equal normalised (name, city, country), which
-    may be empty but not null, equal phone digits or equal cleaned website; one row per id in a cluster of two or more."""
-    current = current_breweries(landing_table(spark, data_dir))
+def linked_places(current: DataFrame) -> DataFrame:
+    """vertex and component: current records that describe one place, linked directly or through
+    others by equal normalised (name, city, country), which may be empty but not null, equal phone
+    digits or equal cleaned website. Ids without links are left out."""
     name, city, country = normal_text("name"), normal_text("city"), normal_text("country")
     digits = F.regexp_replace("phone", r"[^0-9]", "")
     site = clean_text("website_url")
@@ -197,13 +226,55 @@ def brewery_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         site.alias("site"),
     ).checkpoint()
     edges = reduce(DataFrame.unionByName, [star_edges(keys, k) for k in ("place", "phone_digits", "site")])
-    components = connected_components(edges)
+    return connected_components(edges)
+
+
+def brewery_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breweries that are likely the same place; one row per id in a cluster of two or more."""
+    components = linked_places(current_breweries(landing_table(spark, data_dir)))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return components.join(sizes, "component").select(
+    return join_one_per_key(components, sizes, "component").select(
         F.col("vertex").alias("id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast(LongType())
     )
 
 
+def settled_breweries(landing: DataFrame) -> DataFrame:
+    """The newest record of every non-null id as in `current_breweries`, but the same whatever the
+    order of rows: of rows with equal stamps each field takes its greatest text."""
+    fields = [F.max(f).alias(f) for f in RAW_FIELDS if f != "id"]
+    settled = landing.filter(F.col("id").isNotNull()).groupBy("id", *NEWEST_FIRST).agg(*fields)
+    return latest_versions(refine(settled, LANDING_STAMPS))
+
+
+def merge_places(current: DataFrame, components: DataFrame, members_path: str) -> DataFrame:
+    """One master record per place, from current records and the components that link them.
+
+    The member fetched last survives, of several the one with the smallest id; a phone or website
+    that it lacks comes from the next member in that order. A table from every id to its master_id,
+    the smallest id of its place, is published at `members_path`.
+    """
+    linked = join_one_per_key(current, components.withColumnRenamed("vertex", "id"), "id", "left", salt_by=["id"])
+    placed = linked.withColumn("master_id", F.coalesce("component", "id")).drop("component").checkpoint()
+    publish(placed.select("id", "master_id"), members_path)
+    order = F.struct(-F.unix_micros("fetched_at"), "id")
+    first = lambda value, when: F.min_by(value, F.when(when, order))
+    contacts = ("phone", "website_url")
+    places = placed.groupBy("master_id").agg(
+        F.count("*").alias("members"),
+        F.min_by(F.struct("id", *[c for c in SILVER_FIELDS if c != "id"]), order).alias("survivor"),
+        *[first(F.col(c), has_text(c)).alias(c) for c in contacts],
+    )
+    fields = [F.col(c) if c in contacts else F.col(f"survivor.{c}").alias(c) for c in SILVER_FIELDS if c != "id"]
+    return places.select("master_id", F.col("survivor.id").alias("survivor_id"), "members", *fields)
+
+
+def brewery_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate listings merged into one master record per real place."""
+    ensure_checkpoint_dir(spark)
+    current = settled_breweries(landing_table(spark, data_dir)).checkpoint()
+    return merge_places(current, linked_places(current), work_dir(spark, "places") + "/members")
+
+
 def brewery_neighbors_100m(spark: SparkSession, data_dir: str, radius_km: float = 0.1) -> DataFrame:
     """Pairs of current breweries with valid coordinates within `radius_km` of each other."""
     current = current_breweries(landing_table(spark, data_dir)).filter(

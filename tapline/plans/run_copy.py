@@ -21,7 +21,6 @@ from tapline.session import work_dir
 from tapline.sources.jdbc import read_ranges
 from tapline.sources.tables import is_published, publish, read_input, read_published
 
-RUN_BUCKETS = 16
 EXTRACT_SEQ = "extract_seq"
 WATERMARK_SCHEMA = StructType(
     [StructField("extract", StringType(), True), StructField("high_water", TimestampType(), True), StructField("seq", LongType(), True)]
@@ -59,7 +58,7 @@ def merge_extract(spark: SparkSession, extract: DataFrame, copy_path: str, name:
     previous = marks.filter(F.col("extract") == name).select("seq").first()
     seq = previous[0] if previous else (marks.agg(F.max("seq")).first()[0] or 0) + 1
     rows = extract.select(*DAG_RUN_SCHEMA.fieldNames()).withColumn(EXTRACT_SEQ, F.lit(seq).cast("long"))
-    upsert(spark, rows, copy_path, "id", ("updated_at", EXTRACT_SEQ), RUN_BUCKETS)
+    upsert(spark, rows, copy_path, "id", ("updated_at", EXTRACT_SEQ))
     mark = extract.agg(F.max("updated_at").alias("high_water")).select(
         F.lit(name).alias("extract"), "high_water", F.lit(seq).cast("long").alias("seq")
     )

@@ -7,12 +7,14 @@ the text of a JSON number given for a string field exactly as written ("35.20",
 of a text file, tagged with its request id, and read back with the declared schema. The
 staging file separates records with the ASCII record separator (U+001E), which valid JSON
 can never contain unescaped, so pretty-printed bodies stay one record and keep their text.
-The body stands inside an array and is followed by an end mark, so text after the end of its
-own array spoils the record instead of closing it early.
+The body stands between two marks that nobody can know before the run. A body that closes the
+array around it, and opens another one for what follows, loses one of them and is unusable.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -26,7 +28,6 @@ _STAGED_SCHEMA = StructType(
     [
         StructField("request_id", LongType(), True),
         StructField("bodies", ArrayType(ArrayType(RAW_SCHEMA, True), True), True),
-        StructField("end", LongType(), True),
         StructField("_corrupt_record", StringType(), True),
     ]
 )
@@ -34,7 +35,6 @@ _KEYS_SCHEMA = StructType(
     [
         StructField("request_id", LongType(), True),
         StructField("bodies", ArrayType(ArrayType(StringType(), True), True), True),
-        StructField("end", LongType(), True),
         StructField("_corrupt_record", StringType(), True),
     ]
 )
@@ -49,11 +49,18 @@ def accepted_attempts(responses: DataFrame) -> DataFrame:
     return ok.join(newest, ["url", "request_id"], "left_semi")
 
 
+def body_mark(path: str) -> str:
+    """The JSON object that stands before and after each body staged in `path`, a new folder with
+    a random name."""
+    return f'{{"id":"{hashlib.sha256(path.encode()).hexdigest()}"}}'
+
+
 def stage_bodies(responses: DataFrame, path: str) -> None:
     """Write each response body as one staging record tagged with its request id."""
+    mark = body_mark(path)
     record = F.concat(
-        F.lit('{"request_id":'), F.col("request_id").cast("string"), F.lit(',"bodies":['),
-        F.coalesce(F.col("body"), F.lit("")), F.lit('],"end":1}'),
+        F.lit('{"request_id":'), F.col("request_id").cast("string"), F.lit(f',"bodies":[[{mark}],'),
+        F.coalesce(F.col("body"), F.lit("")), F.lit(f",[{mark}]]}}"),
     )
     responses.select(record.alias("value")).write.option("lineSep", RECORD_SEPARATOR).text(path)
 
@@ -72,8 +79,10 @@ def _read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFram
     # A fragment without a tag can only come from a separator inside a broken body; that
     # body's own record is already marked corrupt.
     staged = staged.withColumn("request_id", request_id).filter(F.col("request_id").isNotNull())
-    whole = F.col("_corrupt_record").isNull() & F.col("end").isNotNull() & (F.size("bodies") == 1)
-    return staged.select("request_id", F.when(whole, F.get("bodies", F.lit(0))).alias("records"))
+    mark = F.array(F.lit(body_mark(path)) if schema is _KEYS_SCHEMA else F.from_json(F.lit(body_mark(path)), RAW_SCHEMA))
+    whole = F.col("_corrupt_record").isNull() & (F.size("bodies") == 3)
+    whole &= F.get("bodies", F.lit(0)).eqNullSafe(mark) & F.get("bodies", F.lit(2)).eqNullSafe(mark)
+    return staged.select("request_id", F.when(whole, F.get("bodies", F.lit(1))).alias("records"))
 
 
 def is_array_of_objects(records: Column) -> Column:

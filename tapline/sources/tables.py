@@ -14,6 +14,9 @@ refresh keeps the files of untouched partitions byte for byte because the new co
 lists their folders again. Nothing is deleted; retention of old snapshots is a matter for the
 operator. Commit ids sort by time, and one writer per table is assumed.
 
+Folder names cannot tell empty text from null. Text keys are therefore written by a reversible
+code (`partition_text`), which readers undo, so filters on a key still leave out whole folders.
+
 The folder lists come from Spark's own file listing (`DataFrame.inputFiles`) and hold one
 entry per partition, so they stay small however large the table grows.
 """
@@ -25,7 +28,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,6 +50,21 @@ def read_raw_json(spark: SparkSession, path: str, schema: StructType, mode: str
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
+MARK = "="  # begins the folder text of keys that would otherwise read back as something else
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of null keys
+
+
+def partition_text(key: Column) -> Column:
+    """A text key as folder names hold it. Null stays null; empty text, the name of the null folder
+    and text that begins with the mark get a mark in front."""
+    return F.when((key == "") | (key == NULL_FOLDER) | key.startswith(MARK), F.concat(F.lit(MARK), key)).otherwise(key)
+
+
+def partition_value(text: Column) -> Column:
+    """The key that `partition_text` turned into `text`."""
+    return F.when(text.startswith(MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def _new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -107,7 +125,8 @@ def read_published(
         + [StructField(p, StringType(), True) for p in partition_by]
     )
     rows = spark.read.schema(read_schema).option("basePath", data_path).format(fmt).load([f"{data_path}/{f}" for f in folders])
-    return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    value = lambda name: partition_value(rows[name]) if name in partition_by else rows[name]
+    return rows.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 # JSON would otherwise keep milliseconds only.
@@ -125,6 +144,7 @@ def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
         out = out.hint("rebalance", *partition_by)
     if fmt == "json":
         out = out.withColumns({c: F.date_format(c, MICROSECONDS) for c, kind in df.dtypes if kind == "timestamp"})
+    out = out.withColumns({k: partition_text(F.col(k)) for k in partition_by if dict(df.dtypes)[k] == "string"})
     out.write.mode("append").partitionBy(SNAPSHOT_COL, *partition_by).format(fmt).save(f"{path}/data")
     marker = f"/{SNAPSHOT_COL}={snapshot}"
     written = _files(spark, f"{path}/data{marker}", fmt)
@@ -146,11 +166,17 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str
     _commit(df.sparkSession, path, _write_snapshot(df, path, partition_by, fmt))
 
 
-def publish_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in `df`; all other partitions keep their files."""
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """The partitions of a published table, as their folders are named."""
+    return sorted({_partition_of(f) for f in current_folders(spark, path) or []})
+
+
+def publish_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet", drop: Sequence[str] = ()) -> None:
+    """Replace only the partitions present in `df` and leave out the partition folders in `drop`;
+    all other partitions keep their files."""
     spark = df.sparkSession
     previous = current_folders(spark, path) or []
     fresh = _write_snapshot(df, path, partition_by, fmt)
-    replaced = {_partition_of(f) for f in fresh}
+    replaced = {_partition_of(f) for f in fresh}.union(drop)
     kept = [f for f in previous if _partition_of(f) not in replaced]
     _commit(spark, path, sorted(kept + fresh))

@@ -20,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from tapline.plans.silver import refine
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from tapline.plans.silver import refine
 from tapline.schemas import GOLD_KEYS, LANDING_SCHEMA, LANDING_STAMPS, PARTITION_KEY, RAW_FIELDS, SILVER_SCHEMA
+from tapline.sources.tables import partition_text, partition_value
 
 BATCH_ID = "batch_id"
 
@@ -49,6 +49,7 @@ def stream_silver(
 ) -> StreamingQuery:
     """Append typed landing rows (with landed_at) to silver, partitioned by country."""
     rows = refine(read_landing_stream(spark, source, files_per_batch), ("landed_at",))
+    rows = rows.withColumn(PARTITION_KEY, partition_text(F.col(PARTITION_KEY)))
     writer = rows.writeStream.format("parquet").partitionBy(PARTITION_KEY).outputMode("append").option("path", silver_path)
     return start_query(writer, checkpoint, once)
 
@@ -60,6 +61,7 @@ def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver written by `stream_silver`, columns in silver order plus landed_at. The sink's
     commit log limits the read to files of committed batches."""
     rows = spark.read.schema(STREAM_SILVER_SCHEMA).parquet(silver_path)
+    rows = rows.withColumn(PARTITION_KEY, partition_value(F.col(PARTITION_KEY)))
     return rows.select(*STREAM_SILVER_SCHEMA.fieldNames())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tapline.session import build_session
 
-TABLES = ("brewery_landing", "api_responses", "dag", "dag_run", "task_instance")
+TABLES = ("brewery_landing", "api_responses", "directory_listing", "dag", "dag_run", "task_instance")
 
 
 def data_root() -> str:

@@ -8,7 +8,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tapline.operators import upsert
 from tapline.plans import breweries, gold, run_copy, silver
+from tapline.sources.tables import current_folders
 from tests.compare import canonical
 
 CUT = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
@@ -48,12 +50,40 @@ def test_late_row_never_replaces_newer(spark):
 
 
 def test_history_merge_equals_full_build(spark, unambiguous_dirs):
+    """Batches by landing time hold late rows, which belong between versions published before."""
     landing = silver.landing_table(spark, unambiguous_dirs["odd"])
     late = F.col("landed_at") >= F.lit(CUT)
-    first = breweries.version_history(landing.filter(~late))
-    merged = breweries.merge_history(first, landing.filter(~late), landing.filter(late))
+    path = scratch() + "/history"
+    breweries.merge_history(spark, landing.filter("false"), landing.filter(~late), path, bucket_rows=500)
+    breweries.merge_history(spark, landing.filter(~late), landing.filter(late), path, bucket_rows=500)
     full = breweries.version_history(landing)
-    assert canonical(merged.toPandas()) == canonical(full.toPandas())
+    assert canonical(breweries.read_history(spark, path).toPandas()) == canonical(full.toPandas())
+
+
+def test_small_batch_rewrites_a_small_part(spark):
+    path = scratch() + "/table"
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("id"), F.lit(1).alias("n"))
+    upsert.upsert(spark, rows, path, "id", ("n",), bucket_rows=100)
+    before = set(current_folders(spark, path))
+    assert 40 <= len(before) <= 80
+    batch = spark.createDataFrame([("7", 2), ("new", 1), ("7", 0), (None, 5)], "id string, n int")
+    upsert.upsert(spark, batch, path, "id", ("n",), bucket_rows=100)
+    after = set(current_folders(spark, path))
+    assert len(before - after) <= 2 and len(after - before) <= 4
+    found = {r.id: r.n for r in upsert.read_keyed(spark, path, rows.schema).collect()}
+    assert len(found) == 4001 and found["7"] == 2 and found["new"] == 1 and found["8"] == 1
+
+
+def test_buckets_split_where_they_grow(spark):
+    path = scratch() + "/table"
+    for part in range(4):
+        rows = spark.range(part * 50, part * 50 + 60).select(F.col("id").cast("string").alias("id"), F.lit(part).alias("n"))
+        upsert.upsert(spark, rows, path, "id", ("n",), bucket_rows=20)
+        stored = upsert.read_keyed(spark, path, rows.schema)
+        assert stored.count() == stored.select("id").distinct().count() == part * 50 + 60
+    names = upsert.bucket_names(spark, path)
+    shares = [tuple(map(int, name.split("-"))) for name in names]
+    assert sum(1 / m for m, _ in shares) == 1 and len(set(shares)) == len(shares) > 8
 
 
 def test_run_copy_equals_source_and_is_idempotent(spark, odd_dir):

@@ -33,6 +33,24 @@ def test_partition_values_keep_their_text(spark):
     assert sorted(rows_of(back), key=str) == sorted(rows, key=str)
 
 
+def test_empty_text_null_and_marks_stay_apart(spark):
+    keys = ["", None, "Italy", "=", "=x", "==", "__HIVE_DEFAULT_PARTITION__", " "]
+    rows = [(k, "a", i) for i, k in enumerate(keys)]
+    path = table_dir()
+    publish(spark.createDataFrame(rows, SCHEMA), path, ("country",))
+    back = read_published(spark, path, SCHEMA, ("country",))
+    assert sorted(rows_of(back), key=str) == sorted(rows, key=str)
+    # A filter on the key reads the folder of that key alone.
+    for key, want in (("", 0), ("Italy", 2), ("=x", 4)):
+        found = back.filter(F.col("country") == key)
+        assert [r.n for r in found.collect()] == [want]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "country" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    publish_partitions(spark.createDataFrame([("", "new", 9)], SCHEMA), path, ("country",))
+    back = {(r.country, r.n) for r in read_published(spark, path, SCHEMA, ("country",)).collect()}
+    assert ("", 9) in back and (None, 1) in back and ("", 0) not in back
+
+
 def test_publish_replaces_whole_table(spark):
     path = table_dir()
     publish(spark.createDataFrame([("A", "x", 1), ("B", "y", 2)], SCHEMA), path, ("country",))
