@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.staging import stored
+from tapline.llm.staging import quoted, stored
 
 WINDOW = 10
 SHINGLE = 3
@@ -114,7 +114,7 @@ def without_items(docs: DataFrame, items: DataFrame, shortest: int = 1) -> DataF
     telling = items.filter(F.size(words(F.col("text"))) >= shortest)
     hit = find_items(docs, telling).filter("n_hit > 0").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
     hit = stored(hit, "contaminated")
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & F.xxhash64("row.text").eqNullSafe(F.col("hash"))
     return rows.join(hit, same, "left_anti").select("row.*")
 

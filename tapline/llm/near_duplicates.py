@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapline.llm.staging import stored
+from tapline.llm.staging import quoted, stored
 from tapline.operators.components import connected_components
 from tapline.operators.skew import join_one_per_key
 
@@ -366,7 +366,7 @@ def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id",
     groups = near_duplicate_groups(docs, text, key, width).filter(F.col("component").isNotNull())
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     chosen = groups.groupBy("component").agg(F.min(first).alias("first")).select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"))
     text_of, id_of = F.col(f"row.`{text}`"), F.col(f"row.`{key}`")
     worded = F.coalesce(text_of, F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
     kept = rows.filter(worded).join(chosen, id_of.eqNullSafe(F.col("id")) & (F.xxhash64(text_of) == F.col("hash")))

@@ -1,8 +1,8 @@
 """Personal data in texts, from patterns and a classifier trained without labels.
 
 Emails, IP addresses, card and phone numbers follow fixed patterns and always count. Further
-secrets (passwords, access keys) have no single pattern: for every other token with a digit,
-several weak labelers vote on whether it is one. Expectation-maximisation over the counts of
+secrets (passwords, access keys) have no single pattern: for every other token with a digit, and for
+whatever follows a name such as "password:", several weak labelers vote on whether it is one. Expectation-maximisation over the counts of
 all vote patterns in the corpus estimates how reliable each labeler is, and the resulting
 probabilities train a classifier on the token's form, which makes the final decision.
 """
@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.llm.staging import plain_names
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -27,6 +29,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<!\S)(?=\S{8})[^\s0-9]*[0-9]\S*")
 
+VALUE = re.compile(r"\S+")
+# A value behind the name of a secret, whatever it looks like.
+NAMED = re.compile(r"(?i)(?:pass(?:word|wort|wd)|pwd|contraseña|mot de passe|secret|token|api_?key|access_?key)\s?[:=]\s?(?=\S)")
+
 Span = tuple[str, int, int]
 
 
@@ -49,10 +55,16 @@ def emails(text: str) -> Iterator[Span]:
         at = text.find("@", free)
 
 
+def at_most_255(digits: str) -> bool:
+    """Whether a number is at most 255, with any number of leading zeros."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def base_spans(text: str) -> list[Span]:
     """Emails, IPs, cards and phones, by kind and then start; failing matches are dropped."""
     spans = list(emails(text))
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(at_most_255(p) for p in m[0].split("."))]
     for match in CARD.finditer(text):
         digits = re.sub("[ -]", "", match[0])
         if 16 <= len(digits) <= 19 and luhn(digits):
@@ -67,39 +79,47 @@ KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_", "A
 CONTEXT = ("password", "passwort", "contraseña", "passe", "key", "token", "login", "secret", "credential")
 
 
-def votes(token: str, before: str) -> tuple[int, ...]:
-    """What the labelers say of a token: 1 for a secret, 0 against it, 2 for no opinion."""
+def votes(token: str, before: str, named: bool) -> tuple[int, ...]:
+    """What the labelers say of a token: 1 for a secret, 0 against it, 2 for no opinion. `named` tells
+    that it stands behind the name of a secret."""
     body = re.split("[=:]", token)[-1]
     digits, upper = sum(c.isdigit() for c in body), sum(c.isupper() for c in body)
     letters = sum(c.isalpha() for c in body)
-    pattern = 1 if re.fullmatch(r"\w+[=:]\S{6,}", token) or re.fullmatch(r"[A-Z0-9]{16,}", token) and upper else 0
-    gazetteer = 1 if token.startswith(KEY_PREFIXES) or token.lower().startswith(SECRET_NAMES) else 2
+    pattern = 1 if named or re.fullmatch(r"\w+[=:]\S{6,}", token) or re.fullmatch(r"[A-Z0-9]{16,}", token) and upper else 0
+    gazetteer = 1 if named or token.startswith(KEY_PREFIXES) or token.lower().startswith(SECRET_NAMES) else 2
     context = 1 if any(w in before.lower() for w in CONTEXT) else 2
     mixture = 1 if digits >= 3 and letters >= 3 and len(body) >= 12 and body.isalnum() else 0
     number = 0 if not letters else 2
     return pattern, gazetteer, context, mixture, number
 
 
-def form(token: str) -> tuple[int, ...]:
+def form(token: str, named: bool) -> tuple[int, ...]:
     """Coarse features of a token's form, which the final classifier sees."""
     body = re.split("[=:]", token)[-1]
     share = sum(c.isdigit() for c in body) / max(1, len(body))
     kinds = [c.isdigit() for c in body]
     return (
         min(4, len(body) // 6), int(4 * share), int(body.isalnum()), int("=" in token or ":" in token),
-        min(3, sum(a != b for a, b in zip(kinds, kinds[1:])) // 2), int(body.isupper()),
+        min(3, sum(a != b for a, b in zip(kinds, kinds[1:])) // 2), int(body.isupper()), int(named),
     )
 
 
-def open_tokens(text: str, taken: list[Span]) -> Iterator[re.Match]:
-    """Tokens with a digit that touch no span found so far."""
+def open_tokens(text: str, taken: list[Span]) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of the tokens that may be secrets and touch no span found so far, and whether the
+    name of a secret stands before them: tokens with a digit, and all that have such a name."""
+    tokens = {m.start(): (m.end(), False) for m in TOKEN.finditer(text)}
+    for name in NAMED.finditer(text):
+        start = name.end()
+        if not any(s < start < tokens[s][0] for s in (text.rfind(" ", 0, start) + 1,) if s in tokens):
+            tokens[start] = VALUE.match(text, start).end(), True
     ranges = sorted((a, b) for _, a, b in taken)
-    i = 0
-    for match in TOKEN.finditer(text):
-        while i < len(ranges) and ranges[i][1] <= match.start():
+    i = free = 0
+    for start, (end, named) in sorted(tokens.items()):
+        while i < len(ranges) and ranges[i][1] <= start:
             i += 1
-        if i == len(ranges) or ranges[i][0] >= match.end():
-            yield match
+        if start >= free and (i == len(ranges) or ranges[i][0] >= end):
+            yield start, end, named
+            free = end
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -127,8 +147,8 @@ def learn_secrets(texts: DataFrame) -> set[tuple[int, ...]]:
             seen: dict[tuple, int] = {}
             for text in batch.column(0):
                 text = text.as_py() or ""
-                for m in open_tokens(text, base_spans(text)):
-                    key = votes(m[0], text[max(0, m.start() - 20) : m.start()]), form(m[0])
+                for start, end, named in open_tokens(text, base_spans(text)):
+                    key = votes(text[start:end], text[max(0, start - 20) : start], named), form(text[start:end], named)
                     seen[key] = seen.get(key, 0) + 1
             schema = pa.schema([("votes", pa.list_(pa.int32())), ("form", pa.list_(pa.int32())), ("n", pa.int64())])
             yield pa.RecordBatch.from_pylist([{"votes": v, "form": f, "n": n} for (v, f), n in seen.items()], schema=schema)
@@ -159,7 +179,7 @@ def classify(forms: list[tuple[int, ...]], counts: np.ndarray, secret: np.ndarra
 def find_spans(text: str, secret_forms: set[tuple[int, ...]]) -> list[Span]:
     """All spans of a text, by kind and then start, in code points with the end exclusive."""
     base = base_spans(text)
-    return base + [("secret", *m.span()) for m in open_tokens(text, base) if form(m[0]) in secret_forms]
+    return base + [("secret", a, b) for a, b, named in open_tokens(text, base) if form(text[a:b], named) in secret_forms]
 
 
 def redact(text: str, spans: list[Span]) -> str:
@@ -205,7 +225,8 @@ def redact_texts(docs: DataFrame, secret_forms: set[tuple[int, ...]], text: str
             clean = [None if t is None else redact(t, find_spans(t, secret_forms)) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at).with_type(pa.string()), pa.array(clean, pa.string()))
 
-    return docs.mapInArrow(replace, docs.schema)
+    plain = docs.toDF(*plain_names(docs.columns))
+    return plain.mapInArrow(replace, plain.schema).toDF(*docs.columns)
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.llm.staging import plain_names, quoted
 from tapline.llm.token_counts import read_model
 from tapline.llm.words import SPACE, check_borders, pre_tokens
 
+FILTER = np.uint64(44)  # bits of a key that its place in a filter leaves out
 NEVER = np.int64(2**40)  # later than any merge
 BASE = np.uint64(0x9E3779B97F4A7C15)
-CACHE_WORDS = 200_000
-LONG_WORD = 100
+CACHE_WORDS = 1_000_000  # words that a worker remembers, about 200 MB
+LONG_WORD = 30  # longer words are cut where they can be
 
 
 def merge_tree(piece: str, rank: dict[str, int]) -> tuple[str, str] | None:
@@ -43,6 +45,14 @@ def merge_tree(piece: str, rank: dict[str, int]) -> tuple[str, str] | None:
     return last
 
 
+def key_filter(keys: np.ndarray) -> np.ndarray:
+    """Which leading bits occur among keys. Most keys that are looked up occur nowhere, and a look here
+    is faster than a search."""
+    held = np.zeros(1 << (64 - int(FILTER)), bool)
+    held[keys >> FILTER] = True
+    return held
+
+
 class PieceTable:
     """The vocabulary as arrays: keys by length, merge ranks, and each piece's edge history."""
 
@@ -78,8 +88,10 @@ class PieceTable:
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int64)
 
+        self.pair_filter = key_filter(self.pair_keys.astype(np.uint64) * BASE)
+
         self.longest = max(map(len, reachable))
-        self.keys, self.ids = {}, {}
+        self.keys, self.ids, self.filters = {}, {}, {}
         for length in range(1, self.longest + 1):
             own = sorted(p for p in reachable if len(p) == length)
             codes = np.array([[ord(c) for c in p] for p in own], np.uint64).reshape(len(own), length)
@@ -88,6 +100,7 @@ class PieceTable:
                 key = key * BASE + codes[:, i] + np.uint64(1)
             by_key = np.argsort(key)
             self.keys[length], self.ids[length] = key[by_key], np.array([ids[p] for p in own], np.int64)[by_key]
+            self.filters[length] = key_filter(key)
 
     def _edges(self, ids, tree, rank, reachable, side: int) -> tuple[np.ndarray, np.ndarray]:
         """For every piece the pieces at its left or right edge while it grew, from a single
@@ -105,11 +118,13 @@ class PieceTable:
 
     def find(self, keys: np.ndarray, length: int) -> np.ndarray:
         """The id of the piece with each key, or -1."""
-        known = self.keys[length]
-        if not len(known):
-            return np.full(keys.shape, -1)
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return np.where(known[at] == keys, self.ids[length][at], -1)
+        known, found = self.keys[length], np.full(keys.shape, -1)
+        likely = np.nonzero(self.filters[length][keys >> FILTER])
+        if len(known):
+            keys = keys[likely]
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            found[likely] = np.where(known[at] == keys, self.ids[length][at], -1)
+        return found
 
     def borders_hold(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the encoder leaves the pieces `left` and `right` apart where they meet."""
@@ -118,8 +133,10 @@ class PieceTable:
         while len(open_):
             a, b = left[open_], right[open_]
             pair = self.tails[a, i] * self.size + self.heads[b, j]
-            at = np.minimum(np.searchsorted(self.pair_keys, pair), len(self.pair_keys) - 1)
-            merge = np.where(self.pair_keys[at] == pair, self.pair_ranks[at], NEVER)
+            merge = np.full(len(pair), NEVER)
+            likely = np.flatnonzero(self.pair_filter[pair.astype(np.uint64) * BASE >> FILTER])
+            at = np.minimum(np.searchsorted(self.pair_keys, pair[likely]), len(self.pair_keys) - 1)
+            merge[likely] = np.where(self.pair_keys[at] == pair[likely], self.pair_ranks[at], NEVER)
             next_a, next_b = self.tail_ranks[a, i], self.head_ranks[b, j]
             # Of equal ranks the leftmost merges first.
             falls = (merge < next_a) & (merge <= next_b) & (merge < NEVER)
@@ -129,8 +146,9 @@ class PieceTable:
             i, j, open_ = (i + left_grows)[on], (j + ~left_grows)[on], open_[on]
         return holds
 
-    def encode_equal(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of words that all have the same number of characters."""
+    def encode_equal(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of words that all have the same number of characters, in one array, and how many
+        each word has."""
         size = len(words[0])
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), size).astype(np.uint64)
         most = min(self.longest, size)
@@ -155,63 +173,96 @@ class PieceTable:
             np.maximum.at(back[:, end], word[holds], length[holds])
             last[word[holds], end] = piece[holds]
 
-        out: list[list[int]] = [[] for _ in words]
-        at, alive = np.full(len(words), size), np.arange(len(words))
+        # Follow the back-pointers of all words at once, then put each word's pieces in order.
+        steps, at, alive = [], np.full(len(words), size), np.arange(len(words))
         while len(alive):
-            for w, p in zip(alive.tolist(), last[alive, at[alive]].tolist()):
-                out[w].append(p)
+            steps.append((alive, at[alive], last[alive, at[alive]]))
             at[alive] -= back[alive, at[alive]]
             alive = alive[at[alive] > 0]
-        return [self._with_bytes(word, pieces[::-1]) for word, pieces in zip(words, out)]
-
-    def _with_bytes(self, word: str, pieces: list[int]) -> np.ndarray:
-        """Replace characters that the vocabulary lacks by their UTF-8 bytes."""
-        if self.missing not in pieces:
-            return np.array(pieces, np.int32)
-        ids, at = [], 0
-        for p in pieces:
-            if p == self.missing:
-                ids += [self.byte_ids.get(b, self.unknown_id) for b in word[at].encode()]
-            else:
-                ids.append(p)
-            at += 1 if p == self.missing else len(self.text[p])
-        return np.array(ids, np.int32)
+        word, end, piece = map(np.concatenate, zip(*steps))
+        order = np.lexsort((end, word))
+        return self._with_bytes(codes, word[order], end[order], piece[order], len(words))
+
+    def _with_bytes(self, codes: np.ndarray, word: np.ndarray, end: np.ndarray, piece: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array and how many each word has, with characters that the
+        vocabulary lacks replaced by their UTF-8 bytes."""
+        lacking = np.flatnonzero(piece == self.missing)
+        if len(lacking):
+            spelt = [[self.byte_ids.get(b, self.unknown_id) for b in chr(c).encode()] for c in codes[word[lacking], end[lacking] - 1].tolist()]
+            copies = np.ones(len(piece), np.int64)
+            copies[lacking] = [len(ids) for ids in spelt]
+            word, piece = np.repeat(word, copies), np.repeat(piece, copies)
+            piece[piece == self.missing] = [i for ids in spelt for i in ids]
+        return piece.astype(np.int32), np.bincount(word, minlength=words)
 
 
 class Codec:
-    """Encodes and decodes texts; keeps the encodings of short words that return."""
+    """Encodes and decodes texts. The ids of all words met so far lie in one array."""
 
     def __init__(self, model: bytes):
         self.table = PieceTable(model)
-        self.known: dict[str, np.ndarray] = {}
+        self.bytes = [b.replace(SPACE.encode(), b" ") for b in self.table.bytes]
+        self.pairs = {p[i : i + 2] for p in self.table.text for i in range(len(p) - 1)}
+        self.clear()
+
+    def clear(self) -> None:
+        self.row: dict[str, int] = {}
+        self.ids = np.zeros(0, np.int32)
+        self.first = np.zeros(1, np.int64)
+
+    def words(self, text: str) -> list[str]:
+        """The parts of a text that are encoded by themselves: pre-tokens, and long ones cut wherever
+        no piece holds the characters on both sides of the cut."""
+        found = pre_tokens(text)
+        if not found or max(map(len, found)) <= LONG_WORD:
+            return found
+        return [part for word in found for part in (self.cut(word) if len(word) > LONG_WORD else [word])]
+
+    def cut(self, word: str) -> list[str]:
+        as_pieces = word.replace(" ", SPACE)
+        cuts = [i for i in range(1, len(word)) if as_pieces[i - 1 : i + 1] not in self.pairs]
+        return [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)])]
+
+    def add(self, words: set[str]) -> None:
+        """Encode words that are not known yet."""
+        if len(self.row) > CACHE_WORDS:
+            self.clear()
+        by_length: dict[int, list[str]] = {}
+        for word in words.difference(self.row):
+            by_length.setdefault(len(word), []).append(word)
+        ids, sizes = [self.ids], [np.diff(self.first)]
+        for length, new in by_length.items():
+            rows = max(1, 1_000_000 // (length * self.table.longest))
+            for i in range(0, len(new), rows):
+                part = new[i : i + rows]
+                self.row.update(zip(part, range(len(self.row), len(self.row) + len(part))))
+                for found, into in zip(self.table.encode_equal([w.replace(" ", SPACE) for w in part]), (ids, sizes)):
+                    into.append(found)
+        self.ids, self.first = np.concatenate(ids), np.append(0, np.cumsum(np.concatenate(sizes)))
+
+    def encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that the library gives for all texts, without begin or end marks, in one array, and
+        where each text begins and ends there."""
+        split = [self.words(t) for t in texts]
+        self.add({w for words in split for w in words})
+        rows = np.array([self.row[w] for words in split for w in words], np.int64)
+        sizes = self.first[rows + 1] - self.first[rows]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(self.first[rows] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[np.cumsum([0, *map(len, split)])]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids that the library gives for each text, without begin or end marks."""
-        split = [pre_tokens(t) for t in texts]
-        wanted = {w for words in split for w in words}
-        if len(self.known) > CACHE_WORDS:
-            self.known = {w: self.known[w] for w in wanted if w in self.known and len(w) <= LONG_WORD}
-        new: dict[int, list[str]] = {}
-        for word in wanted - self.known.keys():
-            new.setdefault(len(word), []).append(word)
-        encoded = self.known
-        for length, words in new.items():
-            rows = max(1, 1_000_000 // (length * self.table.longest))
-            for i in range(0, len(words), rows):
-                part = words[i : i + rows]
-                encoded.update(zip(part, self.table.encode_equal([w.replace(" ", SPACE) for w in part])))
-        empty = np.zeros(0, np.int32)
-        ids = [np.concatenate([encoded[w] for w in words]) if words else empty for words in split]
-        for length, words in new.items():
-            if length > LONG_WORD:
-                for word in words:
-                    del encoded[word]
-        return ids
+        """The ids of each text."""
+        ids, ends = self.encode_flat(texts)
+        return np.split(ids, ends[1:-1]) if texts else []
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The bytes that piece ids stand for, with the space put before every text."""
+        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; byte pieces that form no valid character become U+FFFD."""
-        data = b"".join(map(self.table.bytes.__getitem__, ids.tolist()))
-        return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return self.spell(ids).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(1)
@@ -228,7 +279,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", columns: tup
     those holding U+2581, which the vocabulary cannot tell from a space. Columns of `docs` that
     are not chosen are left out.
     """
-    kept = docs.select(*columns, F.coalesce(F.col(text), F.lit("")).alias("__text"))
+    kept = docs.select(*map(quoted, columns), F.coalesce(F.col(text), F.lit(""))).toDF(*plain_names(columns), "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,15 +288,15 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", columns: tup
             for start in range(0, whole.num_rows, 2000):
                 batch = whole.slice(start, 2000)
                 texts = batch.column(batch.num_columns - 1).to_pylist()
-                ids = own.encode(texts)
-                sizes = np.array([len(x) for x in ids], np.int64)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                tokens = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
-                back = pa.array([own.decode(x) == t for x, t in zip(ids, texts)], pa.bool_())
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], tokens, pa.array(sizes), back], names=[*columns, "token_ids", "n_tokens", "round_trip"])
-
-    schema = ", ".join(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in columns)
-    return kept.mapInArrow(encode, f"{schema}, token_ids array<int>, n_tokens long, round_trip boolean")
+                ids, ends = own.encode_flat(texts)
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+                sizes = np.diff(ends)
+                back = pa.array([own.spell(ids[i:j]) == (" " + t if t else "").encode() for i, j, t in zip(ends, ends[1:], texts)], pa.bool_())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], tokens, pa.array(sizes), back], names=[*plain_names(columns), "token_ids", "n_tokens", "round_trip"])
+
+    schema = ", ".join(f"{c} {kept.schema[c].dataType.simpleString()}" for c in plain_names(columns))
+    encoded = kept.mapInArrow(encode, f"{schema}, token_ids array<int>, n_tokens long, round_trip boolean")
+    return encoded.toDF(*columns, "token_ids", "n_tokens", "round_trip")
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tapline.session import work_dir
@@ -23,3 +25,14 @@ def stored(df: DataFrame, label: str, batch_rows: int | None = None) -> DataFram
     finally:
         spark.conf.set(BATCH_ROWS, before)
     return spark.read.parquet(path)
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it back, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def plain_names(columns: Sequence[str]) -> list[str]:
+    """Stand-ins for column names while rows pass through Python, where Spark takes a dot in a name for
+    the field of a struct."""
+    return [f"c{i}" for i in range(len(columns))]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm.sampling import fold, labelled_sample
+from tapline.llm.staging import plain_names, quoted
 
 SAMPLE_TEXTS = 3000  # labelled texts drawn per class
 WINDOW = 16  # words
@@ -142,16 +143,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", co
     """The chosen columns of every row and its probability of being toxic. A null text counts as
     empty. Only the text decides."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.select(*columns, F.col(text).alias("__scored"))
+    kept = docs.select(*map(quoted, columns), F.col(text)).toDF(*plain_names(columns), "text")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
             scores = [own.score(t.as_py()) for t in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=[*columns, score])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=[*plain_names(columns), "score"])
 
-    schema = ", ".join(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in columns)
-    return kept.mapInArrow(rate, f"{schema}, `{score}` double")
+    schema = ", ".join(f"{c} {kept.schema[c].dataType.simpleString()}" for c in plain_names(columns))
+    return kept.mapInArrow(rate, f"{schema}, score double").toDF(*columns, score)
 
 
 def learnt_from(spark: SparkSession, sf_dir: str, docs: DataFrame) -> ToxicityModel:
