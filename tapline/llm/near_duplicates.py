@@ -262,7 +262,7 @@ def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int) -> Da
 
 
 def differences(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """For pairs of a set (a) and its centre (b): a, b, group, far, n, base and delta.
+    """For pairs of a set (a) and its centre (b): a, b, group, outside, far, n, base and delta.
 
     Two similar sets differ by 0.2 at most in their similarity to a third one. So sets with a
     similarity of NEAR or more to the centre are described by the values that only one of the two
@@ -274,22 +274,22 @@ def differences(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for a, b, group, text, centre in zip(*(c.to_pylist() for c in batch.columns)):
+            for a, b, group, outside, text, centre in zip(*(c.to_pylist() for c in batch.columns)):
                 own, other = shingle_set(text, width), cached_set(centre, width)
                 delta = np.setxor1d(own, other, assume_unique=True)
                 union = (len(own) + len(other) + len(delta)) / 2
                 share = 1 - len(delta) / union
                 if share >= NEAR:
-                    rows.append((a, b, group, False, len(own), len(other), delta.view(np.int64)))
+                    rows.append((a, b, group, outside, False, len(own), len(other), delta.view(np.int64)))
                 if share <= FAR:
-                    rows.append((a, b, group, True, len(own), 0, own.view(np.int64)))
+                    rows.append((a, b, group, outside, True, len(own), 0, own.view(np.int64)))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    kinds = (pa.binary(), pa.binary(), pa.binary(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
-    schema = pa.schema(list(zip(("a", "b", "group", "far", "n", "base", "delta"), kinds)))
+    kinds = (pa.binary(), pa.binary(), pa.binary(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+    schema = pa.schema(list(zip(("a", "b", "group", "outside", "far", "n", "base", "delta"), kinds)))
     both = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "centre"), "b")
-    return both.select("a", "b", "group", "text", "centre").mapInArrow(compare, "a binary, b binary, group binary, far boolean, n long, base long, delta array<long>")
+    return both.select("a", "b", "group", "outside", "text", "centre").mapInArrow(compare, "a binary, b binary, group binary, outside boolean, far boolean, n long, base long, delta array<long>")
 
 
 def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
@@ -313,19 +313,21 @@ def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFram
     described = open_.groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).agg(F.first("group").alias("group"), F.first(outside).alias("outside"))
     described = stored(described, "described")
     texts = class_texts(described, classes, docs)
-    found = stored(differences(described.select("a", "b", "group"), texts, width), "differences", TEXT_ROWS)
-
-    # A value that only one group holds links no two groups. Of the other values, `main` is the group
-    # outside the centre's that holds each most often.
-    values = found.join(described.select("a", "b", "outside"), ["a", "b"]).select("a", "b", "group", "outside", "far", F.explode("delta").alias("value"))
-    by_group = values.groupBy("b", "far", "value", "group", "outside").agg(F.count("*").alias("n"))
-    times = by_group.groupBy("b", "far", "value").agg(
+    found = differences(described, texts, width).withColumn("row", F.monotonically_increasing_id())
+    found = stored(found, "differences", TEXT_ROWS)
+
+    # There are many values, so their rows hold numbers only: a value's hash with its centre, and that
+    # of the group. A value that only one group holds links no two groups. Of the other values,
+    # `main` is the group outside the centre's that holds each most often.
+    values = found.select("row", F.xxhash64("group").alias("group"), "outside", "b", "far", F.explode("delta").alias("value"))
+    values = values.select("row", "group", "outside", F.xxhash64("b", "far", "value").alias("value"))
+    by_group = values.groupBy("value", "group", "outside").agg(F.count("*").alias("n"))
+    times = by_group.groupBy("value").agg(
         F.sum("n").alias("times"), F.count("*").alias("groups"), F.max_by("group", F.when(F.col("outside"), F.col("n"))).alias("main")
     ).filter("groups > 1").drop("groups")
-    shared = join_one_per_key(values, times, ["b", "far", "value"]).withColumn("in_main", F.col("group").eqNullSafe(F.col("main")))
-    shared = shared.groupBy("a", "b", "far").agg(F.array_sort(F.collect_list(F.struct("times", "value", "in_main"))).alias("shared"))
-    sets = found.select("a", "b", "group", "far", "n", "base", F.size("delta").alias("d")).join(shared, ["a", "b", "far"])
-    sets = stored(sets.join(described.select("a", "b", "outside"), ["a", "b"]), "compared")
+    shared = join_one_per_key(values.drop("outside"), times, "value").withColumn("in_main", F.col("group").eqNullSafe(F.col("main")))
+    shared = shared.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("times", "value", "in_main"))).alias("shared"))
+    sets = stored(found.withColumn("d", F.size("delta")).drop("delta").join(shared, "row"), "compared")
 
     def side(name: str, sign: int) -> DataFrame:
         """The sets with the values to join on. Values that only one group has come first in the
@@ -334,17 +336,17 @@ def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFram
         least = F.when(F.col("far"), own).otherwise(F.greatest(F.lit(1), F.ceil((9 * F.col("d") - F.col("n") - sign * F.col("base")) / 18)))
         places = F.greatest(F.lit(0), F.size("shared") - least + 1).cast("int")
         about = F.struct(F.col("a").alias("id"), "group", "n", "d", F.col("shared.value").alias("values")).alias(name)
-        return sets.select("b", "far", "outside", about, F.explode(F.slice("shared", F.lit(1), places)).alias("v"))
+        return sets.select("outside", about, F.explode(F.slice("shared", F.lit(1), places)).alias("v"))
 
     # Members of a value's main group meet those of the centre's group only; the others meet all.
     # So the main group, which may be large, is never joined with itself.
     meets = F.when(F.col("v.in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    x = side("x", 1).filter("outside").select("b", "far", F.col("v.value").alias("value"), "x", F.explode(meets).alias("outside"))
-    y = side("y", -1).select("b", "far", F.col("v.value").alias("value"), "y", "outside")
+    x = side("x", 1).filter("outside").select(F.col("v.value").alias("value"), "x", F.explode(meets).alias("outside"))
+    y = side("y", -1).select(F.col("v.value").alias("value"), "y", "outside")
     needed = 9 * (F.col("x.d") + F.col("y.d")) - F.col("x.n") - F.col("y.n")
     possible = 18 * F.least(F.size("x.values"), F.size("y.values")) >= needed
     exact = 18 * F.size(F.array_intersect("x.values", "y.values")) >= needed
-    pairs = x.join(y, ["b", "far", "value", "outside"]).filter((F.col("x.group") != F.col("y.group")) & possible & exact)
+    pairs = x.join(y, ["value", "outside"]).filter((F.col("x.group") != F.col("y.group")) & possible & exact)
     return pairs.select(F.least("x.id", "y.id").alias("src"), F.greatest("x.id", "y.id").alias("dst")).distinct()
 
 

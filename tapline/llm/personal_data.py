@@ -31,7 +31,8 @@ TOKEN = re.compile(r"(?<!\S)(?=\S{8})[^\s0-9]*[0-9]\S*")
 
 VALUE = re.compile(r"\S+")
 # A value behind the name of a secret, whatever it looks like.
-NAMED = re.compile(r"(?i)(?:pass(?:word|wort|wd)|pwd|contraseña|mot de passe|secret|token|api_?key|access_?key)\s?[:=]\s?(?=\S)")
+SEPARATOR = re.compile(r"\s?[:=]\s?(?=\S)")
+NAMES = ("password", "passwort", "passwd", "pwd", "contraseña", "mot de passe", "secret", "token", "api_key", "apikey", "access_key")
 
 Span = tuple[str, int, int]
 
@@ -108,8 +109,10 @@ def open_tokens(text: str, taken: list[Span]) -> Iterator[tuple[int, int, bool]]
     """Start and end of the tokens that may be secrets and touch no span found so far, and whether the
     name of a secret stands before them: tokens with a digit, and all that have such a name."""
     tokens = {m.start(): (m.end(), False) for m in TOKEN.finditer(text)}
-    for name in NAMED.finditer(text):
-        start = name.end()
+    for separator in SEPARATOR.finditer(text):
+        start = separator.end()
+        if not text[max(0, separator.start() - 12) : separator.start()].lower().endswith(NAMES):
+            continue
         if not any(s < start < tokens[s][0] for s in (text.rfind(" ", 0, start) + 1,) if s in tokens):
             tokens[start] = VALUE.match(text, start).end(), True
     ranges = sorted((a, b) for _, a, b in taken)
