@@ -228,7 +228,7 @@ def shared_lists(lists: DataFrame, classes: DataFrame) -> DataFrame:
     """The lists with more than one member: key, set_id, the member's size and fingerprint (m), and
     in how many such lists it is (lists)."""
     counts = lists.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
-    shared = stored(join_one_per_key(lists, counts, "key"), "shared")
+    shared = stored(lists.join(stored(counts, "keys"), "key"), "shared")
     often = shared.groupBy("set_id").agg(F.count("*").alias("lists"))
     known = classes.select("set_id", F.struct(F.col("n_shingles").alias("n"), "f0", "f1").alias("m")).join(often, "set_id")
     return shared.join(known, "set_id")
@@ -325,7 +325,8 @@ def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFram
     times = by_group.groupBy("value").agg(
         F.sum("n").alias("times"), F.count("*").alias("groups"), F.max_by("group", F.when(F.col("outside"), F.col("n"))).alias("main")
     ).filter("groups > 1").drop("groups")
-    shared = join_one_per_key(values.drop("outside"), times, "value").withColumn("in_main", F.col("group").eqNullSafe(F.col("main")))
+    # Written first, as adaptive execution can split a hot value only between two stored tables.
+    shared = values.drop("outside").join(stored(times, "times"), "value").withColumn("in_main", F.col("group").eqNullSafe(F.col("main")))
     shared = shared.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("times", "value", "in_main"))).alias("shared"))
     sets = stored(found.withColumn("d", F.size("delta")).drop("delta").join(shared, "row"), "compared")
 
