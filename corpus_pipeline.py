@@ -2,8 +2,8 @@
 
     spark-submit --py-files tapline.zip corpus_pipeline.py TABLES OUTPUT
 
-Each stage takes the documents that the one before it kept, is written as Parquet and read
-again, so a failed run can resume from the last stage written.
+Each stage takes the documents that the one before it kept, and is written as Parquet and read
+again, so no stage is computed twice.
 """
 
 from __future__ import annotations
