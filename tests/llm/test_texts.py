@@ -193,10 +193,10 @@ def test_corpus_keeps_documents_that_hold_only_short_items(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, table, str(tmp_path)).collect()} == {0, 3}
 
 
-def test_repeats_equal_a_scan_in_order(docs, rows):
+def without_repeats(rows):
+    """doc_id, size and remaining bytes of every text, by a scan of all 100-byte strings in order."""
     seen, want = set(), []
-    order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
-    for i, text, _ in order:
+    for i, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for at in range(len(data) - 99):
@@ -205,9 +205,30 @@ def test_repeats_equal_a_scan_in_order(docs, rows):
                 gone[at : at + 100] = b"\1" * 100
             seen.add(piece)
         want.append((i, len(data), bytes(c for c, g in zip(data, gone) if not g)))
+    return sorted(want, key=lambda r: (r[0] is None, r[0] or 0, r[2]))
+
+
+def found_repeats(docs):
     got = [(r.doc_id, r.n_bytes, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs).collect()]
-    by = lambda r: (r[0] is None, r[0] or 0, r[2])
-    assert sorted(got, key=by) == sorted(want, key=by)
+    return sorted(got, key=lambda r: (r[0] is None, r[0] or 0, r[2]))
+
+
+def test_repeats_equal_a_scan_in_order(docs, rows):
+    assert found_repeats(docs) == without_repeats(rows)
+
+
+@pytest.mark.parametrize("part", [3, 5000])
+def test_repeats_around_one_common_passage(spark, monkeypatch, part):
+    # Made-up texts: one passage between different words, cut short here and there, and one long run of a letter.
+    monkeypatch.setattr(repeated_passages, "PART", part)
+    rng = random.Random(8)
+    other = lambda: "".join(rng.choice("abcde ü") for _ in range(rng.randrange(150)))
+    passage = "".join(rng.choice("fghijk ") for _ in range(260))
+    rows = [(i, other() + passage[rng.randrange(60) : 260 - rng.randrange(60)] + other()) for i in range(60)]
+    rows += [(60, "z" * 400), (61, "z" * 150 + passage), (62, ""), (63, None), (64, "x" * 99)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found_repeats(table) == without_repeats(rows)
+    assert found_repeats(table.filter("doc_id > 61")) == without_repeats(rows[62:])
 
 
 def test_personal_data_patterns_and_redaction(spark):
