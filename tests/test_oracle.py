@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck_views
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "tapline" / "plans" / "sql"
-MODULES = ("silver", "gold", "landing_checks", "api_log", "run_history", "tasks", "breweries", "run_copy", "directory", "slots")
+MODULES = ("silver", "gold", "landing_checks", "api_log", "run_history", "tasks", "breweries", "run_copy", "directory", "slots", "unprocessed")
 
 
 def library_query(name: str):
