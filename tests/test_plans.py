@@ -13,11 +13,11 @@ from tapline.plans import gold, run_history, silver
 from tapline.plans.silver import read_silver, write_silver
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "simple") -> str:
     """The physical plan as `explain` prints it."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -41,5 +41,6 @@ def test_one_country_prunes_partitions(spark, sf_small):
     path = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp")) + "/silver"
     write_silver(spark, silver.landing_table(spark, sf_small), path)
     country = read_silver(spark, path).filter(F.col("country").isNotNull()).first()["country"]
-    plan = plan_text(read_silver(spark, path).filter(F.col("country") == country))
-    assert "PartitionFilters: [" in plan and "isnotnull(country" in plan
+    plan = plan_text(read_silver(spark, path).filter(F.col("country") == country), "formatted")
+    pruned = plan.split("PartitionFilters: [")[1].split("\n")[0]
+    assert "country#" in pruned and f"= {country})" in pruned
