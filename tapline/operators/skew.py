@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
 
-
-def join_one_per_key(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner", salts: int = SALTS, salt_by: list[str] | None = None) -> DataFrame:
+def join_one_per_key(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table that has at most one row per key.
 
-    Adaptive execution cannot split a hot key here: an aggregated table has no shuffle of its
-    own in front of the join. So each row gets a salt from its own content, the one-per-key side
-    is repeated for every salt, and the rows of one key spread over up to `salts` tasks. Small
-    tables are broadcast as usual, which makes the salt harmless. `salt_by` names columns that tell
-    the rows of a key apart, for wide rows.
+    Adaptive execution splits a hot key only where both sides are shuffled for the join, and a table
+    aggregated by the key is not. A hash of the key as a second join column gives it that shuffle.
+    So the rows of a hot key spread over several tasks, and each row of either side is sent once.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    salt = "__salt"
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*(salt_by or rows.columns)), F.lit(salts)).cast("int"))
-    repeated = per_key.withColumn(salt, F.explode(F.array(*map(F.lit, range(salts)))))
-    return salted.join(repeated, [*keys, salt], how).drop(salt)
+    # As text, a key has the same hash whatever its type on either side.
+    spread = F.xxhash64(*[F.col(k).cast("string") for k in keys])
+    return rows.withColumn("__hash", spread).join(per_key.withColumn("__hash", spread), [*keys, "__hash"], how).drop("__hash")

@@ -5,8 +5,8 @@ fields. These jobs derive:
 
 * the current version of each id (newest fetch wins, then newest landing), merged batch by
   batch into a table bucketed by id so a merge rewrites only the buckets it touches;
-* a versioned history with validity periods, and the type transitions it implies, both
-  numbered along a range-partitioned global order rather than a window per id;
+* a versioned history with validity periods, and the type transitions it implies; ids with
+  very many fetches are numbered along a range-partitioned global order, not in one task;
 * per-country contact completeness, likely duplicate listings (shared name and city,
   phone or website, linked transitively), and listings within 100 metres of each other.
 """
@@ -14,9 +14,10 @@ fields. These jobs derive:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -30,10 +31,11 @@ from tapline.operators.skew import join_one_per_key
 from tapline.operators.upsert import BUCKET_ROWS, newest_per_key, read_keyed, replace_keys, upsert
 from tapline.plans.silver import landing_table, refine
 from tapline.schemas import LANDING_STAMPS, RAW_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
-from tapline.session import ensure_checkpoint_dir, work_dir
+from tapline.session import saved, work_dir
 from tapline.sources.tables import is_published, publish, read_published
 
 NEWEST_FIRST = ("fetched_at", "landed_at")
+HEAVY_ROWS = 100_000  # rows of one id that a single task should put in order
 
 CURRENT_SCHEMA = StructType(SILVER_SCHEMA.fields + [StructField(s, TimestampType(), True) for s in LANDING_STAMPS])
 
@@ -93,38 +95,66 @@ def merge_in_batches(spark: SparkSession, landing: DataFrame, path: str, cuts: l
 # Version history ----------------------------------------------------------------------------
 
 
-def version_history(landing: DataFrame) -> DataFrame:
+def heavy_ids(landing: DataFrame, heavy_rows: int) -> DataFrame:
+    """Ids with more than `heavy_rows` rows: never more than one for each `heavy_rows` rows landed."""
+    ids = landing.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("n"))
+    return saved(ids.filter(F.col("n") > heavy_rows).select("id"), "heavy")
+
+
+def version_starts(landing: DataFrame, fields: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """One row per version of each id: consecutive fetches with identical raw fields form
     one version; a version that returns after another starts a new one.
 
-    valid_from is the first fetch of the version, valid_to the start of the next version
-    (null for the current one). The fields are those of the version's first row, typed as
-    in silver.
+    Columns are id, version (from 1), valid_from, valid_to (the start of the next version, null for
+    the current one), `fields` of the version's first row as landed, and those of the version before
+    as before (a struct, null for the first version).
 
-    Rows are numbered along (id, fetched_at, landed_at) by a range-partitioned numbering, so
-    an id with very many fetches is still spread over many tasks. A row starts a version when
-    the row one position earlier belongs to another id or has other fields (compared as the
-    JSON text of the 16 fields, which tells null from empty text); the starts are numbered
-    the same way, and a version's number is its start's rank within the id.
+    The rows are sent once, by id, with a digest in the place of fields that are only compared. The few
+    ids with more than `heavy_rows` rows would hold up single tasks; they are numbered along a
+    range-partitioned order instead.
     """
+    # The JSON text tells null from empty text.
     rows = landing.filter(F.col("id").isNotNull()).select(
-        "id", *NEWEST_FIRST, *[F.col(f).alias(f"raw_{f}") for f in RAW_FIELDS if f != "id"],
-        F.to_json(F.struct(*RAW_FIELDS)).alias("fields"),
+        "id", *NEWEST_FIRST, F.struct(*fields).alias("fields"), F.unhex(F.md5(F.to_json(F.struct(*RAW_FIELDS)))).alias("digest")
     )
-    positioned = global_positions(rows, ("id", *NEWEST_FIRST), previous=("id", "fields"))
-    is_start = F.col("prev_id").isNull() | (F.col("prev_id") != F.col("id")) | (F.col("prev_fields") != F.col("fields"))
-    starts = positioned.filter(is_start).drop(POSITION, "prev_id", "prev_fields", "fields")
-    numbered = global_positions(starts, ("id", *NEWEST_FIRST))
+    heavy = heavy_ids(landing, heavy_rows)
+    if heavy.isEmpty():
+        return light_starts(rows)
+    light = light_starts(rows.join(F.broadcast(heavy), "id", "left_anti"))
+    return light.unionByName(heavy_starts(rows.join(F.broadcast(heavy), "id", "left_semi")))
+
+
+def light_starts(rows: DataFrame) -> DataFrame:
+    """`version_starts` with the rows of an id in one task."""
+    by_id = Window.partitionBy("id").orderBy(*NEWEST_FIRST)
+    starts = rows.withColumn("last", F.lag("digest").over(by_id)).filter("last is null or last != digest")
+    return starts.select(
+        "id", F.row_number().over(by_id).alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(by_id).alias("valid_to"), "fields", F.lag("fields").over(by_id).alias("before"),
+    )
+
+
+def heavy_starts(rows: DataFrame) -> DataFrame:
+    """`version_starts` with the rows of an id spread over many tasks."""
+    order = ("id", *NEWEST_FIRST)
+    positioned = global_positions(rows, order, previous=("id", "digest"))
+    is_start = F.col("prev_id").isNull() | (F.col("prev_id") != F.col("id")) | (F.col("prev_digest") != F.col("digest"))
+    starts = positioned.filter(is_start).select(*order, "fields")
+    numbered = saved(global_positions(starts, order, previous=("id", "fields")), "starts")
     first = numbered.groupBy("id").agg(F.min(POSITION).alias("first_pos"))
-    numbered = join_one_per_key(numbered, first, "id", salt_by=[POSITION]).withColumn("version", (F.col(POSITION) - F.col("first_pos") + 1).cast("int"))
-    following = numbered.select(
-        "id", (F.col(POSITION) - 1).alias(POSITION), F.col("fetched_at").alias("valid_to")
+    following = numbered.select("id", (F.col(POSITION) - 1).alias(POSITION), F.col("fetched_at").alias("valid_to"))
+    return join_one_per_key(numbered, first, "id").join(following, ["id", POSITION], "left").select(
+        "id", (F.col(POSITION) - F.col("first_pos") + 1).cast("int").alias("version"), F.col("fetched_at").alias("valid_from"),
+        "valid_to", "fields", F.when(F.col("prev_id") == F.col("id"), F.col("prev_fields")).alias("before"),
     )
-    versions = numbered.join(following, ["id", POSITION], "left")
+
+
+def version_history(landing: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """The versions of `version_starts`, their fields typed as in silver."""
+    others = [f for f in RAW_FIELDS if f != "id"]
+    versions = version_starts(landing, others, heavy_rows)
     flat = versions.select(
-        "id", "version", F.col("fetched_at").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        *[F.col(f"raw_{f}").alias(f) for f in RAW_FIELDS if f != "id"],
+        "id", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *[F.col(f"fields.{f}").alias(f) for f in others]
     )
     typed = refine(flat, ("version", "valid_from", "valid_to", "is_current"))
     return typed.select("id", "version", "valid_from", "valid_to", "is_current", *[c for c in SILVER_FIELDS if c != "id"])
@@ -155,12 +185,10 @@ def merge_history(spark: SparkSession, landed: DataFrame, batch: DataFrame, path
     ones. Their buckets are rewritten; all other ids keep their versions, and most of them their files.
     """
     touched = batch.filter(F.col("id").isNotNull()).select("id").distinct()
-    rows = join_one_per_key(landed, touched, "id", salt_by=list(NEWEST_FIRST)).select(*batch.columns).unionByName(batch)
+    rows = join_one_per_key(landed, touched, "id").select(*batch.columns).unionByName(batch)
     versions = version_history(rows).select(*HISTORY_SCHEMA.fieldNames())
     # Written once, as merging reads it several times.
-    staged = work_dir(spark, "versions")
-    versions.write.parquet(staged)
-    replace_keys(spark, spark.read.schema(HISTORY_SCHEMA).parquet(staged), path, "id", bucket_rows)
+    replace_keys(spark, saved(versions, "versions"), path, "id", bucket_rows)
 
 
 # Queries over the landing table in `data_dir` -------------------------------------------
@@ -253,8 +281,8 @@ def merge_places(current: DataFrame, components: DataFrame, members_path: str) -
     that it lacks comes from the next member in that order. A table from every id to its master_id,
     the smallest id of its place, is published at `members_path`.
     """
-    linked = join_one_per_key(current, components.withColumnRenamed("vertex", "id"), "id", "left", salt_by=["id"])
-    placed = linked.withColumn("master_id", F.coalesce("component", "id")).drop("component").checkpoint()
+    linked = join_one_per_key(current, components.withColumnRenamed("vertex", "id"), "id", "left")
+    placed = saved(linked.withColumn("master_id", F.coalesce("component", "id")).drop("component"), "placed")
     publish(placed.select("id", "master_id"), members_path)
     order = F.struct(-F.unix_micros("fetched_at"), "id")
     first = lambda value, when: F.min_by(value, F.when(when, order))

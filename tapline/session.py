@@ -6,7 +6,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tapline job relies on. Timestamps are read and bucketed in UTC; adaptive
 # execution re-plans shuffles and joins from runtime sizes and splits skewed partitions;
@@ -57,6 +57,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tapline/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back. Unlike a checkpoint it is
+    compressed, and computed once."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() usable: point it at the shared root when unset."""
     sc = spark.sparkContext
