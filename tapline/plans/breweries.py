@@ -249,17 +249,25 @@ def linked_places(current: DataFrame) -> DataFrame:
     site = clean_text("website_url")
     keys = current.select(
         "id",
+        F.monotonically_increasing_id().alias("number"),
         F.when(name.isNotNull() & city.isNotNull() & country.isNotNull(), F.to_json(F.array(name, city, country))).alias("place"),
         F.when(digits != "", digits).alias("phone_digits"),
         site.alias("site"),
-    ).checkpoint()
-    edges = reduce(DataFrame.unionByName, [star_edges(keys, k) for k in ("place", "phone_digits", "site")])
-    return connected_components(edges)
+    )
+    # Links and labels are sent many times, so they hold numbers until the groups are known.
+    keys = saved(keys, "places")
+    edges = reduce(DataFrame.unionByName, [star_edges(keys, k, "number") for k in ("place", "phone_digits", "site")])
+    linked = connected_components(edges).toDF("number", "group").join(keys.select("number", F.col("id").alias("vertex")), "number")
+    linked = saved(linked.select("vertex", "group"), "linked")
+    smallest = linked.groupBy("group").agg(F.min("vertex").alias("component"))
+    return join_one_per_key(linked, smallest, "group").select("vertex", "component")
 
 
 def brewery_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries that are likely the same place; one row per id in a cluster of two or more."""
-    components = linked_places(current_breweries(landing_table(spark, data_dir)))
+    # Only what places are linked by goes along when the newest rows are found.
+    rows = landing_table(spark, data_dir).select("id", "name", "city", "country", "phone", "website_url", *NEWEST_FIRST)
+    components = linked_places(latest_versions(rows))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return join_one_per_key(components, sizes, "component").select(
         F.col("vertex").alias("id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast(LongType())

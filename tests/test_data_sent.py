@@ -25,6 +25,14 @@ def test_join_per_key_repeats_no_rows(spark):
     assert sorted(r.n * 10 + (r.most or 0) for r in joined.collect()) == [12, 22, 33, 40]
 
 
+def test_links_between_places_are_numbers(spark, odd_dir, monkeypatch):
+    seen = []
+    original = breweries.connected_components
+    monkeypatch.setattr(breweries, "connected_components", lambda edges: seen.append(edges.dtypes) or original(edges))
+    breweries.linked_places(breweries.current_breweries(silver.landing_table(spark, odd_dir))).collect()
+    assert seen == [[("src", "bigint"), ("dst", "bigint")]]
+
+
 def test_history_of_heavy_ids_equals_that_of_others(spark, unambiguous_dirs):
     landing = silver.landing_table(spark, unambiguous_dirs["odd"])
     light = breweries.version_history(landing)
