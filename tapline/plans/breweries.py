@@ -277,9 +277,11 @@ def brewery_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def settled_breweries(landing: DataFrame) -> DataFrame:
     """The newest record of every non-null id as in `current_breweries`, but the same whatever the
     order of rows: of rows with equal stamps each field takes its greatest text."""
-    fields = [F.max(f).alias(f) for f in RAW_FIELDS if f != "id"]
-    settled = landing.filter(F.col("id").isNotNull()).groupBy("id", *NEWEST_FIRST).agg(*fields)
-    return latest_versions(refine(settled, LANDING_STAMPS))
+    rows = landing.filter(F.col("id").isNotNull())
+    newest = rows.groupBy("id").agg(F.max(F.struct(*NEWEST_FIRST)).alias("newest")).select("id", "newest.*")
+    # Joined and grouped by the same columns, so whole rows are sent once.
+    settled = rows.join(newest, ["id", *NEWEST_FIRST]).groupBy("id", *NEWEST_FIRST)
+    return refine(settled.agg(*[F.max(f).alias(f) for f in RAW_FIELDS if f != "id"]), LANDING_STAMPS)
 
 
 def merge_places(current: DataFrame, components: DataFrame, members_path: str) -> DataFrame:
@@ -306,8 +308,7 @@ def merge_places(current: DataFrame, components: DataFrame, members_path: str) -
 
 def brewery_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate listings merged into one master record per real place."""
-    ensure_checkpoint_dir(spark)
-    current = settled_breweries(landing_table(spark, data_dir)).checkpoint()
+    current = saved(settled_breweries(landing_table(spark, data_dir)), "current")
     return merge_places(current, linked_places(current), work_dir(spark, "places") + "/members")
 
 

@@ -33,6 +33,11 @@ def test_links_between_places_are_numbers(spark, odd_dir, monkeypatch):
     assert seen == [[("src", "bigint"), ("dst", "bigint")]]
 
 
+def test_settled_records_send_whole_rows_once(spark, odd_dir):
+    exchanges = breweries.settled_breweries(silver.landing_table(spark, odd_dir).hint("merge"))
+    assert "max_by" not in plan(exchanges)
+
+
 def test_history_of_heavy_ids_equals_that_of_others(spark, unambiguous_dirs):
     landing = silver.landing_table(spark, unambiguous_dirs["odd"])
     light = breweries.version_history(landing)
