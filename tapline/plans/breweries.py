@@ -335,15 +335,12 @@ def brewery_churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and UTC month: breweries first seen (the month of an id's first fetch,
     under the country of its first version) and breweries closing (a version whose type
     becomes exactly 'closed' after a version that was not, under that version's country)."""
-    history = version_history(landing_table(spark, data_dir)).select("id", "version", "valid_from", "country", "brewery_type")
-    month = F.trunc(utc_date("valid_from"), "month")
-    opened = history.filter(F.col("version") == 1).select("country", month.alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
-    previous = history.select("id", (F.col("version") + 1).alias("version"), F.col("brewery_type").alias("before"))
-    closing = (
-        history.join(previous, ["id", "version"])
-        .filter((F.col("brewery_type") == "closed") & ~F.col("before").eqNullSafe(F.lit("closed")))
-        .select("country", month.alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    versions = version_starts(landing_table(spark, data_dir), ["country", "brewery_type"])
+    opened = F.col("version") == 1
+    closed = ~opened & (F.col("fields.brewery_type") == "closed") & ~F.col("before.brewery_type").eqNullSafe(F.lit("closed"))
+    events = versions.select(
+        "fields.country", F.trunc(utc_date("valid_from"), "month").alias("month"), opened.alias("opened"), F.coalesce(closed, F.lit(False)).alias("closed")
     )
-    return opened.unionByName(closing).groupBy("country", "month").agg(
-        F.sum("opened").cast("long").alias("opened"), F.sum("closed").cast("long").alias("closed")
+    return events.filter("opened or closed").groupBy("country", "month").agg(
+        F.count_if("opened").alias("opened"), F.count_if("closed").alias("closed")
     )

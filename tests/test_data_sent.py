@@ -43,3 +43,15 @@ def test_history_of_heavy_ids_equals_that_of_others(spark, unambiguous_dirs):
     light = breweries.version_history(landing)
     assert light.groupBy("id").count().filter("count > 2").count() > 0
     assert canonical(breweries.version_history(landing, heavy_rows=2).toPandas()) == canonical(light.toPandas())
+
+
+def test_versions_carry_only_the_fields_asked_for(spark, unambiguous_dirs):
+    landing = silver.landing_table(spark, unambiguous_dirs["odd"])
+    for heavy_rows in (2, 100_000):
+        versions = breweries.version_starts(landing, ["brewery_type"], heavy_rows)
+        assert versions.select("fields.*").columns == ["brewery_type"]
+        found = {(r.id, r.version): r for r in versions.collect()}
+        assert max(version for _, version in found) > 1
+        for (id_, version), row in found.items():
+            before = found.get((id_, version - 1))
+            assert row.before == (before.fields if before else None)
