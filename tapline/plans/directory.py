@@ -37,6 +37,25 @@ def gone_breweries(listings: DataFrame) -> DataFrame:
     return last.join(following.filter(F.col("gone_at").isNotNull()), "listed_at").select("id", "country", "gone_at")
 
 
+def listed_ids(listings: DataFrame) -> DataFrame:
+    """Per id: first_listed, last_listed and in how many listings it is.
+
+    Listings are numbered, and the ones that hold an id are kept as the bits of a number for each 64
+    listings. Each task thus combines an id's entries before they are sent, repeated ones included.
+    """
+    entries = listings.filter(F.col("id").isNotNull()).select("id", "listed_at")
+    # One row per listing, however many entries it has.
+    dates = entries.select("listed_at").distinct()
+    numbered = dates.withColumn("number", F.row_number().over(Window.orderBy("listed_at")))
+    entries = entries.join(F.broadcast(numbered), "listed_at")
+    held = entries.groupBy("id", F.floor(F.col("number") / 64).alias("block")).agg(
+        F.min("listed_at").alias("first"), F.max("listed_at").alias("last"), F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("held")
+    )
+    return held.groupBy("id").agg(
+        F.min("first").alias("first_listed"), F.max("last").alias("last_listed"), F.sum(F.bit_count("held")).alias("listings")
+    )
+
+
 def state_changes(landing: DataFrame) -> DataFrame:
     """Per month, country and type: how many more breweries are in that state from that month on.
 
@@ -79,10 +98,8 @@ def gold_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlanded_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries that were listed but never landed, those that have left the directory included."""
-    listed = listings_table(spark, data_dir).filter(F.col("id").isNotNull()).select("id", "listed_at").distinct()
-    ids = listed.groupBy("id").agg(
-        F.min("listed_at").alias("first_listed"), F.max("listed_at").alias("last_listed"), F.count("*").alias("listings")
-    )
+    ids = listed_ids(listings_table(spark, data_dir))
     # Both sides have one row per id, so no id weighs more than another.
     landed = landing_table(spark, data_dir).filter(F.col("id").isNotNull()).select("id").distinct()
-    return ids.join(landed, "id", "left_anti")
+    # An anti join would be moved in front of the grouping, and every entry of every listing sent.
+    return ids.join(landed.withColumn("landed", F.lit(True)), "id", "left").filter("landed is null").drop("landed")

@@ -55,3 +55,12 @@ def test_versions_carry_only_the_fields_asked_for(spark, unambiguous_dirs):
         for (id_, version), row in found.items():
             before = found.get((id_, version - 1))
             assert row.before == (before.fields if before else None)
+
+
+def test_listings_of_an_id_are_combined_before_they_are_sent(spark, odd_dir):
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    rows = [(day(n), "often", None) for n in range(130)] + [(day(5), "once", "C"), (day(5), "once", "D"), (day(5), None, "C")]
+    listings = spark.createDataFrame(rows, "listed_at timestamp, id string, country string")
+    found = {r.id: (r.first_listed, r.last_listed, r.listings) for r in directory.listed_ids(listings).collect()}
+    assert found == {"often": (day(0), day(129), 130), "once": (day(5), day(5), 1)}
+    assert "LeftAnti" not in plan(directory.unlanded_breweries(spark, odd_dir))
