@@ -218,10 +218,8 @@ def brewery_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brewery_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive-version type changes, such as planning to micro."""
-    history = version_history(landing_table(spark, data_dir)).select("id", "version", "brewery_type")
-    # The previous version of an id is one version number lower: an equi-join, not a window.
-    previous = history.select("id", (F.col("version") + 1).alias("version"), F.col("brewery_type").alias("from_type"))
-    steps = history.join(previous, ["id", "version"]).select("id", "from_type", F.col("brewery_type").alias("to_type"))
+    versions = version_starts(landing_table(spark, data_dir), ["brewery_type"]).filter("version > 1")
+    steps = versions.select("id", F.col("before.brewery_type").alias("from_type"), F.col("fields.brewery_type").alias("to_type"))
     steps = steps.filter(~F.col("from_type").eqNullSafe(F.col("to_type")))
     return steps.groupBy("from_type", "to_type").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("breweries")
