@@ -6,7 +6,7 @@ Inverted lists over keys made of retained values bring similar classes together,
 estimated from the union of two sketches discards chance meetings, and the full texts confirm
 what is left. A list is first compared with its best connected members only: its centres.
 Members that this leaves outside the groups of their lists are then compared with all others by
-their differences from the first centre. Differences are small sets of mostly rare values, and
+their differences from one centre. Differences are small sets of mostly rare values, and
 similar texts have many of them in common, so a prefix-filtered join finds the pairs exactly.
 """
 
@@ -26,9 +26,10 @@ from tapline.llm.staging import quoted, stored
 from tapline.operators.components import connected_components
 from tapline.operators.skew import join_one_per_key
 
-RUN_VALUES = 40  # smallest values from which keys of adjacent values are made
+RUN_VALUES = 50  # smallest values from which keys of adjacent values are made
 RUN = 3  # values per key
-SKETCH = 50  # values kept: a set of up to 50 can be as similar as 0.8 to one of 40
+SKETCH = 63  # values kept: a set of up to 62 can be as similar as 0.8 to one of 50
+SPARE = 2  # keys that similar sets share beyond the one they need, so each set can do without its most common two
 SIMILAR = 80  # per cent
 BINS = 32  # of the range of hashes; a fingerprint holds 4 bits of the smallest value in each
 EQUAL_BINS = 13  # similar sets agree in fewer bins once in 100 million pairs
@@ -100,11 +101,11 @@ def sketch_texts(docs: DataFrame, text: str, key: str, width: int) -> DataFrame:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """key and set_id: texts that are similar share a key.
+    """key and set_id: texts that are similar share more than SPARE keys.
 
     Large sets use each run of three adjacent sketch values. With four of five values shared,
-    no run survives in both sketches once in a million. Small sets have too few runs; they use
-    single values, the rarest first, as many as leave no room for a similar set without them.
+    fewer than three runs survive in both sketches once in 20 million pairs. Small sets have too few
+    runs; they use single values, the rarest first, as many as leave no similar set with fewer of them.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +134,7 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     # A value that only one set holds links nothing, yet it takes its place in the order.
     ranked = join_one_per_key(small, counts, "key", "left").withColumn("n", F.coalesce("n", F.lit(1)))
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("n", "key"))
-    needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILAR / 100) + 1
+    needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILAR / 100) + 1 + SPARE
     rare = ranked.withColumn("place", place).filter((F.col("place") <= needed) & (F.col("n") > 1)).select("key", "set_id")
     return columns.filter(F.col("n_shingles") >= RUN_VALUES).mapInArrow(runs, "key long, set_id binary").unionByName(rare)
 
@@ -226,12 +227,18 @@ def linked_groups(lists: DataFrame, classes: DataFrame, docs: DataFrame, width:
 
 def shared_lists(lists: DataFrame, classes: DataFrame) -> DataFrame:
     """The lists with more than one member: key, set_id, the member's size and fingerprint (m), and
-    in how many such lists it is (lists)."""
-    counts = lists.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
+    how long its lists are together (reach), which is most for the text that others were made from.
+
+    Each set leaves its SPARE longest lists. Similar sets still meet, in the shortest list that they
+    share, while a line that many different texts hold no longer brings these together.
+    """
+    counts = lists.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     shared = stored(lists.join(stored(counts, "keys"), "key"), "shared")
-    often = shared.groupBy("set_id").agg(F.count("*").alias("lists"))
-    known = classes.select("set_id", F.struct(F.col("n_shingles").alias("n"), "f0", "f1").alias("m")).join(often, "set_id")
-    return shared.join(known, "set_id")
+    own = Window.partitionBy("set_id")
+    place = F.row_number().over(own.orderBy(F.desc("size"), "key"))
+    shared = shared.withColumn("place", place).withColumn("reach", F.sum("size").over(own)).filter(F.col("place") > SPARE)
+    known = classes.select("set_id", F.struct(F.col("n_shingles").alias("n"), "f0", "f1").alias("m"))
+    return shared.select("key", "set_id", "reach").join(known, "set_id")
 
 
 def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -242,7 +249,7 @@ def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int) -> DataFrame:
     """Pairs a < b still to compare: in each list whose members lie in several groups, those
-    outside its largest group with the `centres` members that are in most lists."""
+    outside its largest group with the `centres` members of the greatest reach."""
     if groups is None:
         members = members.withColumn("group", F.col("set_id"))
     else:
@@ -253,7 +260,7 @@ def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int) -> Da
         members = join_one_per_key(members, largest.filter("groups > 1 and size > 2").select("key", "main"), "key")
         members = stored(members, "open")
     outside = members if groups is None else members.filter(F.col("group") != F.col("main"))
-    best = Window.partitionBy("key").orderBy(F.desc("lists"), "set_id")
+    best = Window.partitionBy("key").orderBy(F.desc("reach"), "set_id")
     others = members.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= centres)
     x = outside.select("key", F.col("set_id").alias("x"), F.col("m").alias("mx"), F.col("group").alias("gx"))
     y = others.select("key", F.col("set_id").alias("y"), F.col("m").alias("my"), F.col("group").alias("gy"))
@@ -262,7 +269,10 @@ def open_pairs(members: DataFrame, groups: DataFrame | None, centres: int) -> Da
 
 
 def differences(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """For pairs of a set (a) and its centre (b): a, b, group, outside, far, n, base and delta.
+    """For pairs of a set (a) and its centre (b): a, b, group, outside, far, n, base, linked
+    and delta. Sets described by their own values have no delta here: it is the same for every centre.
+    A set outside the centre's group that turns out to be similar to the centre is linked, and no
+    longer outside.
 
     Two similar sets differ by 0.2 at most in their similarity to a third one. So sets with a
     similarity of NEAR or more to the centre are described by the values that only one of the two
@@ -279,42 +289,64 @@ def differences(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
                 delta = np.setxor1d(own, other, assume_unique=True)
                 union = (len(own) + len(other) + len(delta)) / 2
                 share = 1 - len(delta) / union
+                linked = outside and 100 * (union - len(delta)) >= SIMILAR * union
                 if share >= NEAR:
-                    rows.append((a, b, group, outside, False, len(own), len(other), delta.view(np.int64)))
+                    rows.append((a, b, group, outside and not linked, False, len(own), len(other), linked, delta.view(np.int64)))
                 if share <= FAR:
-                    rows.append((a, b, group, outside, True, len(own), 0, own.view(np.int64)))
+                    rows.append((a, None, group, True, True, len(own), 0, False, None))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    kinds = (pa.binary(), pa.binary(), pa.binary(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
-    schema = pa.schema(list(zip(("a", "b", "group", "outside", "far", "n", "base", "delta"), kinds)))
+    kinds = (pa.binary(), pa.binary(), pa.binary(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()))
+    schema = pa.schema(list(zip(("a", "b", "group", "outside", "far", "n", "base", "linked", "delta"), kinds)))
     both = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "centre"), "b")
-    return both.select("a", "b", "group", "outside", "text", "centre").mapInArrow(compare, "a binary, b binary, group binary, outside boolean, far boolean, n long, base long, delta array<long>")
+    return both.select("a", "b", "group", "outside", "text", "centre").mapInArrow(compare, "a binary, b binary, group binary, outside boolean, far boolean, n long, base long, linked boolean, delta array<long>")
+
+
+def whole_sets(far: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The rows of `far`, one for each set, with all its values as delta. A set is left out if fewer
+    than four fifths of its values occur in others, as none of them can be similar to it."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t, width).view(np.int64) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["a", "delta"])
+
+    far = far.drop("delta").dropDuplicates(["a"])
+    sets = stored(texts.toDF("a", "text").join(far.select("a"), "a").mapInArrow(fill, "a binary, delta array<long>"), "sets", TEXT_ROWS)
+    alone = sets.select("a", F.explode("delta").alias("value")).groupBy("value").agg(F.min("a").alias("a"), F.count("*").alias("n")).filter("n = 1")
+    alone = alone.groupBy("a").agg(F.count("*").alias("alone"))
+    enough = (F.col("n") - F.coalesce("alone", F.lit(0))) * 100 >= F.col("n") * SIMILAR
+    return far.join(sets, "a").join(alone, "a", "left").filter(enough).drop("alone")
 
 
 def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """src and dst: all similar pairs that share a list and lie in different groups.
 
     Lists with no more members than the centres of the last step were compared in full by then. Of
-    the others, each has one centre, and members of all lists with the same centre are joined at once.
+    the others, each has one centre: of the group that its best connected member is in, the best
+    connected set. Members of all lists with the same centre are joined at once.
     For sets x and y with differences dx and dy from the centre, the values that only one of them
     holds number |dx| + |dy| - 2 |dx & dy|; a ninth of |x| + |y| is the most that similar sets
     can have. One of the two is not similar to the centre, so dx and dy must overlap, by a number
     that leaves only the rarest values of each to be joined on.
     """
-    members = in_groups(members, groups)
-    order = F.struct(-F.col("lists"), "set_id")
+    members = stored(in_groups(members.select("key", "set_id", "reach"), groups), "members")
+    order = F.struct(-F.col("reach"), "set_id")
     centre = members.groupBy("key").agg(
-        F.min_by(F.struct("set_id", "group"), order).alias("centre"),
+        F.min_by("group", order).alias("centre_group"),
         F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"),
     ).filter(f"low != high and size > {CENTRES[-1]}")
-    open_ = join_one_per_key(members.select("key", "set_id", "group"), centre.select("key", "centre"), "key")
-    outside = F.col("group") != F.col("centre.group")
-    described = open_.groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).agg(F.first("group").alias("group"), F.first(outside).alias("outside"))
+    best = members.groupBy(F.col("group").alias("centre_group")).agg(F.min_by("set_id", order).alias("centre"))
+    centre = join_one_per_key(centre.select("key", "centre_group"), best, "centre_group")
+    open_ = join_one_per_key(members.select("key", "set_id", "group"), centre, "key")
+    outside = F.col("group") != F.col("centre_group")
+    described = open_.groupBy(F.col("set_id").alias("a"), F.col("centre").alias("b")).agg(F.first("group").alias("group"), F.first(outside).alias("outside"))
     described = stored(described, "described")
     texts = class_texts(described, classes, docs)
-    found = differences(described, texts, width).withColumn("row", F.monotonically_increasing_id())
-    found = stored(found, "differences", TEXT_ROWS)
+    found = stored(differences(described, texts, width), "differences", TEXT_ROWS)
+    found = found.filter("not far").unionByName(whole_sets(found.filter("far"), texts, width))
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "described")
 
     # There are many values, so their rows hold numbers only: a value's hash with its centre, and that
     # of the group. A value that only one group holds links no two groups. Of the other values,
@@ -348,7 +380,8 @@ def links_by_difference(members: DataFrame, groups: DataFrame, classes: DataFram
     possible = 18 * F.least(F.size("x.values"), F.size("y.values")) >= needed
     exact = 18 * F.size(F.array_intersect("x.values", "y.values")) >= needed
     pairs = x.join(y, ["value", "outside"]).filter((F.col("x.group") != F.col("y.group")) & possible & exact)
-    return pairs.select(F.least("x.id", "y.id").alias("src"), F.greatest("x.id", "y.id").alias("dst")).distinct()
+    pairs = pairs.select(F.least("x.id", "y.id").alias("src"), F.greatest("x.id", "y.id").alias("dst")).distinct()
+    return pairs.unionByName(found.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
 def label_rows(sketches: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ So some part of similar sets is the same, and sets with an equal part are the ca
 of set sizes has a sketch of its own, so that a part always stands for a few members.
 
 * Sets of fewer than FULL members: as many parts as hashes, so each member is a part. The parts with
-  the smallest hashes do, as many as leave no room for a similar set without one of them.
+  the smallest hashes do, as many as leave no similar set with SPARE of them or fewer.
 * Larger sets: PARTS parts of those members whose hash falls into a share of all hashes that halves
   from band to band, so that 96 to 192 members are left on average. Two sets with a similarity of
-  exactly 0.8 then differ in every part about once in 100 billion pairs.
+  exactly 0.8 then share SPARE parts or fewer about once in 10 billion pairs.
 
 A second sketch of single bits, about two for each member, is compared for every candidate pair: its
 Hamming distance is never above the number of members that only one set holds, so a larger distance
@@ -26,12 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.near_duplicates import SIMILAR, fingerprint, label_rows, linked_groups, mix, set_classes, shingle_set
+from tapline.llm.near_duplicates import SIMILAR, SPARE, fingerprint, label_rows, linked_groups, mix, set_classes, shingle_set
 from tapline.llm.staging import stored
 
 WIDTH = 5  # words in a sequence
 FULL = 96  # members from which sets are sketched by parts
-PARTS = 48
+PARTS = 52
 
 
 def band_of(size: float) -> int:
@@ -46,7 +46,7 @@ def part_keys(values: np.ndarray) -> np.ndarray:
     for band in {band_of(len(values)), band_of(0.8 * len(values))}:
         if band == 0:
             needed = -(-len(values) * SIMILAR // 100)
-            keys.append(values[: len(values) - needed + 1])
+            keys.append(values[: len(values) - needed + 1 + SPARE])
             continue
         hashes = mix(values + np.uint64(band))
         hashes = hashes[hashes >> np.uint64(65 - band) == 0] if band > 1 else hashes

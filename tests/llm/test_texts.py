@@ -154,6 +154,25 @@ def test_copies_far_from_the_common_text_are_linked_with_each_other(spark, size)
     assert {r.doc_id: r.component_id for r in found.collect()} == root
 
 
+def test_a_common_line_brings_no_different_texts_together(spark):
+    classes = spark.createDataFrame([(bytes([i]), 50, 0, 0) for i in range(30)], "set_id binary, n_shingles long, f0 long, f1 long")
+    lists = [(key, bytes([i])) for key in (1, 2) for i in range(30)] + [(key, bytes([i])) for key in (3, 4, 5) for i in (0, 1)]
+    shared = near_duplicates.shared_lists(spark.createDataFrame(lists, "key long, set_id binary"), classes)
+    assert {(r.key, bytes(r.set_id)) for r in shared.collect()} == {(key, bytes([i])) for key in (3, 4, 5) for i in (0, 1)}
+
+
+def test_sets_are_linked_with_a_centre_they_did_not_meet(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = {b"c": words, b"x": words[:95], b"y": words[:60], b"z": words[:20] + ["other"] * 9}
+    pairs = spark.createDataFrame([(a, b"c", a, True) for a in (b"x", b"y", b"z")], "a binary, b binary, group binary, outside boolean")
+    table = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "set_id binary, text string")
+    found = {(bytes(r.a), r.far): r for r in near_duplicates.differences(pairs, table, 2).collect()}
+    assert {k: (r.linked, r.outside) for k, r in found.items()} == {
+        (b"x", False): (True, False), (b"y", False): (False, True), (b"y", True): (False, True), (b"z", True): (False, True),
+    }
+    assert found[b"z", True].b is None and len(found[b"x", False].delta) == 5
+
+
 def test_corpus_keeps_texts_with_scattered_changes(spark):
     words = [f"word{i}" for i in range(500)]
     changed = [f"new{i}" if i % 25 == 12 else w for i, w in enumerate(words)]
